@@ -12,6 +12,7 @@ open (local, HDFS, S3, GCS), and must be shared by all executors.
 
 from __future__ import annotations
 
+import sys
 import time
 import urllib.error
 import urllib.request
@@ -19,9 +20,14 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# This is the only Python that runs on executors; ship it by value so executors
+# need nothing installed beyond pandas and pyarrow.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FETCH_SCHEMA = "url string, http_status int, fetched boolean, path string, bytes bigint"
 
 # An opener takes a URL and returns its status and, for 200, an iterable of byte chunks.
