@@ -40,10 +40,19 @@ def test_month_selection(spark, start, end, months):
 def test_strict_iso_dates(spark, text, ok):
     got = spark.createDataFrame([(text,)], "t string").select(parse_iso_date("t").alias("d")).first()["d"]
     assert (got is not None) == ok
+    assert requests.parse_date_text(text) == got
     if ok:
         assert got.isoformat() == text
 
 
+def test_single_run_parameters():
+    assert requests.check_run_parameters(None, None, None) == (D(2024, 1, 1), D(2024, 5, 1), "Google Cloud Platform")
+    with pytest.raises(ValueError, match="end_date"):
+        requests.check_run_parameters("2024-01-01", "2024-02-30", "Amazon Web Services")
+    with pytest.raises(ValueError, match="cloud_provider"):
+        requests.check_run_parameters("2024-01-01", "2024-02-01", "Azure")
+
+
 def test_range_names(spark):
     assert range_file_name("2024-01-01", "2024-05-01") == "analytics-202401-202405.parquet"
     row = spark.createDataFrame([(D(2024, 5, 22), D(2024, 5, 16))], "s date, e date").select(

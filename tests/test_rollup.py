@@ -119,3 +119,25 @@ def test_per_file_rollup_counts_rows(spark):
     out = rollup.daily_rollup_per_file(trips_of(spark, EDGE_ROWS))
     row = out.where((F.col("source_file") == "a") & (F.col("date") == dt.date(2024, 3, 10))).first()
     assert (row["trips"], row["passengers"], row["distance"]) == (2, 4, 6.0)
+
+
+@pytest.mark.parametrize("values,expected", [
+    ([1.005], 1.01),
+    ([0.125], 0.13),
+    ([0.0049999, 0.0000001], 0.01),
+    ([0.1] * 10, 1.0),
+    ([0.1, 0.2], 0.3),
+    ([1e10 + 0.005, -1e10], 0.01),
+    ([0.12345674, 0.00000001], 0.12),
+    ([-1.005], -1.01),
+    ([2.675, 2.675, -0.005], 5.35),
+])
+def test_exact_sums_round_half_up_on_decimal_forms(spark, values, expected):
+    rows = [(TS(2024, 5, 1, 12), 1.0, v, "a") for v in values]
+    out = rollup.daily_rollup(trips_of(spark, rows)).first()
+    assert out["distance"] == expected
+
+
+def test_exact_passenger_sum_boundary(spark):
+    rows = [(TS(2024, 5, 1, 12), v, 1.0, "a") for v in (2.9, 0.04, 0.01, 1e-7, -1e-7)]
+    assert rollup.daily_rollup(trips_of(spark, rows)).first()["passengers"] == 3

@@ -1,24 +1,64 @@
 """Exact sums and half-up rounding for the daily measures.
 
-Measures are summed as decimals, not doubles.  A decimal sum does not depend on
+Measures are summed exactly, not as doubles.  An exact sum does not depend on
 the order rows are added in, so totals are the same however trips are split
-into files, partitions or stream batches, and partial sums (per file, per batch)
-combine into exactly the totals of one pass.  Each double enters the sum as its
-shortest decimal form, so 1.005 is 1.005 and rounds half up to 1.01.
+into files, partitions or stream batches, and partial sums (per file, per
+batch, per run) combine into exactly the totals of one pass.  Each double
+enters the sum as its shortest decimal form, so 1.005 is 1.005 and rounds half
+up to 1.01.
+
+Summing every value as a wide decimal is several times slower than summing
+doubles, so a value is split in two.  A double that is the nearest double to
+``k / 10**6`` for an integer ``k`` (every measure with at most six decimals
+below a billion) is counted as the long ``k``: an exact integer sum that runs
+at double speed.  Any other value is summed as a decimal with ten places,
+which in practice sees only NULLs.  The two parts are added as decimals only
+once per group, with result types small enough that Spark never rounds them.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Scale of the exact sums: ten decimals, with 28 digits left for the integer part.
-EXACT = "decimal(38,10)"
+# Integer units per whole value on the fast path (millionths).
+UNITS = 10**6
+# Decimal type of values off the fast path, of their sum, and of a finished total.
+EXTRA = "decimal(28,10)"
+EXTRA_SUM = "decimal(30,10)"
+TOTAL = "decimal(32,10)"
+# Largest magnitude kept on the fast path; above it millionths are not exact doubles.
+FAST_LIMIT = 1e9
+
+
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
+def exact_parts(c: Column | str) -> tuple[Column, Column]:
+    """``(units, extra)``: the value as whole millionths, or else as a decimal.
+
+    Exactly one of the two is non-NULL for a non-NULL value.
+    """
+    x = _col(c).cast("double")
+    scaled = F.rint(x * F.lit(float(UNITS)))
+    fast = (F.abs(x) < F.lit(FAST_LIMIT)) & (scaled / F.lit(float(UNITS)) == x)
+    return F.when(fast, scaled.cast("long")), F.when(~fast, x.cast(EXTRA))
+
+
+def exact_total(units_sum: Column, extra_sum: Column) -> Column:
+    """The exact sum as ``decimal(32,10)`` from summed parts; NULL when both are NULL."""
+    whole = units_sum.cast("decimal(20,0)") * F.lit(Decimal("0.000001"))
+    extra = extra_sum.cast(EXTRA_SUM)
+    total = F.coalesce(whole, F.lit(Decimal(0))) + F.coalesce(extra, F.lit(Decimal(0)))
+    return F.when(units_sum.isNull() & extra_sum.isNull(), F.lit(None).cast(TOTAL)).otherwise(total.cast(TOTAL))
 
 
 def exact(c: Column | str) -> Column:
-    """A double as an exact decimal of its shortest decimal form."""
-    return (F.col(c) if isinstance(c, str) else c).cast(EXACT)
+    """A double as an exact decimal of its shortest decimal form (for single values)."""
+    return _col(c).cast(EXTRA)
 
 
 def passengers_from_sum(total: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripline.operators.rollup import daily_partials
+from tripline.operators.rollup import daily_partials, distance_total, passenger_total
 
 
 def sampled_rollup(trips: DataFrame, fraction: float = 0.1, seed: int = 7) -> DataFrame:
@@ -23,8 +23,8 @@ def sampled_rollup(trips: DataFrame, fraction: float = 0.1, seed: int = 7) -> Da
         "date",
         F.col("trips").alias("sampled_trips"),
         F.round(F.col("trips") * scale).cast("bigint").alias("estimated_trips"),
-        F.round(F.col("passenger_sum").cast("double") * scale).cast("bigint").alias("estimated_passengers"),
-        F.round(F.col("distance_sum").cast("double") * scale, 2).alias("estimated_distance"),
+        F.round(passenger_total().cast("double") * scale).cast("bigint").alias("estimated_passengers"),
+        F.round(distance_total().cast("double") * scale, 2).alias("estimated_distance"),
         F.round(F.col("distance_max"), 2).alias("longest_sampled_trip"),
     )
 

@@ -7,6 +7,9 @@ names the first failing field, so rejected requests can be set aside.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +32,36 @@ from tripline.schemas import (
 )
 
 
+_ISO_DATE_TEXT = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
+
+
+def parse_date_text(text: str | None) -> dt.date | None:
+    """The same strict ``YYYY-MM-DD`` rule as ``parse_iso_date``, for one value on the driver."""
+    if text is None or len(text) != 10 or not _ISO_DATE_TEXT.fullmatch(text):
+        return None
+    try:
+        return dt.date(int(text[:4]), int(text[5:7]), int(text[8:]))
+    except ValueError:
+        return None
+
+
+def check_run_parameters(start: str | None, end: str | None, provider: str | None) -> tuple:
+    """Check one run's parameters as the run form does, with its defaults.
+
+    Returns ``(start_date, end_date, cloud_provider)``; raises ``ValueError``
+    naming the first failing field.  Used before a single run starts, where a
+    Spark job for one row would cost more than the run's own checks.
+    """
+    start_d = parse_date_text(DEFAULT_START if start is None else start)
+    end_d = parse_date_text(DEFAULT_END if end is None else end)
+    provider = DEFAULT_PROVIDER if provider is None else provider
+    for name, ok in (("start_date", start_d is not None), ("end_date", end_d is not None),
+                     ("cloud_provider", provider in PROVIDERS)):
+        if not ok:
+            raise ValueError(f"invalid run parameter: {name}")
+    return start_d, end_d, provider
+
+
 def _first_failure(checks: list[tuple[str, Column]]) -> Column:
     """Name of the first failing check, NULL when all pass."""
     reason = F.lit(None).cast("string")

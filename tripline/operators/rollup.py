@@ -7,8 +7,8 @@ are skipped (an all-NULL measure gives NULL), NULL pickups are dropped, and
 nothing is cleaned: zeros, negatives, outliers, stray years and repeated rows
 all count.  Days without trips have no row.
 
-The rollup is two steps.  ``daily_partials`` keeps exact decimal sums, the
-maximum and a row count per day (and per any extra keys, such as the source
+The rollup is two steps.  ``daily_partials`` keeps exact sums (see
+``tripline.functions.measures``), the maximum and a row count per day (and per any extra keys, such as the source
 file); ``finish_rollup`` rounds them.  Because the sums are exact, partials made
 per file, per batch or per run can be added up later and give exactly the
 totals of one pass.  One hash aggregate with map-side partial aggregation does
@@ -25,12 +25,16 @@ from tripline.functions.dates import pickup_date
 from tripline.functions.measures import (
     distance_from_max,
     distance_from_sum,
-    exact,
+    exact_parts,
+    exact_total,
     passengers_from_sum,
 )
 from tripline.schemas import COUNT_COL, DISTANCE_COL, PICKUP_COL
 
-PARTIAL_COLUMNS = ["trips", "passenger_sum", "distance_sum", "distance_max"]
+# Partial aggregates per group: row count, exact sums split into whole
+# millionths and a decimal remainder (see tripline.functions.measures), and the maximum.
+PARTIAL_COLUMNS = ["trips", "passenger_units", "passenger_extra", "distance_units", "distance_extra",
+                   "distance_max"]
 
 
 def derive_date(df: DataFrame, ts_col: str = PICKUP_COL, out: str = "pickup_date") -> DataFrame:
@@ -71,13 +75,17 @@ def date_bounds(df: DataFrame, ts_col: str = PICKUP_COL) -> DataFrame:
 def daily_partials(df: DataFrame, by: list[str] | tuple[str, ...] = (), ts_col: str = PICKUP_COL,
                    count_col: str = COUNT_COL, distance_col: str = DISTANCE_COL) -> DataFrame:
     """Exact per-day partial aggregates, grouped by ``by`` and the pickup date."""
+    p_units, p_extra = exact_parts(count_col)
+    d_units, d_extra = exact_parts(distance_col)
     return (
         df.where(F.col(ts_col).isNotNull())
         .groupBy(*by, pickup_date(ts_col).alias("date"))
         .agg(
             F.count(F.lit(1)).alias("trips"),
-            F.sum(exact(count_col)).alias("passenger_sum"),
-            F.sum(exact(distance_col)).alias("distance_sum"),
+            F.sum(p_units).alias("passenger_units"),
+            F.sum(p_extra).alias("passenger_extra"),
+            F.sum(d_units).alias("distance_units"),
+            F.sum(d_extra).alias("distance_extra"),
             F.max(F.col(distance_col).cast("double")).alias("distance_max"),
         )
     )
@@ -87,17 +95,26 @@ def combine_partials(partials: DataFrame, by: list[str] | tuple[str, ...] = ())
     """Add partial aggregates up per ``by`` and date; exact, so order does not matter."""
     return partials.groupBy(*by, "date").agg(
         F.sum("trips").alias("trips"),
-        F.sum("passenger_sum").alias("passenger_sum"),
-        F.sum("distance_sum").alias("distance_sum"),
+        *[F.sum(c).alias(c) for c in PARTIAL_COLUMNS[1:5]],
         F.max("distance_max").alias("distance_max"),
     )
 
 
+def passenger_total() -> Column:
+    """Exact passenger sum of a partial row."""
+    return exact_total(F.col("passenger_units"), F.col("passenger_extra"))
+
+
+def distance_total() -> Column:
+    """Exact distance sum of a partial row."""
+    return exact_total(F.col("distance_units"), F.col("distance_extra"))
+
+
 def rollup_measures() -> list[Column]:
     """The three rounded measures from partial columns."""
     return [
-        passengers_from_sum(F.col("passenger_sum")).alias("passengers"),
-        distance_from_sum(F.col("distance_sum")).alias("distance"),
+        passengers_from_sum(passenger_total()).alias("passengers"),
+        distance_from_sum(distance_total()).alias("distance"),
         distance_from_max(F.col("distance_max")).alias("max_trip_distance"),
     ]
 

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from tripline.functions.ids import random_row_id
 from tripline.operators.loads import upsert
-from tripline.operators.rollup import daily_partials, daily_rollup, finish_rollup, rollup_measures
+from tripline.operators.rollup import (
+    PARTIAL_COLUMNS,
+    daily_partials,
+    daily_rollup,
+    finish_rollup,
+    rollup_measures,
+)
 from tripline.schemas import STORED_COLUMNS
 
 
@@ -26,10 +32,8 @@ def load_each_file_by_date(trips: DataFrame, table: DataFrame, file_col: str = "
     has rows for it; days in no file keep their old rows.
     """
     partials = daily_partials(trips, [file_col])
-    last = partials.groupBy("date").agg(
-        F.max(F.struct(F.col(file_col), "passenger_sum", "distance_sum", "distance_max")).alias("last")
-    )
-    batch = last.select("date", "last.passenger_sum", "last.distance_sum", "last.distance_max").select(
+    last = partials.groupBy("date").agg(F.max(F.struct(F.col(file_col), *PARTIAL_COLUMNS)).alias("last"))
+    batch = last.select("date", *[F.col(f"last.{c}").alias(c) for c in PARTIAL_COLUMNS]).select(
         "date", *rollup_measures(), random_row_id().alias("uuid")
     )
     return upsert(table.select(*STORED_COLUMNS), batch, ["date"])

@@ -249,8 +249,9 @@ def fetch_outcome_per_run_request_job(spark: SparkSession, folder: str) -> DataF
 
 def rollup_per_run_request_job(spark: SparkSession, folder: str) -> DataFrame:
     """The daily rollup of every valid run's fetched months, all runs at once."""
+    partials = replay.file_day_partials(trips(spark, folder), materialize=False)
     return replay.rollup_per_run(_valid_runs(spark, folder), table(spark, folder, "file_catalog"),
-                                 trips(spark, folder), TRIP_FILE_HOST)
+                                 partials, TRIP_FILE_HOST)
 
 
 def batch_serve_api_requests_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -383,7 +384,8 @@ def _per_run(spark: SparkSession, folder: str, provider: str | None = None) -> t
     valid = _valid_runs(spark, folder)
     if provider is not None:
         valid = valid.where(F.col("cloud_provider") == provider)
-    per_run = replay.rollup_per_run(valid, table(spark, folder, "file_catalog"), trips(spark, folder), TRIP_FILE_HOST)
+    partials = replay.file_day_partials(trips(spark, folder))
+    per_run = replay.rollup_per_run(valid, table(spark, folder, "file_catalog"), partials, TRIP_FILE_HOST)
     return valid, per_run
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tripline.functions.dates import range_file_name
 from tripline.functions.ids import random_row_id
-from tripline.operators.requests import month_manifest, validate_run_requests
+from tripline.operators.requests import check_run_parameters, month_manifest
 from tripline.operators.rollup import daily_rollup
 from tripline.schemas import ALL_VALUE_KEYS, AWS, GCP, PICKUP_COL, STORED_COLUMNS
 from tripline.sinks.publish import export_dataset, publish_parquet
@@ -42,18 +42,6 @@ class RunResult:
     months: list = field(default_factory=list)
 
 
-def validate_run(spark: SparkSession, start: str | None, end: str | None, provider: str | None) -> tuple:
-    """Check one run's parameters with the run form's rules; returns parsed values."""
-    req = spark.createDataFrame(
-        [(0, None, start, end, provider)],
-        "run_id long, submitted_at timestamp_ntz, start_date string, end_date string, cloud_provider string",
-    )
-    row = validate_run_requests(req).first()
-    if not row["is_valid"]:
-        raise ValueError(f"invalid run parameter: {row['reason']}")
-    return row["start_date"], row["end_date"], row["cloud_provider"]
-
-
 def rollup_with_ids(trips: DataFrame) -> DataFrame:
     """The daily rollup with a random row id per day, in stored column order."""
     return daily_rollup(trips).withColumn("uuid", random_row_id()).select(*STORED_COLUMNS)
@@ -71,7 +59,7 @@ def run_pipeline(spark: SparkSession, source, start: str | None, end: str | None
     each step's name before it starts, for progress reporting.
     """
     step = on_step or (lambda name: None)
-    start_d, end_d, provider = validate_run(spark, start, end, provider)
+    start_d, end_d, provider = check_run_parameters(start, end, provider)
     ranges = spark.createDataFrame([(0, start_d, end_d)], "run_id long, start_date date, end_date date")
 
     step("fetch")

@@ -5,7 +5,7 @@ own would read the same trip rows again and again; joining trips to runs would
 copy every trip once per run.  Instead trips are reduced once to exact partial
 sums per (file, day) - a table bounded by files times days, whatever the trip
 volume - and runs are joined to those partials through the months they fetch.
-Exact decimal partials make the result identical to rolling up each run's rows
+Exact partial sums make the result identical to rolling up each run's rows
 directly.
 
 Replays of runs that each replace or upsert the table are computed in one pass
@@ -36,14 +36,25 @@ def fetched_months(valid_runs: DataFrame, catalog: DataFrame, base_url: str) ->
     return with_host_status(manifest, catalog).where("fetched").select("run_id", "file_name")
 
 
-def rollup_per_run(valid_runs: DataFrame, catalog: DataFrame, trips: DataFrame, base_url: str,
-                   file_col: str = "source_file") -> DataFrame:
-    """``run_id, date, passengers, distance, max_trip_distance`` for every valid run.
+def file_day_partials(trips: DataFrame, file_col: str = "source_file", materialize: bool = True) -> DataFrame:
+    """Exact partial aggregates per (file, pickup day): the only pass over trip rows.
 
-    Each run's rows are the trip rows of its fetched months; the requested
-    dates never filter rows.  Runs with no fetched month or no trips give no rows.
+    The result is bounded by files times days whatever the trip volume.  With
+    ``materialize`` it is checkpointed to the shared checkpoint folder, so
+    every later use (per-run rollups, success checks, replays) reads this small
+    table instead of scanning trips again, and its lineage is cut.
     """
     partials = daily_partials(trips, [file_col]).withColumnRenamed(file_col, "file_name")
+    return partials.checkpoint(eager=True) if materialize else partials
+
+
+def rollup_per_run(valid_runs: DataFrame, catalog: DataFrame, partials: DataFrame, base_url: str) -> DataFrame:
+    """``run_id, date, passengers, distance, max_trip_distance`` for every valid run.
+
+    ``partials`` are per (file, day), from ``file_day_partials``.  Each run's
+    rows are the trip rows of its fetched months; the requested dates never
+    filter rows.  Runs with no fetched month or no trips give no rows.
+    """
     joined = fetched_months(valid_runs, catalog, base_url).join(partials, "file_name")
     return finish_rollup(combine_partials(joined, ["run_id"]), ["run_id"])
 
