@@ -91,3 +91,14 @@ def test_failed_upsert_leaves_table_whole(spark, tmp_path, kind):
     assert ids(read_table(spark, target)) == ["old1", "old4"]
     load_upsert(spark, spark.createDataFrame(NEW, SCHEMA), target, ALL_VALUE_KEYS)
     assert ids(read_table(spark, target)) == ["new1", "new5", "old4"]
+
+
+def test_backend_names(tmp_path):
+    from tripline.sinks.tables import backend_target
+
+    root = str(tmp_path)
+    assert backend_target("Google Cloud Platform", "t", "ds", root).location == f"{root}/ds/t"
+    assert backend_target("Amazon Web Services", "t", "ds", root).location == f"{root}/t"
+    assert backend_target("Google Cloud Platform", "t", "ds", root, kind="table").location == "ds.t"
+    with pytest.raises(ValueError):
+        backend_target("Azure", "t", "ds", root)

@@ -8,10 +8,10 @@ A NULL key never equals anything, as in SQL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripline.schemas import MEASURES, STORED_COLUMNS
+from tripline.schemas import MEASURES
 
 
 def upsert(current: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
@@ -25,35 +25,41 @@ def upsert(current: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     return current.join(batch.select(*keys), keys, "left_anti").unionByName(batch.select(*current.columns))
 
 
-def replay_upserts(initial: DataFrame, batches: DataFrame, keys: list[str], seq_col: str = "seq") -> DataFrame:
+def replay_upserts(initial: DataFrame, batches: DataFrame, keys: list[str], seq_col: str = "seq",
+                   fresh: dict | None = None) -> DataFrame:
     """The table after upserting many batches one after another, in one pass.
 
     ``batches`` holds the rows of every batch tagged with ``seq_col``, any
-    orderable value that grows in load order.  A batch deletes earlier rows
-    equal on all ``keys`` and never its own, so a row survives exactly when no
-    later batch carries its key; rows with a NULL key always survive.  That is
-    a per-key maximum of the sequence, computed by one aggregation and one
-    join instead of a chain of table rewrites.
+    orderable value that grows in load order, with at most one row per key
+    within a batch (a daily rollup has one row per date).  A batch deletes
+    earlier rows equal on all ``keys`` and never its own, so per key only the
+    row of the latest batch carrying it survives, and an initial row survives
+    when no batch carries its key.  Rows with a NULL key never match and
+    always survive.  The latest row per key is an aggregate (``max_by``), which
+    is combined inside each task before the shuffle, so a key repeated by
+    thousands of batches never piles up in one task; old rows need one
+    anti-join against the distinct batch keys.
+
+    ``fresh`` maps column names to expressions evaluated on surviving batch
+    rows only (for example new random ids).
     """
-    cols = list(initial.columns)
-    seq_type = batches.schema[seq_col].dataType
-    tagged = initial.select(*cols, F.lit(None).cast(seq_type).alias(seq_col)).unionByName(
-        batches.select(*cols, seq_col)
-    )
+    cols = [c for c in initial.columns]
     has_null = F.lit(False)
     for k in keys:
         has_null = has_null | F.col(k).isNull()
-    keyed = tagged.where(~has_null)
-    latest = keyed.groupBy(*keys).agg(F.max(seq_col).alias("_latest"))
-    survivors = keyed.join(latest, keys).where(F.col(seq_col).eqNullSafe(F.col("_latest"))).select(*cols)
-    return survivors.unionByName(tagged.where(has_null).select(*cols))
-
-
-def last_per_key(rows: DataFrame, keys: list[str], order_cols: list[str]) -> DataFrame:
-    """Keep, per key, the rows carrying the greatest ``order_cols`` value."""
-    w = Window.partitionBy(*keys)
-    top = F.max(F.struct(*order_cols)).over(w)
-    return rows.where(F.struct(*order_cols) == top)
+    values = [c for c in cols if c not in keys and c not in (fresh or {})]
+    keyed = batches.where(~has_null)
+    latest = keyed.groupBy(*keys).agg(
+        F.max_by(F.struct(*[F.col(c) for c in values]), F.col(seq_col)).alias("_row")
+    ).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+    unkeyed = batches.where(has_null).select(*keys, *values)
+    new_rows = latest.unionByName(unkeyed)
+    for name, expr in (fresh or {}).items():
+        new_rows = new_rows.withColumn(name, expr)
+    old_kept = initial.where(has_null).unionByName(
+        initial.where(~has_null).join(latest.select(*keys), keys, "left_anti")
+    )
+    return old_kept.select(*cols).unionByName(new_rows.select(*cols))
 
 
 def reconcile(batch: DataFrame, table: DataFrame) -> DataFrame:
@@ -88,8 +94,3 @@ def reconcile(batch: DataFrame, table: DataFrame) -> DataFrame:
         per_date.join(b.select("date", "in_batch"), "date", "full")
         .select("date", F.coalesce("table_rows", F.lit(0)).cast("bigint").alias("table_rows"), status.alias("status"))
     )
-
-
-def stored_order(df: DataFrame) -> DataFrame:
-    """Columns in stored order."""
-    return df.select(*STORED_COLUMNS)

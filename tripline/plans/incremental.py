@@ -18,7 +18,6 @@ from tripline.operators.rollup import (
     PARTIAL_COLUMNS,
     daily_partials,
     daily_rollup,
-    finish_rollup,
     rollup_measures,
 )
 from tripline.schemas import STORED_COLUMNS
@@ -49,8 +48,3 @@ def load_each_file_with_recompute(trips: DataFrame, table: DataFrame) -> DataFra
     """
     batch = daily_rollup(trips).withColumn("uuid", random_row_id())
     return upsert(table.select(*STORED_COLUMNS), batch, ["date"])
-
-
-def finish_with_ids(partials: DataFrame) -> DataFrame:
-    """Stored columns with random ids from partial aggregates per date."""
-    return finish_rollup(partials).withColumn("uuid", random_row_id()).select(*STORED_COLUMNS)

@@ -23,6 +23,7 @@ from tripline.schemas import ALL_VALUE_KEYS, AWS, GCP, SERVED_COLUMNS, STORED_CO
 from tripline.sinks.publish import export_dataset, publish_many, publish_parquet, read_published
 from tripline.sinks.tables import (
     Target,
+    backend_target,
     ensure_table,
     load_overwrite,
     load_upsert,
@@ -183,11 +184,16 @@ def analytics_api_totals_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_table_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily table as each provider's backend returns it, tagged by backend."""
-    parts = [
-        _endpoint_rows(spark, folder, p).select(F.lit(p).alias("backend"), *STORED_COLUMNS)
-        for p in (GCP, AWS)
-    ]
+    """Load the daily table into each provider's backend and read it back from there, tagged by backend.
+
+    Google Cloud names the table ``dataset.table`` and Amazon ``table``.
+    """
+    root = f"{run_folder(spark, 'backends')}/warehouse"
+    parts = []
+    for provider in (GCP, AWS):
+        target = backend_target(provider, "daily_trip_analytics", "trips", root)
+        replace_table(spark, _daily(spark, folder).select(*STORED_COLUMNS), target)
+        parts.append(read_table(spark, target).select(F.lit(provider).alias("backend"), *STORED_COLUMNS))
     return parts[0].unionByName(parts[1])
 
 

@@ -115,5 +115,6 @@ def replay_upsert_runs(per_run: DataFrame, valid_runs: DataFrame, initial: DataF
     keys = keys or ALL_VALUE_KEYS
     batches = per_run.join(
         valid_runs.select("run_id", order_key().alias("seq")), "run_id"
-    ).select("date", "passengers", "distance", "max_trip_distance", random_row_id().alias("uuid"), "seq")
-    return replay_upserts(initial.select(*STORED_COLUMNS), batches, keys, "seq")
+    ).select("date", "passengers", "distance", "max_trip_distance", "seq")
+    return replay_upserts(initial.select(*STORED_COLUMNS), batches, keys, "seq",
+                          fresh={"uuid": random_row_id()})

@@ -15,13 +15,12 @@ see a half-written table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripline.functions.ids import random_row_id
 from tripline.operators.loads import upsert
 from tripline.operators.rollup import daily_partials, finish_rollup
-from tripline.schemas import ROLLUP_SCHEMA, STORED_COLUMNS, STORED_SCHEMA
+from tripline.schemas import ROLLUP_SCHEMA, STORED_COLUMNS
 from tripline.sinks.tables import Target, exists, read_table, replace_table
 
 
@@ -69,9 +68,3 @@ def start_rollup_stream(trips: DataFrame, target: Target, checkpoint: str, with_
         writer = writer.queryName(query_name)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
-
-
-def seed_table(spark: SparkSession, rows: DataFrame, target: Target, with_ids: bool = True) -> None:
-    """Write the table's starting rows, in stored layout."""
-    schema = STORED_SCHEMA if with_ids else ROLLUP_SCHEMA
-    replace_table(spark, rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]), target)
