@@ -29,7 +29,7 @@ from tripline.sinks.publish import export_dataset, publish_parquet
 from tripline.sinks.tables import Target, ensure_table, load_overwrite, load_upsert
 
 
-class RunFailed(RuntimeError):
+class RunFailed(ValueError):
     """The run cannot produce a result (no file fetched, or no trips)."""
 
 

@@ -19,12 +19,14 @@ from pyspark.sql import types as T
 from tripline.schemas import TRIP_SCHEMA
 
 
-def conform(df: DataFrame, schema: T.StructType = TRIP_SCHEMA) -> DataFrame:
+def conform(df: DataFrame, schema: T.StructType = TRIP_SCHEMA, renames: dict[str, str] | None = None) -> DataFrame:
     """Select ``schema``'s columns from ``df`` in order, cast to its types.
 
-    Names match without regard to case; a missing column becomes NULL.  Only
-    widening casts are expected here (integer counts to double).
+    ``renames`` maps source column names to schema names first.  Names match
+    without regard to case; a missing column becomes NULL.
     """
+    if renames:
+        df = df.withColumnsRenamed(renames)
     by_lower = {c.lower(): c for c in df.columns}
     cols = []
     for field in schema.fields:
