@@ -85,3 +85,12 @@ def test_closed_range_and_reversed_range(spark):
     assert serving.filter_date_range(df, "2023-12-25", "2024-01-05").count() == len(
         [r for r in rows if a <= r[0] <= b])
     assert serving.filter_date_range(df, "2024-01-05", "2023-12-25").count() == 0
+
+
+def test_huge_page_is_empty_not_an_overflow(spark):
+    df, rows = made_up_table(spark)
+    reqs = spark.createDataFrame([(1, D(2023, 1, 1), D(2025, 1, 1), 9_000_000_000_000_000_000, 100)],
+                                 "request_id long, start_date date, end_date date, page long, size long")
+    assert serving.serve_requests(reqs, df).count() == 0
+    row = serving.serve_totals(reqs, df).first()
+    assert (row["total"], row["page"]) == (len(rows), 9_000_000_000_000_000_000)

@@ -27,6 +27,7 @@ from tripline.schemas import MAX_SIZE, SERVED_COLUMNS, STORED_SCHEMA
 from tripline.sources.trips import conform
 
 _TIEBREAK = ["uuid", "passengers", "distance", "max_trip_distance"]
+PAGE_CAP = 10**16
 
 
 def filter_date_range(daily: DataFrame, start: str, end: str, col: str = "date") -> DataFrame:
@@ -139,7 +140,10 @@ def request_spans(requests: DataFrame, daily: DataFrame) -> DataFrame:
     calendar, first_date, total = _rows_before(daily)
     spans = _lookup_before(requests, calendar, first_date, total, F.col("start_date"), "_b_start")
     spans = _lookup_before(spans, calendar, first_date, total, F.date_add("end_date", 1), "_b_end")
-    offset = F.col("_b_start") + (F.col("page") - 1) * F.col("size")
+    # Pages beyond PAGE_CAP lie past the end of any table; capping keeps the
+    # offset from overflowing a long while leaving the answer (empty) unchanged.
+    page = F.least(F.col("page"), F.lit(PAGE_CAP))
+    offset = F.col("_b_start") + (page - 1) * F.col("size")
     return spans.select(
         *requests.columns,
         F.greatest(F.col("_b_end") - F.col("_b_start"), F.lit(0)).cast("bigint").alias("total"),
