@@ -69,28 +69,25 @@ def reconcile(batch: DataFrame, table: DataFrame) -> DataFrame:
     the date and ``status`` is ``new`` (only in the batch), ``old_only`` (only in
     the table), ``unchanged`` (some table row equals the batch row on all
     measures, NULL equal to NULL) or ``changed``.
+
+    Both sides are tagged and appended, then grouped twice: by date and
+    measures (grouping treats NULLs as equal) to see whether a table row and
+    the batch row share their totals, then by date.  Each side is read once and
+    no join is needed.
     """
-    b = batch.select("date", *[F.col(m).alias(f"b_{m}") for m in MEASURES], F.lit(True).alias("in_batch"))
-    t = table.select("date", *MEASURES)
-    per_date = t.join(b, "date", "left").groupBy("date").agg(
-        F.count(F.lit(1)).alias("table_rows"),
-        F.max(
-            F.coalesce(
-                F.col("in_batch")
-                & F.col("passengers").eqNullSafe(F.col("b_passengers"))
-                & F.col("distance").eqNullSafe(F.col("b_distance"))
-                & F.col("max_trip_distance").eqNullSafe(F.col("b_max_trip_distance")),
-                F.lit(False),
-            )
-        ).alias("same"),
+    tagged = table.select("date", *MEASURES, F.lit(1).alias("t"), F.lit(0).alias("b")).unionByName(
+        batch.select("date", *MEASURES, F.lit(0).alias("t"), F.lit(1).alias("b"))
+    )
+    per_totals = tagged.groupBy("date", *MEASURES).agg(F.sum("t").alias("t"), F.sum("b").alias("b"))
+    per_date = per_totals.groupBy("date").agg(
+        F.sum("t").alias("table_rows"),
+        F.max("b").alias("in_batch"),
+        F.max((F.col("t") > 0) & (F.col("b") > 0)).alias("same"),
     )
     status = (
-        F.when(F.col("table_rows").isNull(), "new")
-        .when(F.col("in_batch").isNull(), "old_only")
+        F.when(F.col("table_rows") == 0, "new")
+        .when(F.col("in_batch") == 0, "old_only")
         .when(F.col("same"), "unchanged")
         .otherwise("changed")
     )
-    return (
-        per_date.join(b.select("date", "in_batch"), "date", "full")
-        .select("date", F.coalesce("table_rows", F.lit(0)).cast("bigint").alias("table_rows"), status.alias("status"))
-    )
+    return per_date.select("date", F.col("table_rows").cast("bigint").alias("table_rows"), status.alias("status"))
