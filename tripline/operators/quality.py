@@ -107,3 +107,27 @@ def schema_conformance(spark: SparkSession, schemas: dict[str, T.StructType],
         rows, f"{file_col} string, column_name string, expected_type string, found_type string"
     )
     return out.withColumn("conforms", F.coalesce(F.col("found_type") == F.col("expected_type"), F.lit(False)))
+
+
+def late_rows_per_day(df: DataFrame, file_col: str = "source_file", ts_col: str = PICKUP_COL) -> DataFrame:
+    """Per pickup day: rows in the day's own monthly file, in later files and in earlier ones.
+
+    Rows in later files are the late rows a month-by-month load adds to a day
+    after its own month was loaded; rows in earlier files are pickups dated
+    after their file's month.  ``other_rows`` counts rows whose file name has no
+    month.  One grouping by day, combined inside each task before the shuffle.
+    """
+    day = pickup_date(ts_col)
+    own = month_label(day)
+    fm = file_month(F.col(file_col))
+    return (
+        df.where(F.col(ts_col).isNotNull())
+        .groupBy(day.alias("date"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(fm == own).alias("own_file_rows"),
+            F.count_if(fm > own).alias("later_file_rows"),
+            F.count_if(fm < own).alias("earlier_file_rows"),
+            F.count_if(fm.isNull()).alias("other_rows"),
+        )
+    )

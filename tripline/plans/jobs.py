@@ -104,6 +104,11 @@ def repeated_trip_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     return quality.repeated_rows_per_file(trips(spark, folder))
 
 
+def late_rows_per_day_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pickup day, rows in its own monthly file against rows in later or earlier files."""
+    return quality.late_rows_per_day(trips(spark, folder))
+
+
 def null_pickup_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the trip rows without a pickup time to a side table and read it back."""
     side = publish_parquet(rollup.null_pickups(trips(spark, folder)).select(*TRIP_COLUMNS),
@@ -260,6 +265,14 @@ def rollup_per_run_request_job(spark: SparkSession, folder: str) -> DataFrame:
                                  partials, TRIP_FILE_HOST)
 
 
+def run_outcomes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A log of every valid run: months asked and served, batch days, success, published name, load."""
+    valid = _valid_runs(spark, folder)
+    partials = replay.file_day_partials(trips(spark, folder), materialize=False)
+    per_run = replay.rollup_per_run(valid, table(spark, folder, "file_catalog"), partials, TRIP_FILE_HOST)
+    return replay.run_outcomes(valid, _manifest_status(spark, folder), per_run)
+
+
 def batch_serve_api_requests_job(spark: SparkSession, folder: str) -> DataFrame:
     """The page rows of every valid read request."""
     return serving.serve_requests(_valid_reads(spark, folder), _daily(spark, folder))

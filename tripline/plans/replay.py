@@ -118,3 +118,30 @@ def replay_upsert_runs(per_run: DataFrame, valid_runs: DataFrame, initial: DataF
     ).select("date", "passengers", "distance", "max_trip_distance", "seq")
     return replay_upserts(initial.select(*STORED_COLUMNS), batches, keys, "seq",
                           fresh={"uuid": random_row_id()})
+
+
+def run_outcomes(valid_runs: DataFrame, manifest_status: DataFrame, per_run: DataFrame) -> DataFrame:
+    """A log of every valid run: months asked and served, batch days, success, name and load.
+
+    ``manifest_status`` is the manifest with host status (``with_host_status``)
+    and ``per_run`` the per-run rollups.  A run succeeds when it has a
+    non-empty rollup, which needs at least one fetched month.
+    """
+    from tripline.operators.requests import fetch_outcome, provider_routing
+
+    days = per_run.groupBy("run_id").agg(F.count(F.lit(1)).alias("batch_days"))
+    routes = provider_routing(valid_runs).select("run_id", "load_mode")
+    return (
+        valid_runs.select("run_id", "submitted_at", "cloud_provider",
+                          range_name("start_date", "end_date").alias("file_name"))
+        .join(routes, "run_id")
+        .join(fetch_outcome(valid_runs, manifest_status).select("run_id", "months_requested", "months_fetched"),
+              "run_id")
+        .join(days, "run_id", "left")
+        .select(
+            "run_id", "submitted_at", "cloud_provider", "load_mode", "file_name",
+            "months_requested", "months_fetched",
+            F.coalesce("batch_days", F.lit(0)).cast("bigint").alias("batch_days"),
+            (F.coalesce("batch_days", F.lit(0)) > 0).alias("succeeded"),
+        )
+    )
