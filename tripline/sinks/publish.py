@@ -10,6 +10,7 @@ move per name.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,13 +51,13 @@ def export_dataset(spark: SparkSession, published: str, bucket_uri: str, key: st
     return publish_parquet(spark.read.parquet(published), bucket_uri, key)
 
 
-def publish_many(df: DataFrame, base_uri: str, name_col: str = "file_name") -> list[str]:
+def publish_many(df: DataFrame, base_uri: str, name_col: str = "file_name", threads: int = 16) -> list[str]:
     """Publish each ``name_col`` group of ``df`` under its own name, in one write.
 
     Rows are written once, partitioned by name, to a staging folder; each
     name's folder is then moved into place (replacing an earlier result of
     that name).  The write is distributed; only the per-name moves run on the
-    driver, one metadata call per name.
+    driver, a few metadata calls per name, ``threads`` names at a time.
     """
     spark = df.sparkSession
     base = base_uri.rstrip("/")
@@ -67,14 +68,17 @@ def publish_many(df: DataFrame, base_uri: str, name_col: str = "file_name") -> l
     except Exception:
         store.delete_own(staged)
         raise
-    published = []
     prefix = f"{name_col}="
-    for folder in sorted(store.list_names(staged)):
-        if not folder.startswith(prefix):
-            continue
+    folders = [f for f in sorted(store.list_names(staged)) if f.startswith(prefix)]
+
+    def move(folder: str) -> str:
         name = _unescape(folder[len(prefix):])
         swap_into_place(store, f"{staged}/{folder}", f"{base}/{name}")
-        published.append(f"{base}/{name}")
+        return f"{base}/{name}"
+
+    # Moves are independent metadata calls, so they run side by side.
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(folders)))) as pool:
+        published = list(pool.map(move, folders))
     store.delete_own(staged)
     return published
 
