@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tripline.functions.dates import month_ends_between, parse_iso_date, range_file_name, range_name
+from tripline.functions.dates import parse_iso_date, range_file_name, range_name
 from tripline.functions.ids import is_uuid_v4, keyed_row_id, random_row_id
 from tripline.operators import requests
 

@@ -33,6 +33,15 @@ TRIP_SCHEMA = T.StructType(
 )
 TRIP_COLUMNS = [f.name for f in TRIP_SCHEMA.fields]
 
+# Column names of the public monthly yellow-trip files that differ from ours
+# (other names match without regard to case).
+PUBLISHED_FILE_RENAMES = {
+    "VendorID": "vendor_id",
+    "RatecodeID": "ratecode_id",
+    "PULocationID": "pu_location_id",
+    "DOLocationID": "do_location_id",
+}
+
 # The three trip columns the daily rollup reads.
 PICKUP_COL = "tpep_pickup_datetime"
 COUNT_COL = "passenger_count"

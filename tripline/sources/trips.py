@@ -40,11 +40,19 @@ def conform(df: DataFrame, schema: T.StructType = TRIP_SCHEMA, renames: dict[str
     return df.select(*cols)
 
 
-def union_trips(*frames: DataFrame, schema: T.StructType = TRIP_SCHEMA) -> DataFrame:
+def union_trips(*frames: DataFrame, schema: T.StructType = TRIP_SCHEMA,
+                renames: dict[str, str] | None = None) -> DataFrame:
     """Conform each frame to the trip schema and append them, keeping duplicates."""
     if not frames:
         raise ValueError("no trip frames to union")
-    return reduce(lambda a, b: a.unionByName(b), (conform(f, schema) for f in frames))
+    return reduce(lambda a, b: a.unionByName(b), (conform(f, schema, _present(f, renames)) for f in frames))
+
+
+def _present(df: DataFrame, renames: dict[str, str] | None) -> dict[str, str] | None:
+    """The renames whose source column exists in ``df``."""
+    if not renames:
+        return None
+    return {k: v for k, v in renames.items() if k in df.columns}
 
 
 def read_trip_tables(spark: SparkSession, *paths: str, schema: T.StructType = TRIP_SCHEMA) -> DataFrame:
@@ -64,11 +72,14 @@ def file_schemas(spark: SparkSession, paths: list[str], threads: int = 16) -> di
         return dict(pool.map(one, paths))
 
 
-def scan_parquet(spark: SparkSession, paths: list[str], schema: T.StructType = TRIP_SCHEMA) -> DataFrame:
+def scan_parquet(spark: SparkSession, paths: list[str], schema: T.StructType = TRIP_SCHEMA,
+                 renames: dict[str, str] | None = None) -> DataFrame:
     """Read a list of Parquet files as one table with ``schema``, keeping duplicates.
 
     Files are grouped by their own schema; each group is one scan, so filters
-    and column pruning still reach every file.  An empty list is an error.
+    and column pruning still reach every file.  ``renames`` maps file column
+    names to schema names (``PUBLISHED_FILE_RENAMES`` for the public monthly
+    files).  An empty list is an error.
     """
     paths = list(paths)
     if not paths:
@@ -77,4 +88,4 @@ def scan_parquet(spark: SparkSession, paths: list[str], schema: T.StructType = T
     for path, found in file_schemas(spark, paths).items():
         groups.setdefault(found.json(), []).append(path)
     scans = [spark.read.parquet(*group) for _, group in sorted(groups.items())]
-    return union_trips(*scans, schema=schema)
+    return union_trips(*scans, schema=schema, renames=renames)
