@@ -99,9 +99,11 @@ def transform_files(spark: SparkSession, paths: list[str], output: str) -> str:
     empty list is an error.  The result is written under a temporary name and
     moved to ``output``.
     """
+    from tripline.schemas import PUBLISHED_FILE_RENAMES
     from tripline.sources.trips import scan_parquet
 
     if not paths:
         raise ValueError("No file path provided to calculate analytics")
     base, name = output.rstrip("/").rsplit("/", 1)
-    return publish_parquet(rollup_with_ids(scan_parquet(spark, paths)), base, name)
+    trips = scan_parquet(spark, paths, renames=PUBLISHED_FILE_RENAMES)
+    return publish_parquet(rollup_with_ids(trips), base, name)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.operators.requests import with_host_status
+from tripline.schemas import PUBLISHED_FILE_RENAMES
 from tripline.sources.fetch import Opener, fetch_files, url_opener
 from tripline.sources.trips import scan_parquet
 
@@ -44,8 +45,9 @@ class FileHost:
     """Monthly files downloaded into a shared landing folder."""
 
     def __init__(self, spark: SparkSession, landing_dir: str, opener: Opener = url_opener,
-                 retries: int = 3, delay: float = 2.0):
+                 retries: int = 3, delay: float = 2.0, renames: dict[str, str] | None = None):
         self.spark = spark
+        self.renames = PUBLISHED_FILE_RENAMES if renames is None else renames
         self.landing_dir = landing_dir
         self.opener = opener
         self.retries = retries
@@ -56,4 +58,4 @@ class FileHost:
         return manifest.join(status, "url", "left")
 
     def read(self, fetched: list[Row]) -> DataFrame:
-        return scan_parquet(self.spark, sorted({r["path"] for r in fetched}))
+        return scan_parquet(self.spark, sorted({r["path"] for r in fetched}), renames=self.renames)
