@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tripline.operators import forecast, rollup
 from tripline.sources.tables import table, trips
-from tripline.sources.trips import conform
+from tripline.sources.trips import conform_schema
 from tripline.schemas import STORED_SCHEMA
 
 
@@ -52,7 +52,7 @@ def test_weekday_forecast_matches_pandas(spark, sf001):
 def test_conform_renames_and_orders(spark):
     # Made-up rows with a renamed, mistyped column and a missing one.
     df = spark.createDataFrame([("u1", "2024-01-01", 3)], "id string, day string, passengers bigint")
-    out = conform(df.withColumn("day", F.to_date("day")), STORED_SCHEMA, renames={"id": "uuid", "day": "date"})
+    out = conform_schema(df.withColumn("day", F.to_date("day")), STORED_SCHEMA, renames={"id": "uuid", "day": "date"})
     assert out.columns == [f.name for f in STORED_SCHEMA.fields]
     row = out.first()
     assert (row["date"], row["passengers"], row["distance"], row["uuid"]) == (dt.date(2024, 1, 1), 3, None, "u1")

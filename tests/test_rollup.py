@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripline.operators import rollup
 from tripline.schemas import ROLLUP_SCHEMA, TRIP_SCHEMA
-from tripline.sources.trips import conform
+from tripline.sources.trips import conform_schema
 
 TS = dt.datetime
 
@@ -19,7 +19,7 @@ def trips_of(spark, rows):
     df = spark.createDataFrame(
         rows, "tpep_pickup_datetime timestamp_ntz, passenger_count double, trip_distance double, source_file string"
     )
-    return conform(df, TRIP_SCHEMA)
+    return conform_schema(df, TRIP_SCHEMA)
 
 
 EDGE_ROWS = [

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UUID_V4_PATTERN = r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$"
@@ -34,3 +34,8 @@ def keyed_row_id(day: Column | str) -> Column:
 def is_uuid_v4(c: Column | str) -> Column:
     """True for a 36-character lowercase version-4 UUID."""
     return (F.col(c) if isinstance(c, str) else c).rlike(UUID_V4_PATTERN)
+
+
+def add_row_id(df: DataFrame, key: str | None = None, out: str = "uuid") -> DataFrame:
+    """Add a row id: random version-4 by default, or repeatable from the date column ``key``."""
+    return df.withColumn(out, random_row_id() if key is None else keyed_row_id(key))

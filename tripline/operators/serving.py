@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripline.schemas import MAX_SIZE, SERVED_COLUMNS, STORED_SCHEMA
-from tripline.sources.trips import conform
+from tripline.sources.trips import conform_schema
 
 _TIEBREAK = ["uuid", "passengers", "distance", "max_trip_distance"]
 PAGE_CAP = 10**16
@@ -38,7 +38,7 @@ def filter_date_range(daily: DataFrame, start: str, end: str, col: str = "date")
 def conform_served(daily: DataFrame) -> DataFrame:
     """Rows in served column order and types, values unchanged."""
     types = {f.name: f.dataType for f in STORED_SCHEMA.fields}
-    return conform(daily, T.StructType([T.StructField(c, types[c]) for c in SERVED_COLUMNS]))
+    return conform_schema(daily, T.StructType([T.StructField(c, types[c]) for c in SERVED_COLUMNS]))
 
 
 def date_counts(daily: DataFrame) -> DataFrame:

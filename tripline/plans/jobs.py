@@ -15,7 +15,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.functions.ids import keyed_row_id, random_row_id
+from tripline.functions.ids import add_row_id, random_row_id
 from tripline.operators import forecast, loads, quality, requests, rollup, serving
 from tripline.plans import incremental, replay
 from tripline.plans.pipeline import RunFailed, rollup_with_ids, run_pipeline
@@ -118,12 +118,12 @@ def null_pickup_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def add_row_id_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each rollup day with a random row id."""
-    return rollup.daily_rollup(trips(spark, folder)).select("date", random_row_id().alias("uuid"))
+    return add_row_id(rollup.daily_rollup(trips(spark, folder))).select("date", "uuid")
 
 
 def add_keyed_row_id_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each rollup day with a repeatable id derived from its date."""
-    return rollup.daily_rollup(trips(spark, folder)).select("date", keyed_row_id("date").alias("uuid"))
+    return add_row_id(rollup.daily_rollup(trips(spark, folder)), key="date").select("date", "uuid")
 
 
 def sampled_daily_rollup_preview_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.dates import range_file_name
-from tripline.functions.ids import random_row_id
+from tripline.functions.ids import add_row_id
 from tripline.operators.requests import check_run_parameters, month_manifest
 from tripline.operators.rollup import daily_rollup
 from tripline.schemas import ALL_VALUE_KEYS, AWS, GCP, PICKUP_COL, STORED_COLUMNS
@@ -44,7 +44,7 @@ class RunResult:
 
 def rollup_with_ids(trips: DataFrame) -> DataFrame:
     """The daily rollup with a random row id per day, in stored column order."""
-    return daily_rollup(trips).withColumn("uuid", random_row_id()).select(*STORED_COLUMNS)
+    return add_row_id(daily_rollup(trips)).select(*STORED_COLUMNS)
 
 
 def run_pipeline(spark: SparkSession, source, start: str | None, end: str | None, provider: str | None,

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tripline.schemas import TRIP_SCHEMA
 
 
-def conform(df: DataFrame, schema: T.StructType = TRIP_SCHEMA, renames: dict[str, str] | None = None) -> DataFrame:
+def conform_schema(df: DataFrame, schema: T.StructType = TRIP_SCHEMA, renames: dict[str, str] | None = None) -> DataFrame:
     """Select ``schema``'s columns from ``df`` in order, cast to its types.
 
     ``renames`` maps source column names to schema names first.  Names match
@@ -45,7 +45,7 @@ def union_trips(*frames: DataFrame, schema: T.StructType = TRIP_SCHEMA,
     """Conform each frame to the trip schema and append them, keeping duplicates."""
     if not frames:
         raise ValueError("no trip frames to union")
-    return reduce(lambda a, b: a.unionByName(b), (conform(f, schema, _present(f, renames)) for f in frames))
+    return reduce(lambda a, b: a.unionByName(b), (conform_schema(f, schema, _present(f, renames)) for f in frames))
 
 
 def _present(df: DataFrame, renames: dict[str, str] | None) -> dict[str, str] | None:
