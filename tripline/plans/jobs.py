@@ -417,12 +417,20 @@ def publish_all_run_requests_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replay_run_requests_gcp_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay every valid Google Cloud run in order; each success replaces the table."""
+    """Replay every valid Google Cloud run in order; each success replaces the table.
+
+    Every successful run is published under its range name (later runs replace
+    earlier ones of the same name); the table is then loaded from the result
+    published by the last successful run, so it carries that file's row ids.
+    Without any success the table stays as it was.
+    """
     work, target = _warehouse(spark, folder, "replay-gcp")
     valid, per_run = _per_run(spark, folder, GCP)
-    publish_many(replay.published_rollups(per_run, valid), f"{work}/published")
-    final = replay.replay_replacements(per_run, valid, read_table(spark, target))
-    replace_table(spark, final, target)
+    published = f"{work}/published"
+    publish_many(replay.published_rollups(per_run, valid), published)
+    last = replay.last_successful_name(per_run, valid)
+    if last is not None:
+        load_overwrite(spark, spark.read.parquet(f"{published}/{last}").select(*STORED_COLUMNS), target)
     return read_table(spark, target)
 
 

@@ -76,6 +76,15 @@ def last_run_per_name(successes: DataFrame) -> DataFrame:
     )
 
 
+def last_successful_name(per_run: DataFrame, valid_runs: DataFrame) -> str | None:
+    """The published name of the last successful run, or None when no run succeeds.
+
+    One aggregate row reaches the driver.
+    """
+    row = successful_runs(per_run, valid_runs).agg(F.max_by("file_name", "order").alias("name")).first()
+    return None if row is None else row["name"]
+
+
 def published_rollups(per_run: DataFrame, valid_runs: DataFrame) -> DataFrame:
     """What every published name holds after all runs: the last successful run's rollup.
 
