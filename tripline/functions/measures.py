@@ -8,12 +8,15 @@ enters the sum as its shortest decimal form, so 1.005 is 1.005 and rounds half
 up to 1.01.
 
 Summing every value as a wide decimal is several times slower than summing
-doubles, so a value is split in two.  A double that is the nearest double to
+doubles (a wide decimal aggregation buffer is rewritten on every row), so
+every part of the sum is a long.  A double that is the nearest double to
 ``k / 10**6`` for an integer ``k`` (every measure with at most six decimals
 below a billion) is counted as the long ``k``: an exact integer sum that runs
-at double speed.  Any other value is summed as a decimal with ten places,
-which in practice sees only NULLs.  The two parts are added as decimals only
-once per group, with result types small enough that Spark never rounds them.
+close to double speed.  Any other value, which in practice hardly occurs, is
+converted once to a decimal with ten places and counted as its whole part and
+its fraction in units of ``10**-10``.  The three long sums are turned into one
+decimal only once per group, with result types small enough that Spark never
+rounds them.
 """
 
 from __future__ import annotations
@@ -25,10 +28,9 @@ from pyspark.sql import functions as F
 
 # Integer units per whole value on the fast path (millionths).
 UNITS = 10**6
-# Decimal type of values off the fast path, of their sum, and of a finished total.
-EXTRA = "decimal(28,10)"
-EXTRA_SUM = "decimal(30,10)"
-TOTAL = "decimal(32,10)"
+# Decimal form of values off the fast path, and of a finished total.
+EXACT = "decimal(30,10)"
+TOTAL = "decimal(34,10)"
 # Largest magnitude kept on the fast path; above it millionths are not exact doubles.
 FAST_LIMIT = 1e9
 
@@ -37,28 +39,36 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def exact_parts(c: Column | str) -> tuple[Column, Column]:
-    """``(units, extra)``: the value as whole millionths, or else as a decimal.
+def exact_parts(c: Column | str) -> tuple[Column, Column, Column]:
+    """``(units, whole, frac)``: the value as whole millionths, or else as whole part and fraction.
 
-    Exactly one of the two is non-NULL for a non-NULL value.
+    For a non-NULL value either ``units`` is set, or ``whole`` (truncated
+    toward zero) and ``frac`` (the rest, in units of ``10**-10``) are.
     """
     x = _col(c).cast("double")
     scaled = F.rint(x * F.lit(float(UNITS)))
     fast = (F.abs(x) < F.lit(FAST_LIMIT)) & (scaled / F.lit(float(UNITS)) == x)
-    return F.when(fast, scaled.cast("long")), F.when(~fast, x.cast(EXTRA))
+    slow = ~fast
+    value = x.cast(EXACT)
+    whole = value.cast("long")
+    frac = ((value - whole.cast("decimal(20,0)")) * F.lit(Decimal(10**10))).cast("long")
+    return F.when(fast, scaled.cast("long")), F.when(slow, whole), F.when(slow, frac)
 
 
-def exact_total(units_sum: Column, extra_sum: Column) -> Column:
-    """The exact sum as ``decimal(32,10)`` from summed parts; NULL when both are NULL."""
-    whole = units_sum.cast("decimal(20,0)") * F.lit(Decimal("0.000001"))
-    extra = extra_sum.cast(EXTRA_SUM)
-    total = F.coalesce(whole, F.lit(Decimal(0))) + F.coalesce(extra, F.lit(Decimal(0)))
-    return F.when(units_sum.isNull() & extra_sum.isNull(), F.lit(None).cast(TOTAL)).otherwise(total.cast(TOTAL))
+def exact_total(units_sum: Column, whole_sum: Column, frac_sum: Column) -> Column:
+    """The exact sum as ``decimal(34,10)`` from summed parts; NULL when all are NULL."""
+    zero = F.lit(Decimal(0))
+    units = F.coalesce(units_sum.cast("decimal(20,0)") * F.lit(Decimal("0.000001")), zero)
+    whole = F.coalesce(whole_sum.cast("decimal(20,0)"), zero)
+    frac = F.coalesce(frac_sum.cast("decimal(20,0)") * F.lit(Decimal("0.0000000001")), zero)
+    total = (units + whole + frac).cast(TOTAL)
+    missing = units_sum.isNull() & whole_sum.isNull() & frac_sum.isNull()
+    return F.when(missing, F.lit(None).cast(TOTAL)).otherwise(total)
 
 
 def exact(c: Column | str) -> Column:
     """A double as an exact decimal of its shortest decimal form (for single values)."""
-    return _col(c).cast(EXTRA)
+    return _col(c).cast(EXACT)
 
 
 def passengers_from_sum(total: Column) -> Column:

@@ -15,18 +15,30 @@ from tripline.functions.dates import file_month, month_label, pickup_date
 from tripline.schemas import PICKUP_COL, TRIP_SCHEMA
 
 
+def rows_per_file_day(df: DataFrame, file_col: str = "source_file", ts_col: str = PICKUP_COL) -> DataFrame:
+    """Row counts per (file, pickup day), NULL pickups under a NULL date.
+
+    The only pass over trip rows for the per-file and per-day checks below:
+    one cheap hash aggregate, combined inside each task before the shuffle.
+    String work (file months, month labels) then runs once per group, on a
+    table bounded by files times days, instead of once per trip.
+    """
+    return df.groupBy(F.col(file_col).alias("file"), pickup_date(ts_col).alias("date")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
+
 def date_bounds_per_file(df: DataFrame, file_col: str = "source_file", ts_col: str = PICKUP_COL) -> DataFrame:
     """Per file: rows, NULL pickups, pickup date bounds and rows outside the file's month."""
-    d = pickup_date(ts_col)
-    outside = d.isNotNull() & (
-        file_month(F.col(file_col)).isNull() | (month_label(d) != file_month(F.col(file_col)))
-    )
-    return df.groupBy(file_col).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col(ts_col).isNull()).alias("null_pickups"),
+    per = rows_per_file_day(df, file_col, ts_col)
+    d, fm = F.col("date"), file_month(F.col("file"))
+    outside = d.isNotNull() & (fm.isNull() | (month_label(d) != fm))
+    return per.groupBy(F.col("file").alias(file_col)).agg(
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(d.isNull(), F.col("n"))), F.lit(0)).alias("null_pickups"),
         F.min(d).alias("first_date"),
         F.date_add(F.max(d), 1).alias("end_date"),
-        F.count_if(outside).alias("outside_month"),
+        F.coalesce(F.sum(F.when(outside, F.col("n"))), F.lit(0)).alias("outside_month"),
     )
 
 
@@ -115,19 +127,18 @@ def late_rows_per_day(df: DataFrame, file_col: str = "source_file", ts_col: str
     Rows in later files are the late rows a month-by-month load adds to a day
     after its own month was loaded; rows in earlier files are pickups dated
     after their file's month.  ``other_rows`` counts rows whose file name has no
-    month.  One grouping by day, combined inside each task before the shuffle.
+    month.  Trips are counted per (file, day) first; the comparisons run per group.
     """
-    day = pickup_date(ts_col)
-    own = month_label(day)
-    fm = file_month(F.col(file_col))
-    return (
-        df.where(F.col(ts_col).isNotNull())
-        .groupBy(day.alias("date"))
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(fm == own).alias("own_file_rows"),
-            F.count_if(fm > own).alias("later_file_rows"),
-            F.count_if(fm < own).alias("earlier_file_rows"),
-            F.count_if(fm.isNull()).alias("other_rows"),
-        )
+    per = rows_per_file_day(df.where(F.col(ts_col).isNotNull()), file_col, ts_col)
+    own, fm = month_label(F.col("date")), file_month(F.col("file"))
+
+    def rows_where(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("bigint")
+
+    return per.groupBy("date").agg(
+        F.sum("n").alias("rows"),
+        rows_where(fm == own).alias("own_file_rows"),
+        rows_where(fm > own).alias("later_file_rows"),
+        rows_where(fm < own).alias("earlier_file_rows"),
+        rows_where(fm.isNull()).alias("other_rows"),
     )

@@ -32,9 +32,10 @@ from tripline.functions.measures import (
 from tripline.schemas import COUNT_COL, DISTANCE_COL, PICKUP_COL
 
 # Partial aggregates per group: row count, exact sums split into whole
-# millionths and a decimal remainder (see tripline.functions.measures), and the maximum.
-PARTIAL_COLUMNS = ["trips", "passenger_units", "passenger_extra", "distance_units", "distance_extra",
-                   "distance_max"]
+# millionths, whole parts and fractions (see tripline.functions.measures), and the maximum.
+SUM_PARTS = ["units", "whole", "frac"]
+PARTIAL_COLUMNS = (["trips"] + [f"passenger_{p}" for p in SUM_PARTS] + [f"distance_{p}" for p in SUM_PARTS]
+                   + ["distance_max"])
 
 
 def derive_date(df: DataFrame, ts_col: str = PICKUP_COL, out: str = "pickup_date") -> DataFrame:
@@ -75,17 +76,16 @@ def date_bounds(df: DataFrame, ts_col: str = PICKUP_COL) -> DataFrame:
 def daily_partials(df: DataFrame, by: list[str] | tuple[str, ...] = (), ts_col: str = PICKUP_COL,
                    count_col: str = COUNT_COL, distance_col: str = DISTANCE_COL) -> DataFrame:
     """Exact per-day partial aggregates, grouped by ``by`` and the pickup date."""
-    p_units, p_extra = exact_parts(count_col)
-    d_units, d_extra = exact_parts(distance_col)
+    parts = {}
+    for prefix, col in (("passenger", count_col), ("distance", distance_col)):
+        for part, expr in zip(SUM_PARTS, exact_parts(col)):
+            parts[f"{prefix}_{part}"] = expr
     return (
         df.where(F.col(ts_col).isNotNull())
         .groupBy(*by, pickup_date(ts_col).alias("date"))
         .agg(
             F.count(F.lit(1)).alias("trips"),
-            F.sum(p_units).alias("passenger_units"),
-            F.sum(p_extra).alias("passenger_extra"),
-            F.sum(d_units).alias("distance_units"),
-            F.sum(d_extra).alias("distance_extra"),
+            *[F.sum(expr).alias(name) for name, expr in parts.items()],
             F.max(F.col(distance_col).cast("double")).alias("distance_max"),
         )
     )
@@ -95,19 +95,19 @@ def combine_partials(partials: DataFrame, by: list[str] | tuple[str, ...] = ())
     """Add partial aggregates up per ``by`` and date; exact, so order does not matter."""
     return partials.groupBy(*by, "date").agg(
         F.sum("trips").alias("trips"),
-        *[F.sum(c).alias(c) for c in PARTIAL_COLUMNS[1:5]],
+        *[F.sum(c).alias(c) for c in PARTIAL_COLUMNS[1:-1]],
         F.max("distance_max").alias("distance_max"),
     )
 
 
 def passenger_total() -> Column:
     """Exact passenger sum of a partial row."""
-    return exact_total(F.col("passenger_units"), F.col("passenger_extra"))
+    return exact_total(*[F.col(f"passenger_{p}") for p in SUM_PARTS])
 
 
 def distance_total() -> Column:
     """Exact distance sum of a partial row."""
-    return exact_total(F.col("distance_units"), F.col("distance_extra"))
+    return exact_total(*[F.col(f"distance_{p}") for p in SUM_PARTS])
 
 
 def rollup_measures() -> list[Column]:
