@@ -88,3 +88,18 @@ def test_streamed_requests_are_answered_like_a_batch(spark, sf001, tmp_path, pie
     rejected = spark.read.parquet(str(tmp_path / "rejected"))
     assert rejected.count() == reqs.count() - valid_analytics_requests(reqs).count()
     assert rejected.where(F.col("reason").isNull()).count() == 0
+
+
+def test_empty_stream_gives_empty_results(spark, sf001, tmp_path):
+    from tripline.schemas import ROLLUP_SCHEMA
+    from tripline.sinks.tables import read_table_or_empty
+
+    src = table(spark, sf001, "trip_records")
+    incoming = str(tmp_path / "incoming")
+    src.limit(0).write.parquet(incoming)
+    target = Target.path(str(tmp_path / "rollup"))
+    stream = spark.readStream.schema(src.schema).parquet(incoming)
+    start_rollup_stream(stream, target, str(tmp_path / "ckpt")).awaitTermination()
+    out = read_table_or_empty(spark, target, ROLLUP_SCHEMA)
+    assert out.count() == 0 and out.columns == ["date", "passengers", "distance", "max_trip_distance"]
+    assert read_answers(spark, str(tmp_path / "no-answers")).count() == 0

@@ -19,7 +19,16 @@ from tripline.functions.ids import add_row_id, random_row_id
 from tripline.operators import forecast, loads, quality, requests, rollup, serving
 from tripline.plans import incremental, replay
 from tripline.plans.pipeline import RunFailed, rollup_with_ids, run_pipeline
-from tripline.schemas import ALL_VALUE_KEYS, AWS, GCP, SERVED_COLUMNS, STORED_COLUMNS, TRIP_COLUMNS
+from tripline.schemas import (
+    ALL_VALUE_KEYS,
+    AWS,
+    GCP,
+    ROLLUP_SCHEMA,
+    SERVED_COLUMNS,
+    STORED_COLUMNS,
+    STORED_DDL,
+    TRIP_COLUMNS,
+)
 from tripline.sinks.publish import export_dataset, publish_many, publish_parquet, read_published
 from tripline.sinks.tables import (
     Target,
@@ -28,6 +37,7 @@ from tripline.sinks.tables import (
     load_overwrite,
     load_upsert,
     read_table,
+    read_table_or_empty,
     replace_table,
 )
 from tripline.sources.host import CatalogedTrips
@@ -413,7 +423,7 @@ def publish_all_run_requests_job(spark: SparkSession, folder: str) -> DataFrame:
     base = f"{run_folder(spark, 'publish-all')}/published"
     valid, per_run = _per_run(spark, folder)
     publish_many(replay.published_rollups(per_run, valid), base)
-    return read_published(spark, base)
+    return read_published(spark, base, schema=STORED_DDL)
 
 
 def replay_run_requests_gcp_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -480,7 +490,7 @@ def stream_daily_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
     target = Target.path(f"{work}/daily_rollup")
     query = start_rollup_stream(_stream_of(spark, folder, "trip_records"), target, f"{work}/checkpoint")
     query.awaitTermination()
-    return read_table(spark, target)
+    return read_table_or_empty(spark, target, ROLLUP_SCHEMA)
 
 
 def stream_upsert_daily_table_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,6 +61,7 @@ MEASURES = ["passengers", "distance", "max_trip_distance"]
 # The warehouse table, in stored column order.
 STORED_SCHEMA = T.StructType(ROLLUP_SCHEMA.fields + [T.StructField("uuid", T.StringType())])
 STORED_COLUMNS = [f.name for f in STORED_SCHEMA.fields]
+STORED_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STORED_SCHEMA.fields)
 
 # The same columns in the order the read endpoint serves them.
 SERVED_COLUMNS = ["uuid", "date", "distance", "max_trip_distance", "passengers"]

@@ -91,9 +91,20 @@ def _unescape(text: str) -> str:
 
 
 def read_published(spark: SparkSession, base_uri: str, pattern: str = "analytics-*.parquet",
-                   name_col: str = "file_name") -> DataFrame:
-    """Read every published result under ``base_uri`` with its name as a column."""
+                   name_col: str = "file_name", schema: str | None = None) -> DataFrame:
+    """Read every published result under ``base_uri`` with its name as a column.
+
+    When nothing is published yet the result is empty, with ``schema`` (a DDL
+    string of the published columns) if given.
+    """
+    import fnmatch
+
     base = base_uri.rstrip("/")
+    names = FileStore(spark, base).list_names(base)
+    if not any(fnmatch.fnmatch(n, pattern) for n in names):
+        if schema is None:
+            raise ValueError(f"nothing published under {base}")
+        return spark.createDataFrame([], f"{name_col} string, {schema}")
     df = spark.read.parquet(f"{base}/{pattern}")
     name = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
     return df.select(name.alias(name_col), *df.columns)

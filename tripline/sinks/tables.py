@@ -78,6 +78,13 @@ def read_table(spark: SparkSession, target: Target) -> DataFrame:
     raise ValueError(f"unknown target kind {target.kind!r}")
 
 
+def read_table_or_empty(spark: SparkSession, target: Target, schema: T.StructType) -> DataFrame:
+    """Read the table, or an empty frame with ``schema`` when it was never written."""
+    if exists(spark, target):
+        return read_table(spark, target)
+    return spark.createDataFrame([], schema)
+
+
 def _new_version_path(target: Target) -> str:
     return f"{target.root.rstrip('/')}/{target.location.replace('.', '/')}/v-{uuid.uuid4().hex}"
 

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripline.operators.requests import validate_analytics_requests
 from tripline.operators.serving import serve_requests
+from tripline.sinks.files import FileStore
 from tripline.sinks.publish import publish_parquet
 
 
@@ -39,6 +40,13 @@ def start_request_stream(requests: DataFrame, daily: DataFrame, answers_dir: str
     return writer.start()
 
 
+ANSWER_SCHEMA = ("request_id bigint, item int, uuid string, date date, distance double, "
+                 "max_trip_distance double, passengers int")
+
+
 def read_answers(spark: SparkSession, answers_dir: str) -> DataFrame:
-    """All answers published so far."""
+    """All answers published so far (empty before the first batch)."""
+    store = FileStore(spark, answers_dir)
+    if not any(n.startswith("batch=") for n in store.list_names(answers_dir)):
+        return spark.createDataFrame([], ANSWER_SCHEMA)
     return spark.read.parquet(answers_dir).drop("batch")
