@@ -1,0 +1 @@
+"""Column expressions: dates, exact sums and rounding, row ids."""

@@ -1,0 +1 @@
+"""DataFrame operators: the rollup, data checks, request handling, serving, loads, estimates."""

@@ -1,0 +1 @@
+"""Where results go: published files, bucket exports and the warehouse table."""
