@@ -66,11 +66,6 @@ def exact_total(units_sum: Column, whole_sum: Column, frac_sum: Column) -> Colum
     return F.when(missing, F.lit(None).cast(TOTAL)).otherwise(total)
 
 
-def exact(c: Column | str) -> Column:
-    """A double as an exact decimal of its shortest decimal form (for single values)."""
-    return _col(c).cast(EXACT)
-
-
 def passengers_from_sum(total: Column) -> Column:
     """Passenger total: rounded half up to one decimal, then truncated to int.
 
