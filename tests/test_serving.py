@@ -94,3 +94,16 @@ def test_huge_page_is_empty_not_an_overflow(spark):
     assert serving.serve_requests(reqs, df).count() == 0
     row = serving.serve_totals(reqs, df).first()
     assert (row["total"], row["page"]) == (len(rows), 9_000_000_000_000_000_000)
+
+
+def test_materialized_index_gives_the_same_answers(spark):
+    df, rows = made_up_table(spark)
+    reqs = spark.createDataFrame(
+        [(1, D(2023, 12, 1), D(2024, 2, 1), 2, 3), (2, D(2024, 1, 5), D(2023, 12, 30), 1, 10),
+         (3, D(2022, 1, 1), D(2022, 2, 1), 1, 10), (4, D(2023, 12, 25), D(2030, 1, 1), 1, 100)],
+        "request_id long, start_date date, end_date date, page long, size long")
+    index = serving.page_index(df, materialize=True)
+    assert sorted(map(tuple, serving.serve_requests(reqs, df, index=index).collect())) == sorted(
+        map(tuple, serving.serve_requests(reqs, df).collect()))
+    assert sorted(map(tuple, serving.serve_totals(reqs, df, index=index).collect())) == sorted(
+        map(tuple, serving.serve_totals(reqs, df).collect()))

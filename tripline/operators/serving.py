@@ -19,6 +19,8 @@ row of its range.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -130,14 +132,41 @@ def _lookup_before(requests: DataFrame, calendar: DataFrame, first_date: Column,
     return probe.join(hit, "_day", "left").withColumn(out, value.cast("bigint")).drop("_day", "_hit")
 
 
-def request_spans(requests: DataFrame, daily: DataFrame) -> DataFrame:
+@dataclass
+class PageIndex:
+    """The daily table prepared for page lookups: numbered rows and the ``before`` calendar."""
+
+    rows: DataFrame
+    calendar: DataFrame
+    first_date: Column
+    total: Column
+
+
+def page_index(daily: DataFrame, materialize: bool = False) -> PageIndex:
+    """Number the table and build its calendar once, for many batches of requests.
+
+    With ``materialize`` both are checkpointed to the shared checkpoint folder
+    and the first date and row count become literals, so a stream of request
+    batches against an unchanging table reuses them instead of recomputing.
+    """
+    rows = number_rows(daily)
+    calendar, first_date, total = _rows_before(daily)
+    if materialize:
+        rows, calendar = rows.checkpoint(eager=True), calendar.checkpoint(eager=True)
+        stats = daily.agg(F.min("date").alias("first"), F.count(F.lit(1)).alias("n")).first()
+        first_date, total = F.lit(stats["first"]).cast("date"), F.lit(stats["n"]).cast("bigint")
+    return PageIndex(rows, calendar, first_date, total)
+
+
+def request_spans(requests: DataFrame, daily: DataFrame, index: PageIndex | None = None) -> DataFrame:
     """For each request (``start_date, end_date, page, size``): rows in range and its page span.
 
     Adds ``total`` (rows with ``start <= date <= end``), ``first_pos`` and
     ``last_pos`` (the page's positions in the whole-table order; empty when
     ``first_pos > last_pos``).
     """
-    calendar, first_date, total = _rows_before(daily)
+    index = index or page_index(daily)
+    calendar, first_date, total = index.calendar, index.first_date, index.total
     spans = _lookup_before(requests, calendar, first_date, total, F.col("start_date"), "_b_start")
     spans = _lookup_before(spans, calendar, first_date, total, F.date_add("end_date", 1), "_b_end")
     # Pages beyond PAGE_CAP lie past the end of any table; capping keeps the
@@ -152,25 +181,27 @@ def request_spans(requests: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
-def serve_requests(requests: DataFrame, daily: DataFrame, key: str = "request_id") -> DataFrame:
+def serve_requests(requests: DataFrame, daily: DataFrame, key: str = "request_id",
+                   index: PageIndex | None = None) -> DataFrame:
     """The rows of every request's page, with their 1-based ``item`` on the page."""
-    spans = request_spans(requests.select(key, "start_date", "end_date", "page", "size"), daily)
+    index = index or page_index(daily)
+    spans = request_spans(requests.select(key, "start_date", "end_date", "page", "size"), daily, index)
     wanted = spans.where(F.col("first_pos") <= F.col("last_pos")).select(
         key,
         F.col("first_pos"),
         F.explode(F.sequence("first_pos", "last_pos")).alias("position"),
     )
-    rows = number_rows(daily)
-    return wanted.join(rows, "position").select(
+    return wanted.join(index.rows, "position").select(
         key,
         (F.col("position") - F.col("first_pos") + 1).cast("int").alias("item"),
         *SERVED_COLUMNS,
     )
 
 
-def serve_totals(requests: DataFrame, daily: DataFrame, key: str = "request_id") -> DataFrame:
+def serve_totals(requests: DataFrame, daily: DataFrame, key: str = "request_id",
+                 index: PageIndex | None = None) -> DataFrame:
     """The page envelope of every request: total rows in range, page, size, pages."""
-    spans = request_spans(requests.select(key, "start_date", "end_date", "page", "size"), daily)
+    spans = request_spans(requests.select(key, "start_date", "end_date", "page", "size"), daily, index)
     return spans.select(
         key,
         "total",

@@ -13,20 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tripline.operators.requests import validate_analytics_requests
-from tripline.operators.serving import serve_requests
+from tripline.operators.serving import page_index, serve_requests
 from tripline.sinks.files import FileStore
 from tripline.sinks.publish import publish_parquet
 
 
 def start_request_stream(requests: DataFrame, daily: DataFrame, answers_dir: str, rejected_dir: str,
                          checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start a query answering every valid request of ``requests`` against ``daily``."""
+    """Start a query answering every valid request of ``requests`` against ``daily``.
+
+    The table does not change while the stream runs, so it is numbered once
+    (checkpointed) and every batch reuses that index.
+    """
+    index = page_index(daily, materialize=True)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         checked = validate_analytics_requests(batch).persist()
         try:
             valid = checked.where("is_valid")
-            publish_parquet(serve_requests(valid, daily), answers_dir, f"batch={batch_id}")
+            publish_parquet(serve_requests(valid, daily, index=index), answers_dir, f"batch={batch_id}")
             rejected = checked.where("NOT is_valid").select("request_id", "reason", "received_at")
             publish_parquet(rejected, rejected_dir, f"batch={batch_id}")
         finally:
