@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
+
 from tripline.operators import rollup
+from tripline.plans import jobs
 from tripline.sources.tables import trips
 
 
@@ -40,3 +45,22 @@ def test_half_open_filter_reaches_the_scan(spark, sf001):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert scans and all("GreaterThanOrEqual(tpep_pickup_datetime" in s for s in scans)
     assert all("LessThan(tpep_pickup_datetime" in s for s in scans)
+
+TRIP_JOBS = [
+    jobs.daily_rollup_job, jobs.daily_rollup_per_file_job, jobs.date_bounds_per_file_job,
+    jobs.days_split_across_files_job, jobs.late_rows_per_day_job, jobs.reconcile_batch_with_table_job,
+    jobs.rollup_per_run_request_job, jobs.run_outcomes_job, jobs.repeated_trip_rows_job,
+]
+
+
+@pytest.mark.parametrize("job", TRIP_JOBS, ids=[j.__name__ for j in TRIP_JOBS])
+def test_trip_tables_are_scanned_once_and_never_cross_joined(spark, sf001, job):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan_of(job(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    scans = re.findall(r"FileScan parquet [^\n]*/(trip_records(?:_legacy)?)\.parquet", text)
+    assert sorted(scans) == ["trip_records", "trip_records_legacy"]
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+    assert "EvalPython" not in text
