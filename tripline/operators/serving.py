@@ -44,7 +44,12 @@ def conform_served(daily: DataFrame) -> DataFrame:
 
 
 def date_counts(daily: DataFrame) -> DataFrame:
-    """Per distinct date: its row count and the number of rows on earlier dates."""
+    """Per distinct date: its row count and the number of rows on earlier dates.
+
+    Rows are first counted per date (a distributed aggregate); the running sum
+    is then one window over those counts, which runs in a single task but sees
+    at most one row per calendar day, whatever the table's size.
+    """
     by_date = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     return (
         daily.groupBy("date")
