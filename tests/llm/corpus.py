@@ -21,7 +21,7 @@ def prose(rng: random.Random, n: int) -> str:
 
 def row(doc_id, text, source="a"):
     """A document with columns whose names the operators use inside."""
-    return (doc_id, text, "en", source, len(text) if text else None, "x", "y", "z")
+    return (doc_id, text, "en", source, None if text is None else len(text), "x", "y", "z")
 
 
 def odd_rows() -> list[tuple]:
