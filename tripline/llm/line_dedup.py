@@ -19,29 +19,28 @@ from tripline.llm.rows import packed, row_keys, saved
 BUCKETS = 1 << 18
 
 
-def _words(line: Column) -> Column:
-    """Distinct hashed words of a line, in lower case."""
-    found = F.filter(F.split(F.lower(line), "[\\x20\\x09-\\x0D]+"), lambda w: w != "")
-    return F.array_distinct(F.transform(found, lambda w: F.xxhash64(w)))
+def _split(line: Column) -> Column:
+    """Distinct words of a line, in lower case."""
+    return F.array_remove(F.array_distinct(F.split(F.lower(line), "[\\x20\\x09-\\x0D]+")), "")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """``doc`` (id, null last, and row key) and the lines ``n`` of each distinct row, with their words."""
-    doc = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"), F.col("k1"), F.col("k2")).alias("doc")
-    return docs.select("doc_id", "text", *row_keys(docs["doc_id"], docs["text"])).select(
-        doc, F.posexplode(F.split("text", "\n")).alias("n", "line")
+    """The lines ``n`` of each document ``doc``: its id (null comes last) and the hash of its text."""
+    doc = F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("id"), F.col("k1"))
+    return docs.select("text", F.col("doc_id"), row_keys(docs["doc_id"], docs["text"])[0]).select(
+        doc.alias("doc"), F.posexplode(F.split("text", "\n")).alias("n", "line")
     )
 
 
-def rarity(lines: DataFrame) -> bytes:
-    """A byte for each bucket of hashed words: how often they occur, in steps of a fifth."""
+def rarity(docs: DataFrame) -> bytes:
+    """A letter for each bucket of hashed words: how often they occur, in steps of a quarter."""
     counts = (
-        lines.select(F.explode(_words(F.col("line"))).alias("w"))
-        .groupBy(F.pmod("w", F.lit(BUCKETS)).cast("int").alias("bucket")).count().collect()
+        docs.select(F.explode(F.split(F.lower("text"), "[\\x20\\x09-\\x0D]+")).alias("w"))
+        .groupBy(F.pmod(F.hash("w"), F.lit(BUCKETS)).alias("bucket")).count().collect()
     )
-    levels = bytearray(BUCKETS)
+    levels = bytearray(b"\x01" * BUCKETS)
     for bucket, count in counts:
-        levels[bucket] = min(255, round(4 * log2(count)))
+        levels[bucket] = min(127, 1 + round(3 * log2(count)))
     return bytes(levels)
 
 
@@ -70,14 +69,17 @@ def repeated_lines(docs: DataFrame, least: Fraction = Fraction(4, 5)) -> DataFra
     Lines without words match nothing; repeated rows count once here.
     """
     p, q = least.numerator, least.denominator
-    text = _lines(docs)
-    levels = F.lit(rarity(text))
-    # Rarest first; equal levels go by hash, so all lines use one order.
-    ranked = F.sort_array(F.transform(_words(F.col("line")), lambda w: F.struct(
-        F.substring(levels, (F.pmod(w, F.lit(BUCKETS)) + 1).cast("int"), F.lit(1)).alias("level"), w.alias("w"))))
-    ordered = text.select("doc", "n", F.transform(ranked, lambda x: x["w"]).alias("words")).where(F.size("words") > 0)
+    levels = F.lit(rarity(docs))
+
+    def place(word: Column) -> Column:
+        """Rarest first; equal levels go by hash, so all lines use one order."""
+        level = F.ascii(F.substring(levels, F.pmod(F.hash(word), F.lit(BUCKETS)) + 1, F.lit(1)))
+        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.xxhash64(word).bitwiseAND((1 << 56) - 1))
+
+    words = F.sort_array(F.transform(_split(F.col("line")), place))
+    ordered = _lines(docs).select("doc", "n", words.alias("words")).where(F.size("words") > 0)
     size = F.size("words")
-    parity = F.aggregate("words", F.lit(0), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1), F.pmod(w, F.lit(32)).cast("int"))))
+    parity = F.aggregate("words", F.lit(0), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1), w.bitwiseAND(31).cast("int"))))
     lines = saved(ordered.select(
         F.struct("doc", "n").alias("line"), F.xxhash64("words").alias("set"), size.alias("size"), parity.alias("parity"),
         F.transform(F.slice("words", F.lit(1), (size - F.ceil(size * p / q) + 1).cast("int")), lambda w: F.hash(w)).alias("prefix"),
@@ -89,11 +91,11 @@ def repeated_lines(docs: DataFrame, least: Fraction = Fraction(4, 5)) -> DataFra
     possible = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.set") != F.col("b.set")) & _alike(least), "left_semi").select("set").distinct()
     # Only lines that may have a match are looked up in the texts again.
     wanted = sets.join(possible, "set").select("set", "line", "size", "parity", "prefix")
-    by_doc = wanted.groupBy("line.doc").agg(F.collect_list(F.struct("line.n", "set")).alias("lines"))
-    full = docs.select("doc_id", "text", *row_keys(docs["doc_id"], docs["text"]))
+    by_doc = wanted.groupBy("line.doc.k1").agg(F.collect_list(F.struct("line.n", "set")).alias("lines"))
+    full = docs.select("text", row_keys(docs["doc_id"], docs["text"])[0])
     found = (
-        full.join(by_doc.select("doc.k1", "doc.k2", "lines"), ["k1", "k2"]).select(F.split("text", "\n").alias("split"), F.explode("lines").alias("l"))
-        .select("l.set", _words(F.get("split", F.col("l.n"))).alias("words")).dropDuplicates(["set"])
+        full.join(by_doc, "k1").select(F.split("text", "\n").alias("split"), F.explode("lines").alias("l"))
+        .select("l.set", F.transform(_split(F.get("split", F.col("l.n"))), lambda w: F.xxhash64(w)).alias("words")).dropDuplicates(["set"])
     )
     known = saved(wanted.join(found, "set"))
 
@@ -119,26 +121,32 @@ def repeated_lines(docs: DataFrame, least: Fraction = Fraction(4, 5)) -> DataFra
     return marked.where((F.col("line") != F.col("first")) | F.col("later")).select("line.doc", "line.n")
 
 
+def _with_removed(rows: DataFrame, docs: DataFrame, least: Fraction) -> DataFrame:
+    """``rows`` (``k1``, ``worded`` and more, one for each document) with ``removed``, the places of repeated lines.
+
+    Of repeated rows, the first is judged by its lines; the others lose all that have words.
+    """
+    found = repeated_lines(docs, least).groupBy("doc.k1").agg(F.sort_array(F.collect_list("n")).alias("found"))
+    copy = F.row_number().over(Window.partitionBy("k1").orderBy("k1"))
+    return rows.join(found, "k1", "left").withColumn("copy", copy).withColumn(
+        "removed", F.coalesce(F.when(F.col("copy") > 1, F.col("worded")).otherwise(F.col("found")), F.array().cast("array<int>")))
+
+
+def _worded(text: str) -> Column:
+    """Places of the lines that have words."""
+    places = F.transform(F.split(text, "\n"), lambda x, i: F.when(x.rlike("[^\\x20\\x09-\\x0D]"), i))
+    return F.array_compact(places).alias("worded")
+
+
 def removed_lines(docs: DataFrame, least: Fraction = Fraction(4, 5)) -> DataFrame:
     """Per document ``doc_id``, ``n_lines`` and ``removed``, the places (from 0) of its repeated lines.
 
     Null texts have no lines.  Of repeated rows, the first is judged by its lines
     and the others lose all that have words.
     """
-    return _with_removed(docs, least).select(
-        "row.doc_id", F.coalesce(F.size(F.split("row.text", "\n")), F.lit(0)).alias("n_lines"), "removed")
-
-
-def _with_removed(docs: DataFrame, least: Fraction) -> DataFrame:
-    removed = repeated_lines(docs, least).groupBy("doc.k1", "doc.k2").agg(F.sort_array(F.collect_list("n")).alias("found"))
-    copies = Window.partitionBy("k1", "k2").orderBy("k1")
-    lines = F.split("row.text", "\n")
-    worded = F.filter(F.transform(lines, lambda x, i: F.when(x.rlike("[^\\x20\\x09-\\x0D]"), i)), lambda i: i.isNotNull())
-    none = F.array().cast("array<int>")
-    return (
-        packed(docs).join(removed, ["k1", "k2"], "left").withColumn("copy", F.row_number().over(copies))
-        .select("row", F.when(F.col("copy") > 1, F.coalesce(worded, none)).otherwise(F.coalesce("found", none)).alias("removed"))
-    )
+    n_lines = F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n"))).alias("n_lines")
+    rows = docs.select("doc_id", n_lines, _worded("text"), row_keys(docs["doc_id"], docs["text"])[0])
+    return _with_removed(rows, docs, least).select("doc_id", "n_lines", "removed")
 
 
 def without_repeated_lines(docs: DataFrame, least: Fraction = Fraction(4, 5)) -> DataFrame:
@@ -146,6 +154,6 @@ def without_repeated_lines(docs: DataFrame, least: Fraction = Fraction(4, 5)) ->
     kept = F.array_join(F.filter(F.split("row.text", "\n"), lambda x, i: ~F.array_contains("removed", i)), "\n")
     text = F.when(F.size("removed") == 0, F.col("row.text")).otherwise(kept)
     new = {"text": text, "n_chars": F.char_length(text).cast("long")}
-    cleaned = _with_removed(docs, least)
+    cleaned = _with_removed(packed(docs).select("row", "k1", _worded("row.text")), docs, least)
     return cleaned.select(*(
         F.when(F.size("removed") == 0, F.col(f"row.`{c}`")).otherwise(new[c]).alias(c) if c in new else F.col(f"row.`{c}`") for c in docs.columns))
