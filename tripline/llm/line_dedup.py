@@ -13,15 +13,15 @@ from math import log2
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripline.llm.rows import packed, row_keys, saved
+from tripline.llm.rows import packed, row_keys, saved, stored
 
 #: Words are counted in this many hashed buckets, so the table of counts has a fixed size.
-BUCKETS = 1 << 18
+BUCKETS = 1 << 17
 
 
 def _split(line: Column) -> Column:
-    """Distinct words of a line, in lower case."""
-    return F.array_remove(F.array_distinct(F.split(F.lower(line), "[\\x20\\x09-\\x0D]+")), "")
+    """Words of a line, in lower case."""
+    return F.array_remove(F.split(F.lower(line), "[\\x20\\x09-\\x0D]+"), "")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -61,6 +61,17 @@ def _alike(least: Fraction):
     )
 
 
+def _in_buckets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``k1`` isn't in ``wanted``, to shuffle fewer texts.
+
+    It marks hashed buckets in a table of fixed size, so no wanted row goes.
+    """
+    marks = bytearray(b"0" * BUCKETS)
+    for (bucket,) in wanted.select(F.pmod("k1", F.lit(BUCKETS)).cast("int")).distinct().collect():
+        marks[bucket] = ord("1")
+    return rows.where(F.substring(F.lit(bytes(marks)), F.pmod("k1", F.lit(BUCKETS)).cast("int") + 1, F.lit(1)) == F.lit(b"1"))
+
+
 def repeated_lines(docs: DataFrame, least: Fraction = Fraction(4, 5)) -> DataFrame:
     """``doc`` and ``n`` (from 0) of every line whose words have a Jaccard similarity of ``least`` or more with an earlier line's.
 
@@ -76,26 +87,26 @@ def repeated_lines(docs: DataFrame, least: Fraction = Fraction(4, 5)) -> DataFra
         level = F.ascii(F.substring(levels, F.pmod(F.hash(word), F.lit(BUCKETS)) + 1, F.lit(1)))
         return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.xxhash64(word).bitwiseAND((1 << 56) - 1))
 
-    words = F.sort_array(F.transform(_split(F.col("line")), place))
+    words = F.sort_array(F.array_distinct(F.transform(_split(F.col("line")), place)))
     ordered = _lines(docs).select("doc", "n", words.alias("words")).where(F.size("words") > 0)
     size = F.size("words")
     parity = F.aggregate("words", F.lit(0), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1), w.bitwiseAND(31).cast("int"))))
-    lines = saved(ordered.select(
+    lines = stored(ordered.select(
         F.struct("doc", "n").alias("line"), F.xxhash64("words").alias("set"), size.alias("size"), parity.alias("parity"),
         F.transform(F.slice("words", F.lit(1), (size - F.ceil(size * p / q) + 1).cast("int")), lambda w: F.hash(w)).alias("prefix"),
-    ))
+    ), "lines")
     # Lines of the same words match without a join; the first of them stands for all.
-    sets = saved(lines.groupBy("set", "size", "parity", "prefix").agg(F.min("line").alias("line")))
+    sets = stored(lines.groupBy("set", "size", "parity", "prefix").agg(F.min("line").alias("line")), "lines")
     postings = sets.select("set", "size", "parity", F.posexplode("prefix").alias("at", "word"))
     a, b = postings.alias("a"), postings.alias("b")
-    possible = a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.set") != F.col("b.set")) & _alike(least), "left_semi").select("set").distinct()
+    possible = saved(a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.set") != F.col("b.set")) & _alike(least), "left_semi").select("set").distinct())
     # Only lines that may have a match are looked up in the texts again.
-    wanted = sets.join(possible, "set").select("set", "line", "size", "parity", "prefix")
+    wanted = saved(sets.join(possible, "set").select("set", "line", "size", "parity", "prefix"))
     by_doc = wanted.groupBy("line.doc.k1").agg(F.collect_list(F.struct("line.n", "set")).alias("lines"))
-    full = docs.select("text", row_keys(docs["doc_id"], docs["text"])[0])
+    full = _in_buckets(docs.select("text", row_keys(docs["doc_id"], docs["text"])[0]), by_doc)
     found = (
         full.join(by_doc, "k1").select(F.split("text", "\n").alias("split"), F.explode("lines").alias("l"))
-        .select("l.set", F.transform(_split(F.get("split", F.col("l.n"))), lambda w: F.xxhash64(w)).alias("words")).dropDuplicates(["set"])
+        .select("l.set", F.array_distinct(F.transform(_split(F.get("split", F.col("l.n"))), lambda w: F.xxhash64(w))).alias("words")).dropDuplicates(["set"])
     )
     known = saved(wanted.join(found, "set"))
 

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripline.workspace import shared_root
+from tripline.workspace import run_folder, shared_root
 
 #: The characters that separate words: space and the ASCII control spaces.
 WORD = "[^\\x20\\x09-\\x0D]++"
@@ -75,3 +75,13 @@ def saved(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read from there, so lost executors cost no earlier work."""
     shared_root(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as Parquet in the shared folder and read from there: compressed, for larger tables.
+
+    The files stay until the owner of the shared folder clears it.
+    """
+    folder = run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
