@@ -49,7 +49,7 @@ def _alike(least: Fraction):
 
     The length filter comes first.  Then the positional one: the words from the
     shared one on must suffice for the overlap.  At last, words that only one line
-    has change a bit each of the other's 32 parity bits, so those differ in no
+    has change a bit each of the other's 64 parity bits, so those differ in no
     more bits than the lines may differ in words.
     """
     p, q = least.numerator, least.denominator
@@ -57,7 +57,7 @@ def _alike(least: Fraction):
     return (
         (q * F.least("a.size", "b.size") >= p * F.greatest("a.size", "b.size"))
         & ((p + q) * F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at")) >= p * total)
-        & ((p + q) * F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")).cast("long").bitwiseAND(0xFFFFFFFF)) <= (q - p) * total)
+        & ((p + q) * F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= (q - p) * total)
     )
 
 
@@ -90,7 +90,7 @@ def repeated_lines(docs: DataFrame, least: Fraction = Fraction(4, 5)) -> DataFra
     words = F.sort_array(F.array_distinct(F.transform(_split(F.col("line")), place)))
     ordered = _lines(docs).select("doc", "n", words.alias("words")).where(F.size("words") > 0)
     size = F.size("words")
-    parity = F.aggregate("words", F.lit(0), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1), w.bitwiseAND(31).cast("int"))))
+    parity = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
     lines = stored(ordered.select(
         F.struct("doc", "n").alias("line"), F.xxhash64("words").alias("set"), size.alias("size"), parity.alias("parity"),
         F.transform(F.slice("words", F.lit(1), (size - F.ceil(size * p / q) + 1).cast("int")), lambda w: F.hash(w)).alias("prefix"),
