@@ -37,13 +37,15 @@ def test_weekday_forecast_matches_pandas(spark, sf001):
     pdf = daily.toPandas().dropna(subset=["passengers"])
     per_day = pdf.groupby("date")["passengers"].mean()
     last = max(per_day.index)
-    recent = per_day[[d > last - dt.timedelta(days=56) for d in per_day.index]]
-    by_weekday = recent.groupby([d.isoweekday() % 7 for d in recent.index])
+    by_weekday = per_day.sort_index(ascending=False).groupby([d.isoweekday() % 7 for d in per_day.sort_index(ascending=False).index])
     assert sorted(got) == [last + dt.timedelta(days=i) for i in range(1, 15)]
     for day, row in got.items():
         key = day.isoweekday() % 7
         if key in by_weekday.groups:
-            assert row["forecast_passengers"] == int(round(by_weekday.get_group(key).mean() + 1e-9))
+            days = by_weekday.get_group(key)
+            weights = [0.5 ** (i / 8) for i in range(len(days))]
+            mean = sum(d * w for d, w in zip(days, weights)) / sum(weights)
+            assert row["forecast_passengers"] == int(round(mean + 1e-9))
             assert row["history_days"] == len(by_weekday.get_group(key))
         else:
             assert row["forecast_passengers"] is None and row["history_days"] == 0

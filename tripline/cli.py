@@ -41,7 +41,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> str:
     """Run one command; returns the path written (transform) or the published path (run)."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if args.command == "run" and not (args.table_is_path or args.table_root):
+        parser.error("a catalog table needs --table-root")
     spark = spark or SparkSession.builder.appName(f"tripline-{args.command}").getOrCreate()
     if args.command == "transform":
         return transform_files(spark, args.paths, args.output)

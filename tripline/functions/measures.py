@@ -14,9 +14,11 @@ every part of the sum is a long.  A double that is the nearest double to
 below a billion) is counted as the long ``k``: an exact integer sum that runs
 close to double speed.  Any other value, which in practice hardly occurs, is
 converted once to a decimal with ten places and counted as its whole part and
-its fraction in units of ``10**-10``.  The three long sums are turned into one
-decimal only once per group, with result types small enough that Spark never
-rounds them.
+its fraction in units of ``10**-10``, if that decimal is the value.  The three
+long sums are turned into one decimal only once per group, with result types
+small enough that Spark never rounds them.  What is left (NaN, infinities, huge
+values, further decimals) is summed as doubles and added at the end, so no value
+is dropped or refused.
 """
 
 from __future__ import annotations
@@ -33,26 +35,29 @@ EXACT = "decimal(30,10)"
 TOTAL = "decimal(34,10)"
 # Largest magnitude kept on the fast path; above it millionths are not exact doubles.
 FAST_LIMIT = 1e9
+# Largest magnitude summed as a whole part and fraction; millions of such values fit a long.
+SLOW_LIMIT = 1e12
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def exact_parts(c: Column | str) -> tuple[Column, Column, Column]:
-    """``(units, whole, frac)``: the value as whole millionths, or else as whole part and fraction.
+def exact_parts(c: Column | str) -> tuple[Column, Column, Column, Column]:
+    """``(units, whole, frac, rest)``: a value's parts, each of which is summed on its own.
 
-    For a non-NULL value either ``units`` is set, or ``whole`` (truncated
-    toward zero) and ``frac`` (the rest, in units of ``10**-10``) are.
+    For a non-NULL value either ``units`` (whole millionths) is set, or ``whole``
+    (truncated toward zero) and ``frac`` (in units of ``10**-10``) are, or
+    ``rest``, the value itself, where none of these hold it exactly.
     """
     x = _col(c).cast("double")
     scaled = F.rint(x * F.lit(float(UNITS)))
     fast = (F.abs(x) < F.lit(FAST_LIMIT)) & (scaled / F.lit(float(UNITS)) == x)
-    slow = ~fast
-    value = x.cast(EXACT)
+    value = F.when(~fast & (F.abs(x) < F.lit(SLOW_LIMIT)), x).cast(EXACT)
+    slow = value.cast("double") == x
     whole = value.cast("long")
     frac = ((value - whole.cast("decimal(20,0)")) * F.lit(Decimal(10**10))).cast("long")
-    return F.when(fast, scaled.cast("long")), F.when(slow, whole), F.when(slow, frac)
+    return F.when(fast, scaled.cast("long")), F.when(slow, whole), F.when(slow, frac), F.when(~fast & ~F.coalesce(slow, F.lit(False)), x)
 
 
 def exact_total(units_sum: Column, whole_sum: Column, frac_sum: Column) -> Column:
@@ -66,17 +71,24 @@ def exact_total(units_sum: Column, whole_sum: Column, frac_sum: Column) -> Colum
     return F.when(missing, F.lit(None).cast(TOTAL)).otherwise(total)
 
 
-def passengers_from_sum(total: Column) -> Column:
+def whole_total(total: Column, rest: Column) -> Column:
+    """The exact sum and the sum of the other values together, as a double."""
+    return F.when(rest.isNull(), total.cast("double")).otherwise(F.coalesce(total.cast("double"), F.lit(0.0)) + rest)
+
+
+def passengers_from_sum(total: Column, rest: Column) -> Column:
     """Passenger total: rounded half up to one decimal, then truncated to int.
 
-    A sum of 2.94 gives 2 and 2.96 gives 3; an int overflow raises.
+    A sum of 2.94 gives 2 and 2.96 gives 3; an int overflow raises, and a NaN
+    gives NULL, as an int can't show it.
     """
-    return F.round(total, 1).cast("int")
+    other = F.round(F.nullif(whole_total(total, rest), F.lit(float("nan"))), 1)
+    return F.when(rest.isNull(), F.round(total, 1).cast("int")).otherwise(other.cast("int"))
 
 
-def distance_from_sum(total: Column) -> Column:
+def distance_from_sum(total: Column, rest: Column) -> Column:
     """Distance total rounded half up to two decimals, as a double."""
-    return F.round(total, 2).cast("double")
+    return F.when(rest.isNull(), F.round(total, 2).cast("double")).otherwise(F.round(whole_total(total, rest), 2))
 
 
 def distance_from_max(longest: Column) -> Column:

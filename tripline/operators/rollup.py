@@ -33,7 +33,7 @@ from tripline.schemas import COUNT_COL, DISTANCE_COL, PICKUP_COL
 
 # Partial aggregates per group: row count, exact sums split into whole
 # millionths, whole parts and fractions (see tripline.functions.measures), and the maximum.
-SUM_PARTS = ["units", "whole", "frac"]
+SUM_PARTS = ["units", "whole", "frac", "rest"]
 PARTIAL_COLUMNS = (["trips"] + [f"passenger_{p}" for p in SUM_PARTS] + [f"distance_{p}" for p in SUM_PARTS]
                    + ["distance_max"])
 
@@ -102,19 +102,19 @@ def combine_partials(partials: DataFrame, by: list[str] | tuple[str, ...] = ())
 
 def passenger_total() -> Column:
     """Exact passenger sum of a partial row."""
-    return exact_total(*[F.col(f"passenger_{p}") for p in SUM_PARTS])
+    return exact_total(*[F.col(f"passenger_{p}") for p in SUM_PARTS[:3]])
 
 
 def distance_total() -> Column:
     """Exact distance sum of a partial row."""
-    return exact_total(*[F.col(f"distance_{p}") for p in SUM_PARTS])
+    return exact_total(*[F.col(f"distance_{p}") for p in SUM_PARTS[:3]])
 
 
 def rollup_measures() -> list[Column]:
     """The three rounded measures from partial columns."""
     return [
-        passengers_from_sum(passenger_total()).alias("passengers"),
-        distance_from_sum(distance_total()).alias("distance"),
+        passengers_from_sum(passenger_total(), F.col("passenger_rest")).alias("passengers"),
+        distance_from_sum(distance_total(), F.col("distance_rest")).alias("distance"),
         distance_from_max(F.col("distance_max")).alias("max_trip_distance"),
     ]
 

@@ -27,9 +27,9 @@ from pyspark.sql import types as T
 
 from tripline.schemas import MAX_SIZE, SERVED_COLUMNS, STORED_SCHEMA
 from tripline.sources.trips import conform_schema
+from tripline.workspace import shared_root
 
 _TIEBREAK = ["uuid", "passengers", "distance", "max_trip_distance"]
-PAGE_CAP = 10**16
 
 
 def filter_date_range(daily: DataFrame, start: str, end: str, col: str = "date") -> DataFrame:
@@ -157,6 +157,7 @@ def page_index(daily: DataFrame, materialize: bool = False) -> PageIndex:
     rows = number_rows(daily)
     calendar, first_date, total = _rows_before(daily)
     if materialize:
+        shared_root(daily.sparkSession)
         rows, calendar = rows.checkpoint(eager=True), calendar.checkpoint(eager=True)
         stats = daily.agg(F.min("date").alias("first"), F.count(F.lit(1)).alias("n")).first()
         first_date, total = F.lit(stats["first"]).cast("date"), F.lit(stats["n"]).cast("bigint")
@@ -174,9 +175,9 @@ def request_spans(requests: DataFrame, daily: DataFrame, index: PageIndex | None
     calendar, first_date, total = index.calendar, index.first_date, index.total
     spans = _lookup_before(requests, calendar, first_date, total, F.col("start_date"), "_b_start")
     spans = _lookup_before(spans, calendar, first_date, total, F.date_add("end_date", 1), "_b_end")
-    # Pages beyond PAGE_CAP lie past the end of any table; capping keeps the
-    # offset from overflowing a long while leaving the answer (empty) unchanged.
-    page = F.least(F.col("page"), F.lit(PAGE_CAP))
+    # Every page after the last is empty, so the first of them stands for all and no offset overflows.
+    in_range = F.greatest(F.col("_b_end") - F.col("_b_start"), F.lit(0))
+    page = F.least(F.col("page"), F.floor(in_range / F.col("size")) + 2)
     offset = F.col("_b_start") + (page - 1) * F.col("size")
     return spans.select(
         *requests.columns,

@@ -23,6 +23,7 @@ from tripline.operators.loads import replay_upserts
 from tripline.operators.requests import month_manifest, with_host_status
 from tripline.operators.rollup import combine_partials, daily_partials, finish_rollup
 from tripline.schemas import ALL_VALUE_KEYS, STORED_COLUMNS
+from tripline.workspace import shared_root
 
 
 def order_key() -> Column:
@@ -45,7 +46,10 @@ def file_day_partials(trips: DataFrame, file_col: str = "source_file", materiali
     table instead of scanning trips again, and its lineage is cut.
     """
     partials = daily_partials(trips, [file_col]).withColumnRenamed(file_col, "file_name")
-    return partials.checkpoint(eager=True) if materialize else partials
+    if not materialize:
+        return partials
+    shared_root(trips.sparkSession)
+    return partials.checkpoint(eager=True)
 
 
 def rollup_per_run(valid_runs: DataFrame, catalog: DataFrame, partials: DataFrame, base_url: str) -> DataFrame:

@@ -64,23 +64,53 @@ def staging_path(final: str) -> str:
     return f"{parent_of(final)}/_staging/{name_of(final)}-{uuid.uuid4().hex}"
 
 
-def swap_into_place(store: FileStore, staged: str, final: str) -> str | None:
-    """Move a complete staged directory to ``final``.
+def _aside(final: str) -> str:
+    """Where the old directory waits while a new one moves in."""
+    return f"{parent_of(final)}/_swap/{name_of(final)}"
 
-    An existing ``final`` is first moved aside to ``_previous/``, so the new
-    directory never nests inside the old one; if moving the staged directory
-    in fails, the old one is moved back.  Returns where the old one went.
+
+def readable_path(store: FileStore, final: str) -> str | None:
+    """Where the complete directory of ``final`` is now; None if there is none.
+
+    Between the two moves of a swap, and after a run that stopped there, that is
+    the old directory set aside.  Reading never moves anything.
+    """
+    for path in (final, _aside(final), final):  # the last look is for a swap that ended meanwhile
+        if store.exists(path):
+            return path
+    return None
+
+
+def settle(store: FileStore, final: str) -> None:
+    """End a swap that an earlier run left half done, before ``final`` is written again.
+
+    If no new directory arrived the old one goes back; else it goes to
+    ``_previous/``.
+    """
+    aside = _aside(final)
+    if not store.exists(aside):
+        return
+    if not store.exists(final):
+        store.rename(aside, final)
+        return
+    previous = f"{parent_of(final)}/_previous/{name_of(final)}-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    store.mkdirs(parent_of(previous))
+    store.rename(aside, previous)
+
+
+def swap_into_place(store: FileStore, staged: str, final: str) -> None:
+    """Move a complete staged directory to ``final``; an old one ends up under ``_previous/``.
+
+    The old directory is set aside first, so the new one never nests inside it.
+    A stop at any move leaves either of them readable by :func:`readable_path`,
+    and the next swap settles what was left.  One writer at a time.
     """
     store.mkdirs(parent_of(final))
-    previous = None
+    settle(store, final)
     if store.exists(final):
-        previous = f"{parent_of(final)}/_previous/{name_of(final)}-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-        store.mkdirs(parent_of(previous))
-        store.rename(final, previous)
+        store.mkdirs(parent_of(_aside(final)))
+        store.rename(final, _aside(final))
     try:
         store.rename(staged, final)
-    except Exception:
-        if previous is not None and not store.exists(final):
-            store.rename(previous, final)
-        raise
-    return previous
+    finally:
+        settle(store, final)

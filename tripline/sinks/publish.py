@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.sinks.files import FileStore, staging_path, swap_into_place
+from tripline.sinks.files import FileStore, readable_path, staging_path, swap_into_place
 
 
 def _write_staged(df: DataFrame, final: str) -> tuple[FileStore, str]:
@@ -48,7 +48,8 @@ def export_dataset(spark: SparkSession, published: str, bucket_uri: str, key: st
     published files, so it carries exactly the published row ids.
     """
     key = key or published.rstrip("/").rsplit("/", 1)[-1]
-    return publish_parquet(spark.read.parquet(published), bucket_uri, key)
+    found = readable_path(FileStore(spark, published), published) or published
+    return publish_parquet(spark.read.parquet(found), bucket_uri, key)
 
 
 def publish_many(df: DataFrame, base_uri: str, name_col: str = "file_name", threads: int = 16) -> list[str]:
@@ -100,11 +101,14 @@ def read_published(spark: SparkSession, base_uri: str, pattern: str = "analytics
     import fnmatch
 
     base = base_uri.rstrip("/")
-    names = FileStore(spark, base).list_names(base)
-    if not any(fnmatch.fnmatch(n, pattern) for n in names):
+    store = FileStore(spark, base)
+    names = {n for n in [*store.list_names(base), *store.list_names(f"{base}/_swap")] if fnmatch.fnmatch(n, pattern)}
+    if not names:
         if schema is None:
             raise ValueError(f"nothing published under {base}")
         return spark.createDataFrame([], f"{name_col} string, {schema}")
-    df = spark.read.parquet(f"{base}/{pattern}")
+    # A name whose swap a stopped run left half done is read where its old result waits.
+    waiting = [p for n in sorted(names) if (p := readable_path(store, f"{base}/{n}")) != f"{base}/{n}"]
+    df = spark.read.parquet(*([f"{base}/{pattern}"] if len(waiting) < len(names) else []), *waiting)
     name = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
     return df.select(name.alias(name_col), *df.columns)

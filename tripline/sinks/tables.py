@@ -18,7 +18,11 @@ from pyspark.sql import types as T
 
 from tripline.operators.loads import upsert
 from tripline.schemas import AWS, GCP, STORED_COLUMNS, STORED_SCHEMA
-from tripline.sinks.files import FileStore, staging_path, swap_into_place
+from tripline.sinks.files import FileStore, readable_path, staging_path, swap_into_place
+
+
+#: Ending of a catalog table's name while one of other columns takes its place.
+OLD = "__replaced"
 
 
 @dataclass(frozen=True)
@@ -65,16 +69,18 @@ def backend_target(provider: str, table: str, dataset: str | None, root: str,
 
 def exists(spark: SparkSession, target: Target) -> bool:
     if target.kind == "path":
-        return FileStore(spark, target.location).exists(target.location)
-    return spark.catalog.tableExists(target.location)
+        return readable_path(FileStore(spark, target.location), target.location) is not None
+    return spark.catalog.tableExists(target.location) or spark.catalog.tableExists(target.location + OLD)
 
 
 def read_table(spark: SparkSession, target: Target) -> DataFrame:
     """Read the daily table of ``target``."""
     if target.kind == "path":
-        return spark.read.options(**target.options).parquet(target.location)
+        path = readable_path(FileStore(spark, target.location), target.location)
+        return spark.read.options(**target.options).parquet(path or target.location)
     if target.kind == "table":
-        return spark.table(target.location)
+        old = target.location + OLD
+        return spark.table(target.location if spark.catalog.tableExists(target.location) or not spark.catalog.tableExists(old) else old)
     raise ValueError(f"unknown target kind {target.kind!r}")
 
 
@@ -100,7 +106,7 @@ def replace_table(spark: SparkSession, df: DataFrame, target: Target) -> None:
             store.delete_own(staged)
             raise
         swap_into_place(store, staged, target.location)
-        spark.catalog.clearCache()
+        spark.catalog.refreshByPath(target.location)
         return
     version = _new_version_path(target)
     store = FileStore(spark, version)
@@ -109,12 +115,35 @@ def replace_table(spark: SparkSession, df: DataFrame, target: Target) -> None:
     except Exception:
         store.delete_own(version)
         raise
-    schema_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-    if spark.catalog.tableExists(target.location):
-        spark.sql(f"ALTER TABLE {target.location} SET LOCATION '{version}'")
-        spark.catalog.refreshTable(target.location)
-    else:
-        spark.sql(f"CREATE TABLE {target.location} ({schema_ddl}) USING parquet LOCATION '{version}'")
+    _point_table(spark, target.location, df.schema, version)
+
+
+def _point_table(spark: SparkSession, table: str, schema: T.StructType, version: str) -> None:
+    """Let ``table`` read the folder ``version``, with the columns of ``schema``.
+
+    A table of the same columns just gets the new location.  Otherwise a new
+    entry takes the name and the old one, renamed first, is dropped last, so a
+    stop at any statement leaves one of them for :func:`read_table`.  Dropping an
+    entry leaves its files.
+    """
+    old, new = table + OLD, f"{table}__{uuid.uuid4().hex[:8]}"
+    here, there = spark.catalog.tableExists(table), spark.catalog.tableExists(old)
+    if there and not here:
+        spark.sql(f"ALTER TABLE {old} RENAME TO {table}")
+    elif there:
+        spark.sql(f"DROP TABLE {old}")
+    exists_now = here or there
+    columns = [(f.name, f.dataType) for f in schema.fields]
+    if exists_now and [(f.name, f.dataType) for f in spark.table(table).schema.fields] == columns:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
+        spark.catalog.refreshTable(table)
+        return
+    ddl = ", ".join(f"`{name}` {kind.simpleString()}" for name, kind in columns)
+    spark.sql(f"CREATE TABLE {new if exists_now else table} ({ddl}) USING parquet LOCATION '{version}'")
+    if exists_now:
+        spark.sql(f"ALTER TABLE {table} RENAME TO {old}")
+        spark.sql(f"ALTER TABLE {new} RENAME TO {table}")
+        spark.sql(f"DROP TABLE {old}")
 
 
 def ensure_table(spark: SparkSession, target: Target, schema: T.StructType = STORED_SCHEMA) -> bool:

@@ -24,6 +24,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripline.workspace import shared_root
+
 # This is the only Python that runs on executors; ship it by value so executors
 # need nothing installed beyond pandas and pyarrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -48,13 +50,17 @@ def url_opener(url: str, timeout: float = 60.0) -> tuple[int, Iterable[bytes] |
         raise
     status = getattr(response, "status", None) or 200
 
+    promised = response.headers.get("Content-Length")
+
     def chunks() -> Iterator[bytes]:
+        size = 0
         with response:
-            while True:
-                block = response.read(CHUNK_SIZE)
-                if not block:
-                    return
+            while block := response.read(CHUNK_SIZE):
+                size += len(block)
                 yield block
+        # A connection that closes early just ends the data.
+        if promised is not None and size != int(promised):
+            raise OSError(f"{url}: got {size} of {promised} bytes")
 
     return status, chunks()
 
@@ -112,6 +118,7 @@ def fetch_files(manifest: DataFrame, landing_dir: str, opener: Opener = url_open
     the result is used several times.
     """
     spark = manifest.sparkSession
+    shared_root(spark)
     n = tasks or spark.sparkContext.defaultParallelism
     urls = manifest.select("url").distinct().repartition(n, "url")
 

@@ -85,7 +85,8 @@ def scan_parquet(spark: SparkSession, paths: list[str], schema: T.StructType = T
     if not paths:
         raise ValueError("no trip file paths given")
     groups: dict[str, list[str]] = {}
-    for path, found in file_schemas(spark, paths).items():
-        groups.setdefault(found.json(), []).append(path)
+    schemas = file_schemas(spark, list(dict.fromkeys(paths)))
+    for path in paths:  # a path listed twice is read twice
+        groups.setdefault(schemas[path].json(), []).append(path)
     scans = [spark.read.parquet(*group) for _, group in sorted(groups.items())]
     return union_trips(*scans, schema=schema, renames=renames)
