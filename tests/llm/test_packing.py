@@ -11,7 +11,7 @@ import numpy as np
 from corpus import documents, odd_rows, prose, row
 from tokenizers import Tokenizer
 
-from tripline.llm.packing import fill_windows, near_equal_windows, pack_documents
+from tripline.llm.packing import fill_windows, ids_crc32, near_equal_windows, pack_documents
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -26,7 +26,7 @@ def check(docs, packed, capacity):
     for d in docs:
         ids[d[0]].append([*tokenizer.encode(d[1] or "", add_special_tokens=False).ids, 2])
     for doc_id, texts in ids.items():
-        want = sorted((r.start, r.length, r.ids_crc32, r.doc_tokens) for r in pieces.pop(doc_id))
+        want = sorted((r.start, r.length, zlib.crc32(np.array(r.ids, "<u4").tobytes()), r.doc_tokens) for r in pieces.pop(doc_id))
         got = []
         for t in texts:
             starts = sorted({s for s, _, _, n in want if n == len(t)}) + [len(t)]
@@ -48,6 +48,17 @@ def test_every_id_lies_in_one_piece(spark):
     assert pack_documents(documents(spark, []), FILE).collect() == []
 
 
+def test_sequences_can_be_read_back_without_the_texts(spark):
+    texts = {1: prose(random.Random(2), 700), 2: "one two", 3: None}
+    packed = pack_documents(documents(spark, [row(i, t) for i, t in texts.items()]), FILE, capacity=512, unit=64)
+    rows = packed.withColumn("crc", ids_crc32("ids")).collect()
+    tokenizer, ids = Tokenizer.from_file(FILE), defaultdict(list)
+    for r in sorted(rows, key=lambda r: r.start):
+        assert len(r.ids) == r.length and r.crc == zlib.crc32(np.array(r.ids, "<u4").tobytes())
+        ids[r.doc_id] += r.ids
+    assert ids == {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for i, t in texts.items()}
+
+
 def test_little_padding(spark):
     rng = random.Random(4)
     docs = [row(i, prose(rng, int(rng.lognormvariate(4.5, 1)) + 1)) for i in range(300)]

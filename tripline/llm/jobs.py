@@ -49,8 +49,9 @@ def near_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's pieces in sequences of 4,096 tokens."""
-    return packing.pack_documents(_table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"))
+    """Where every document's pieces lie in sequences of 4,096 tokens, with a checksum of their ids."""
+    packed = packing.pack_documents(_table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"))
+    return packed.select("doc_id", "start", "length", packing.ids_crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

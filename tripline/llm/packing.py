@@ -18,10 +18,12 @@ from heapq import heapify, heappop, heapreplace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from tripline.llm.rows import saved
+from tripline.llm.rows import stored
 
 
 class WordEncoder:
@@ -34,15 +36,8 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task for each core already
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-
-        class Words(dict):
-            def __missing__(self, word: bytes) -> bytes:
-                ids = tokenizer.encode_batch_fast([word.decode()], add_special_tokens=False)[0].ids
-                found = self[word] = array("I", ids).tobytes()
-                return found
-
-        self.remembered, self.words = remembered, Words()
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.remembered, self.words = remembered, {}
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text``, without added special tokens, as little-endian 32-bit numbers."""
@@ -51,7 +46,13 @@ class WordEncoder:
         words = (data if b"<|" in data else data.lower()).split()
         if len(self.words) > self.remembered:
             self.words.clear()
-        return b"".join(map(self.words.__getitem__, words))
+        found = list(map(self.words.get, words))
+        if None in found:
+            new = list({w for w, ids in zip(words, found) if ids is None})
+            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+            self.words.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, encoded))
+            found = map(self.words.__getitem__, words)
+        return b"".join(found)
 
 
 @lru_cache(maxsize=2)
@@ -101,56 +102,82 @@ def fill_windows(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, int]:
         windows += 1
 
 
-PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+CUT = "doc_id long, start long, length long, halves binary, doc_tokens long"
+PIECE = "doc_id long, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long"
+
+
+def _halves(ids: np.ndarray) -> bytes:
+    """The lower 16 bits of all ids and then the upper ones, which are mostly zeros and so take next to no room compressed."""
+    return ids.view("<u2").reshape(-1, 2).T.tobytes()
 
 
 def _pieces(tokenizer_file: str, capacity: int, unit: int, end_id: int):
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = encoder(tokenizer_file).encode, np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        # Few texts at a time, as their ids take more room than they do.
+        for batch in (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256)):
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = memoryview(encode(text or "") + end)
-                tokens = len(ids) // 4
+            for place, text in enumerate(batch["text"].to_pylist()):
+                ids = np.frombuffer(encode(text or "") + end, "<u4")
+                tokens = len(ids)
                 full = tokens - tokens % capacity
                 cuts = sorted({*range(0, full + 1, capacity), full + (tokens - full) // unit * unit, tokens})
-                rows += [(doc_id, a, b - a, zlib.crc32(ids[4 * a : 4 * b]), tokens) for a, b in zip(cuts, cuts[1:])]
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"]).astype({"doc_id": "Int64"})
+                rows += [(place, a, b - a, _halves(ids[a:b]), tokens) for a, b in zip(cuts, cuts[1:])]
+            places, *columns = zip(*rows) if rows else [()] * 5
+            doc_ids = batch["doc_id"].take(pa.array(places, pa.int64()))
+            kinds = (pa.int64(), pa.int64(), pa.binary(), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [doc_ids, *(pa.array(c, k) for c, k in zip(columns, kinds))], ["doc_id", "start", "length", "halves", "doc_tokens"]
+            )
 
     return cut
 
 
 def _pack_group(capacity: int):
-    def pack(pieces: pd.DataFrame) -> pd.DataFrame:
-        pieces = pieces.sort_values("place", ignore_index=True)
+    def pack(pieces: pa.Table) -> pa.Table:
+        pieces = pieces.sort_by("place")
         lengths = pieces["length"].to_numpy()
         full = lengths == capacity
         window = np.zeros(len(pieces), np.int64)
         window[~full], windows = fill_windows(lengths[~full], capacity) if not full.all() else (0, 0)
         window[full] = windows + np.arange(full.sum())
-        pieces["sequence_id"] = pieces["pack"].astype("int64") * (1 << 32) + window
-        pieces["offset"] = pieces.groupby(window)["length"].cumsum() - lengths
-        return pieces[["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]]
+        ids = [np.frombuffer(h, "<u2").reshape(2, -1).T.ravel() for h in pieces["halves"].to_pylist()]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        return pa.table({
+            "doc_id": pieces["doc_id"], "start": pieces["start"], "length": pieces["length"],
+            "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).view("<i4"))),
+            "doc_tokens": pieces["doc_tokens"],
+            "sequence_id": pa.array(pieces["pack"].to_numpy() * (1 << 32) + window),
+            "offset": pa.array(pd.Series(lengths).groupby(window).cumsum().to_numpy() - lengths),
+        })
 
     return pack
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, unit: int = 512, end_id: int = 2, group: int = 200) -> DataFrame:
-    """One row for each piece of a document, with the sequence and offset it lies at.
+    """One row for each piece of a document: its ``ids``, and the sequence and offset they lie at.
 
     A document is its text's ids and then ``end_id``; null texts count as empty,
     and repeated rows are packed each.  It is cut at multiples of ``capacity``,
     and its rest once more at a multiple of ``unit``, as small pieces even out
-    the windows.  ``ids_crc32`` is the CRC-32 of the piece's ids as little-endian
-    32-bit numbers.  Groups fill about ``group`` windows each; they are dealt by
-    the place of a piece in the saved table, so no key makes a large one.
+    the windows.  The ids of a sequence are those of its pieces by ``offset``.
+    Groups fill about ``group`` windows each; they are dealt by the place of a
+    piece in the stored table, so no key makes a large one.
     """
-    pieces = saved(
-        docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(_pieces(tokenizer_file, capacity, unit, end_id), PIECE)
-    ).withColumn("place", F.monotonically_increasing_id())
+    pieces = stored(
+        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_pieces(tokenizer_file, capacity, unit, end_id), CUT)
+        .withColumn("place", F.monotonically_increasing_id()), "packing"
+    )
     tokens = pieces.agg(F.sum("length")).first()[0] or 0
     groups = max(1, round(tokens / (capacity * group)))
     return (
         pieces.withColumn("pack", F.pmod(F.xxhash64("place"), F.lit(groups)))
-        .groupBy("pack").applyInPandas(_pack_group(capacity), f"{PIECE}, sequence_id long, offset long")
+        .groupBy("pack").applyInArrow(_pack_group(capacity), PIECE)
     )
+
+
+@F.arrow_udf(LongType())
+def ids_crc32(ids: pa.Array) -> pa.Array:
+    """The CRC-32 of a column of ids, taken as little-endian 32-bit numbers."""
+    values, ends = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
+    return pa.array([zlib.crc32(values[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
