@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tripline.llm.url_filter import RULES, judge_urls
+from tripline.llm.url_filter import RULES, Rule, judge_urls
 
 
 def brute(url):
@@ -39,3 +39,23 @@ def test_templates_learn_from_the_pages_that_rules_judge(spark):
     found = judge_urls(pages).collect()
     assert {(r.path[:4], r.template, r.verdict) for r in found if r.host == "news.net"} == {("/fr/", "/fr/*", "allow"), ("/de/", "/de/*", "block")}
     assert {r.template for r in found if r.path.startswith("/item")} == {"/*/x"}
+
+
+def test_branches_with_pages_of_their_own_stay_apart_in_wide_hosts(spark):
+    rows = [f"http://shop.com/{lang}/{i}" for i in range(60) for lang in ("fr", "de")]
+    rows += [f"http://news.net/{lang}/{i}" for i in range(30) for lang in ("fr", "de")]
+    rows += [f"http://news.net/{chr(97 + i)}x/{i}" for i in range(26)]
+    found = judge_urls(spark.createDataFrame(list(enumerate(rows)), "page_id long, url string")).collect()
+    news = {(r.path[:4], r.template, r.verdict) for r in found if r.host == "news.net" and r.path[:4] in ("/fr/", "/de/")}
+    assert news == {("/fr/", "/fr/*", "allow"), ("/de/", "/de/*", "block")}
+    assert {r.template for r in found if r.path[2:4] == "x/"} == {"/*/*"}
+
+
+def test_deep_branches_stay_apart(spark):
+    rules = (Rule("a.com/x/y/z/v/good/", False), Rule("a.com/x/y/z/v/bad/", True))
+    rows = [f"http://{host}/x/y/z/v/{kind}/{i}" for host in ("a.com", "b.a.com") for kind in ("good", "bad") for i in range(20)]
+    rows += ["http://a.com/x/y/z", "http://a.com/p/q/r/s/t"]
+    found = judge_urls(spark.createDataFrame(list(enumerate(rows)), "page_id long, url string"), rules).collect()
+    assert len(found) == len(rows)
+    assert {r.template: r.share > 0.5 for r in found if "/v/" in r.path} == {"/x/y/z/v/good/**": False, "/x/y/z/v/bad/**": True}
+    assert {r.template for r in found if "/v/" not in r.path} == {"/x/y/z", "/p/q/r/**"}
