@@ -49,6 +49,11 @@ def test_luhn_numbers_are_found():
     ("host １０.0.0.７ up", "ip", "１０.0.0.７"),
     ("call plus one five five five zero one zero nine nine nine nine today", "phone", "plus one five five five zero one zero nine nine nine nine"),
     ("pay four one one one 1111 1111 one one one one please", "card", "four one one one 1111 1111 one one one one"),
+    ("host one nine two dot one six eight dot zero dot one is up", "ip", "one nine two dot one six eight dot zero dot one"),
+    ("host 10.0.zero.one is up", "ip", "10.0.zero.one"),
+    ("host one.two.three.4 is up", "ip", "one.two.three.4"),
+    ("call +1 415 555 01 nine nine today", "phone", "+1 415 555 01 nine nine"),
+    ("call +1 four 15 555 0199 today", "phone", "+1 four 15 555 0199"),
     ("ja\u200bne@exa\u00admple.com", "email", "ja\u200bne@exa\u00admple.com"),
 ])
 def test_disguises_map_back_to_the_source(text, kind, source):
@@ -61,8 +66,13 @@ def test_clean_texts_stay_clean(text):
     assert plain_spans(text) == [] and added_spans(text, []) == []
 
 
+@pytest.mark.parametrize("text", ["call +1 415 555 0199 one more time", "pay 4111 1111 1111 1111 two times", "at 5 one two.lee@example.com", "x 10.0.0.1 one two"])
+def test_a_few_spelled_digits_leave_complete_identifiers_alone(text):
+    assert len(plain_spans(text)) == 1 and added_spans(text, plain_spans(text)) == []
+
+
 def test_long_texts_take_linear_time():
-    for text in ("a" * 300_000, "1" * 300_000, "1." * 150_000, "+1 " * 100_000, "a@" * 100_000, "one " * 80_000, " " * 200_000, "( at" * 60_000):
+    for text in ("a" * 300_000, "1" * 300_000, "1." * 150_000, "+1 " * 100_000, "a@" * 100_000, "one " * 80_000, " " * 200_000, "one." * 80_000, "1 one x " * 40_000, "one dot " * 40_000, "( at" * 60_000):
         plain = plain_spans(text)
         added_spans(text, plain)
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -35,16 +36,22 @@ DIGITS = {w: str(d) for d, w in enumerate("zero one two three four five six seve
 
 _digit = rf"(?:{'|'.join(DIGITS)})"
 _dot = r"(?:\s{0,3}[\[({<]\s{0,3}dot\s{0,3}[\])}>]\s{0,3}|\s{1,3}dot\s{1,3})"
-#: What is rewritten.  A bare "at" counts only before a name with a written-out dot, and spelled digits only in runs of three.
+#: What may part the digits of one number.
+_gap = r"[\s.,()-]{0,3}"
+#: What is rewritten.  A bare "at" counts only before a name with a written-out dot; for spelled digits see :meth:`Normalised.counts`.
 DISGUISE = re.compile(
     rf"(?P<odd>[{re.escape(''.join(LOOKALIKES) + INVISIBLE)}]+)"
     rf"|(?P<at>\s{{0,3}}[\[({{<]\s{{0,3}}at\s{{0,3}}[\])}}>]\s{{0,3}}|\s{{1,3}}at\s{{1,3}}(?=[a-z0-9-]{{1,63}}{_dot}))"
     rf"|(?P<dot>{_dot})"
-    rf"|(?P<digits>\b(?:plus[\s-]{{1,3}})?{_digit}(?:[\s,-]{{1,3}}{_digit}){{2,}}\b)",
+    rf"|(?P<digits>\b(?:plus[\s-]{{1,3}})?{_digit}\b(?:[\s,-]{{1,3}}{_digit}\b)*)",
     re.IGNORECASE,
 )
 #: A cheap sign that a text may hold a disguise.
-SIGN = re.compile(rf"[{re.escape(''.join(LOOKALIKES) + INVISIBLE)}]|(?i:\bdot\b)|[\[({{<]\s{{0,3}}(?i:at)\b|(?i:\b{_digit}[\s,-]{{1,3}}{_digit}\b)")
+SIGN = re.compile(rf"[{re.escape(''.join(LOOKALIKES) + INVISIBLE)}]|(?i:\bdot\b)|[\[({{<]\s{{0,3}}(?i:at)\b|(?i:\b{_digit}{_gap}(?:{_digit}\b|\d))|\d{_gap}(?i:{_digit})\b")
+#: What stands before or after a few spelled digits that belong to a number: a figure, or (after) a written-out dot or two more digits.
+FIGURE_BEFORE = re.compile(rf"\d{_gap}\Z")
+FIGURE_AFTER = re.compile(rf"(?:{_gap}{_digit}\b){{0,18}}{_gap}\d", re.IGNORECASE)
+NUMBER_AFTER = re.compile(rf"(?:{_gap}{_digit}\b){{0,18}}{_dot}|(?:{_gap}{_digit}\b){{2}}", re.IGNORECASE)
 _resolved = str.maketrans(LOOKALIKES | dict.fromkeys(INVISIBLE, ""))
 
 Span = tuple[int, int, int]
@@ -82,10 +89,15 @@ def plain_spans(text: str) -> list[Span]:
 class Normalised:
     """A text with its disguises resolved, and the way back to the source."""
 
-    def __init__(self, text: str):
+    def __init__(self, text: str, plain: list[Span] = ()):
         parts, self.at, self.source, past, length = [], [0], [(0, False)], 0, 0
+        starts, ends, number = [s for s, _, _ in plain], list(accumulate((e for _, _, e in plain), max)), -9
         for m in DISGUISE.finditer(text):
             kind = m.lastgroup
+            if kind == "digits" and not self.counts(text, m, number, starts, ends):
+                continue
+            if kind in ("digits", "dot"):
+                number = m.end()
             if kind == "odd":
                 new = m[0].translate(_resolved)
             elif kind == "digits":
@@ -102,6 +114,28 @@ class Normalised:
             self.source.append((past, False))
         self.text = "".join([*parts, text[past:]])
 
+    @staticmethod
+    def counts(text: str, m: re.Match, number: int, starts: list[int], ends: list[int]) -> bool:
+        """Whether spelled digits are part of a number: three or more are, and fewer beside another part of one.
+
+        ``number`` is where the last resolved digit or dot ended.  ``starts`` and
+        ``ends`` are those of the identifiers as written, which are complete: fewer
+        than three digits inside or beside one don't change it.
+        """
+        start, end = m.span()
+        if len(re.findall(_digit, m[0], re.IGNORECASE)) > 2:
+            return True
+
+        def written(room: int) -> bool:
+            before = bisect_left(starts, end + room)
+            return before > 0 and ends[before - 1] > start - room
+
+        if written(0):
+            return False
+        if start - number <= 3 and not text[number:start].strip(" \t\r\n.,()-") or NUMBER_AFTER.match(text, end):
+            return True
+        return bool(FIGURE_BEFORE.search(text[max(0, start - 4) : start]) or FIGURE_AFTER.match(text, end)) and not written(4)
+
     def back(self, start: int, end: int) -> tuple[int, int]:
         """The source span of a span of the normalised text; resolved words count whole."""
         first, last = bisect_right(self.at, start) - 1, bisect_right(self.at, end - 1) - 1
@@ -114,7 +148,7 @@ def added_spans(text: str, plain: list[Span]) -> list[Span]:
     """Identifiers that only the normalised text shows, at their source places."""
     if not SIGN.search(text):
         return []
-    normal = Normalised(text)
+    normal = Normalised(text, plain)
     found = {(begin, kind, stop) for start, kind, end in plain_spans(normal.text) for begin, stop in [normal.back(start, end)]}
     return sorted(x for x in found if not any(k == x[1] and s <= x[0] and x[2] <= e for s, k, e in plain))
 
