@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripline.llm import line_dedup, merkle, mixing, packing, personal_data, simhash, token_counts, toxicity, url_filter, vectors
+from tripline.llm import (fill_in_middle, line_dedup, merkle, mixing, packing, personal_data, secrets, simhash, token_counts,
+                          toxicity, url_filter, vectors)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,3 +73,14 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return url_filter.judge_urls(_table(spark, folder, "pages"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document, by their patterns or by formats learnt from those."""
+    docs = _table(spark, folder, "documents")
+    return secrets.secret_report(secrets.find_secrets(docs, secrets.learn_formats(docs)))
+
+
+def reordered_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its middle moved to the end, as checksums of the new and the restored text."""
+    return fill_in_middle.checksums(fill_in_middle.fill_in_middle(fill_in_middle.frame_texts(_table(spark, folder, "documents"))))
