@@ -14,6 +14,7 @@ TABLES = (
     "trip_records",
     "trip_records_legacy",
     "file_catalog",
+    "host_faults",
     "run_requests",
     "analytics_requests",
     "daily_trip_analytics",

@@ -33,7 +33,7 @@ def test_publish_twice_replaces_without_nesting(spark, tmp_path):
     publish_parquet(spark.createDataFrame(OLD, SCHEMA), base, "analytics-202401-202405.parquet")
     path = publish_parquet(spark.createDataFrame(NEW, SCHEMA), base, "analytics-202401-202405.parquet")
     assert ids(spark.read.parquet(path)) == ["new1", "new5"]
-    assert not any(os.path.isdir(os.path.join(path, n)) for n in os.listdir(path))
+    assert os.path.isfile(path)
 
 
 def test_failed_publish_leaves_earlier_result(spark, tmp_path):

@@ -29,50 +29,45 @@ def stored(spark, *days):
     return spark.createDataFrame(rows, STORED_SCHEMA)
 
 
-def stop_at(monkeypatch, count):
-    """Let ``count`` moves happen, then stop at every further one."""
-    done, move = [], FileStore.rename
+def stop_at(monkeypatch, move, before):
+    """Stop right before or right after the move that shows new data to readers."""
+    original = getattr(FileStore, move)
 
-    def rename(self, src, dst):
-        if len(done) >= count:
-            raise Stopped
-        done.append(dst)
-        move(self, src, dst)
+    def stop(self, src, dst):
+        if not before:
+            original(self, src, dst)
+        raise Stopped
 
-    monkeypatch.setattr(FileStore, "rename", rename)
+    monkeypatch.setattr(FileStore, move, stop)
 
 
-@pytest.mark.parametrize("moves", range(4))
+@pytest.mark.parametrize("before", [True, False])
 @pytest.mark.parametrize("load", [load_overwrite, lambda s, b, t: load_upsert(s, b, t, ["date"])])
-def test_a_stop_at_any_move_leaves_old_or_new_rows(spark, tmp_path, monkeypatch, moves, load):
+def test_a_stop_at_any_move_leaves_old_or_new_rows(spark, tmp_path, monkeypatch, before, load):
     target = Target.path(str(tmp_path / "daily"))
     load_overwrite(spark, stored(spark, 1, 2), target)
     with monkeypatch.context() as patch:
-        stop_at(patch, moves)
-        try:
+        stop_at(patch, "take", before)
+        with pytest.raises(Stopped):
             load(spark, stored(spark, 2, 3), target)
-        except Stopped:
-            pass
     seen = {r.date.day for r in read_table(spark, target).collect()}
     new = {2, 3} if load is load_overwrite else {1, 2, 3}
-    assert seen in ({1, 2}, new)
+    assert seen == ({1, 2} if before else new)
     load(spark, stored(spark, 2, 3), target)
     assert sorted(r.date.day for r in read_table(spark, target).collect()) == sorted(new)
 
 
-@pytest.mark.parametrize("moves", range(4))
-def test_a_stopped_publish_keeps_a_readable_result(spark, tmp_path, monkeypatch, moves):
+@pytest.mark.parametrize("before", [True, False])
+def test_a_stopped_publish_keeps_a_readable_result(spark, tmp_path, monkeypatch, before):
     base = str(tmp_path)
     publish_parquet(stored(spark, 1), base, "analytics-a.parquet")
     publish_parquet(stored(spark, 9), base, "analytics-b.parquet")
     with monkeypatch.context() as patch:
-        stop_at(patch, moves)
-        try:
+        stop_at(patch, "replace", before)
+        with pytest.raises(Stopped):
             publish_parquet(stored(spark, 2), base, "analytics-a.parquet")
-        except Stopped:
-            pass
     seen = {(r.file_name, r.date.day) for r in read_published(spark, base).collect()}
-    assert seen in ({("analytics-a.parquet", d), ("analytics-b.parquet", 9)} for d in (1, 2))
+    assert seen == {("analytics-a.parquet", 1 if before else 2), ("analytics-b.parquet", 9)}
 
 
 def test_a_catalog_table_takes_the_types_of_a_new_batch(spark, tmp_path):

@@ -7,11 +7,11 @@ in the warehouse table, files whose schema differs from the trip schema).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripline.functions.dates import file_month, month_label, pickup_date
+from tripline.functions.dates import base_name, file_month, month_label, pickup_date
 from tripline.schemas import PICKUP_COL, TRIP_SCHEMA
 
 
@@ -95,30 +95,21 @@ def stored_duplicate_days(daily: DataFrame) -> DataFrame:
     )
 
 
-def _type_name(dt: T.DataType) -> str:
-    return dt.simpleString()
-
-
-def schema_conformance(spark: SparkSession, schemas: dict[str, T.StructType],
-                       expected: T.StructType = TRIP_SCHEMA,
+def schema_conformance(footers: DataFrame, expected: T.StructType = TRIP_SCHEMA,
                        file_col: str = "source_file") -> DataFrame:
     """One row per file and expected column: expected and found type, and whether they agree.
 
-    ``schemas`` maps a file name to its footer schema (see
-    ``tripline.sources.trips.file_schemas``).  Column names match without regard
-    to case; a missing column has a NULL found type.
+    ``footers`` holds each file's ``path`` and ``columns`` (see
+    ``tripline.sources.footers``).  Column names match without regard to case; a
+    missing column has a NULL found type.
     """
-    rows = []
-    for name, found in schemas.items():
-        by_lower = {f.name.lower(): f for f in found.fields}
-        for field in expected.fields:
-            hit = by_lower.get(field.name.lower())
-            rows.append((name, field.name, _type_name(field.dataType),
-                         _type_name(hit.dataType) if hit is not None else None))
-    out = spark.createDataFrame(
-        rows, f"{file_col} string, column_name string, expected_type string, found_type string"
-    )
-    return out.withColumn("conforms", F.coalesce(F.col("found_type") == F.col("expected_type"), F.lit(False)))
+    wanted = F.array(*[F.struct(F.lit(f.name).alias("name"), F.lit(f.dataType.simpleString()).alias("type")) for f in expected.fields])
+    per_column = footers.select(base_name("path").alias(file_col), "columns", F.explode(wanted).alias("wanted"))
+    same_name = F.filter("columns", lambda c: F.lower(c["name"]) == F.lower(F.col("wanted.name")))
+    return per_column.select(
+        file_col, F.col("wanted.name").alias("column_name"), F.col("wanted.type").alias("expected_type"),
+        F.get(same_name, F.lit(0))["type"].alias("found_type"),
+    ).withColumn("conforms", F.coalesce(F.col("found_type") == F.col("expected_type"), F.lit(False)))
 
 
 def late_rows_per_day(df: DataFrame, file_col: str = "source_file", ts_col: str = PICKUP_COL) -> DataFrame:

@@ -121,9 +121,9 @@ def late_rows_per_day_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def null_pickup_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the trip rows without a pickup time to a side table and read it back."""
-    side = publish_parquet(rollup.null_pickups(trips(spark, folder)).select(*TRIP_COLUMNS),
-                           run_folder(spark, "quarantine"), "null_pickups")
-    return spark.read.parquet(side)
+    side = Target.path(f"{run_folder(spark, 'quarantine')}/null_pickups")
+    replace_table(spark, rollup.null_pickups(trips(spark, folder)).select(*TRIP_COLUMNS), side)
+    return read_table(spark, side)
 
 
 def add_row_id_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,14 +1,17 @@
-"""File-system steps for publishing: staged writes and directory swaps.
-
-All steps go through Hadoop's ``FileSystem`` of the target path, so they work
-the same on a local disk, HDFS or an object store connector.  Nothing here
-deletes data it did not create in the same call: a replaced directory is moved
-aside under ``_previous/`` next to it, for the owner to expire.
+"""File-system steps for publishing: moves that either happen whole or not at all.
+
+Results are written under a staging name and then moved to their final one.  Two
+moves do that without ever leaving readers with nothing: ``take`` gives a folder a
+name that no other writer has taken, and ``replace`` puts a single file in the place
+of an older one.  Both are one rename on local disks and HDFS.  Object stores have no
+such rename: there, keep tables in a catalog or a table format with its own commits.
+Nothing here deletes data it did not create in the same call.
 """
 
 from __future__ import annotations
 
-import time
+import errno
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,10 +22,10 @@ class FileStore:
 
     def __init__(self, spark: SparkSession, root: str):
         jvm = spark.sparkContext._jvm
-        self._jvm = jvm
+        self._jvm, self._gateway = jvm, spark.sparkContext._gateway
         self._path = jvm.org.apache.hadoop.fs.Path
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self.fs = self._path(root).getFileSystem(conf)
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self.fs = self._path(root).getFileSystem(self._conf)
 
     def p(self, path: str):
         return self._path(path)
@@ -37,6 +40,42 @@ class FileStore:
         if not self.fs.rename(self.p(src), self.p(dst)):
             raise OSError(f"could not move {src} to {dst}")
 
+    def _local(self, path: str) -> str | None:
+        """The path as Python opens it, if it lies on this machine's own disk."""
+        return self.p(path).toUri().getPath() if self.fs.getScheme() == "file" else None
+
+    def _move(self, src: str, dst: str, option: str) -> None:
+        files, option = self._jvm.org.apache.hadoop.fs, getattr(self._jvm.org.apache.hadoop.fs.Options.Rename, option)
+        options = self._gateway.new_array(files.Options.Rename, 1)
+        options[0] = option
+        files.FileContext.getFileContext(self.fs.getUri(), self._conf).rename(self.p(src), self.p(dst), options)
+
+    def take(self, folder: str, name: str) -> bool:
+        """Move a complete, non-empty folder to ``name``; False, without a move, if the name is taken."""
+        local = self._local(name)
+        try:
+            if local:
+                os.rename(self._local(folder), local)
+            else:
+                self._move(folder, name, "NONE")
+        except OSError as taken:
+            if taken.errno in (errno.ENOTEMPTY, errno.EEXIST, errno.ENOTDIR):
+                return False
+            raise
+        except Exception:
+            if self.exists(name) and self.exists(folder):
+                return False
+            raise
+        return True
+
+    def replace(self, file: str, final: str) -> None:
+        """Move a complete file to ``final`` in place of the file there, if any."""
+        local = self._local(final)
+        if local:
+            os.replace(self._local(file), local)
+        else:
+            self._move(file, final, "OVERWRITE")
+
     def delete_own(self, path: str) -> None:
         """Delete a path this process created (a staging folder or a partial file)."""
         if self.exists(path):
@@ -62,55 +101,3 @@ def name_of(path: str) -> str:
 def staging_path(final: str) -> str:
     """A fresh sibling of ``final`` that readers of ``final`` never look at."""
     return f"{parent_of(final)}/_staging/{name_of(final)}-{uuid.uuid4().hex}"
-
-
-def _aside(final: str) -> str:
-    """Where the old directory waits while a new one moves in."""
-    return f"{parent_of(final)}/_swap/{name_of(final)}"
-
-
-def readable_path(store: FileStore, final: str) -> str | None:
-    """Where the complete directory of ``final`` is now; None if there is none.
-
-    Between the two moves of a swap, and after a run that stopped there, that is
-    the old directory set aside.  Reading never moves anything.
-    """
-    for path in (final, _aside(final), final):  # the last look is for a swap that ended meanwhile
-        if store.exists(path):
-            return path
-    return None
-
-
-def settle(store: FileStore, final: str) -> None:
-    """End a swap that an earlier run left half done, before ``final`` is written again.
-
-    If no new directory arrived the old one goes back; else it goes to
-    ``_previous/``.
-    """
-    aside = _aside(final)
-    if not store.exists(aside):
-        return
-    if not store.exists(final):
-        store.rename(aside, final)
-        return
-    previous = f"{parent_of(final)}/_previous/{name_of(final)}-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-    store.mkdirs(parent_of(previous))
-    store.rename(aside, previous)
-
-
-def swap_into_place(store: FileStore, staged: str, final: str) -> None:
-    """Move a complete staged directory to ``final``; an old one ends up under ``_previous/``.
-
-    The old directory is set aside first, so the new one never nests inside it.
-    A stop at any move leaves either of them readable by :func:`readable_path`,
-    and the next swap settles what was left.  One writer at a time.
-    """
-    store.mkdirs(parent_of(final))
-    settle(store, final)
-    if store.exists(final):
-        store.mkdirs(parent_of(_aside(final)))
-        store.rename(final, _aside(final))
-    try:
-        store.rename(staged, final)
-    finally:
-        settle(store, final)

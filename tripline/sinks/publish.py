@@ -1,43 +1,60 @@
 """Publishing the daily rollup under its range name, and exporting it to a bucket.
 
-A result is written completely under a staging name and then moved into place,
-so no reader ever sees a partial result; publishing again under the same name
-replaces the earlier result without nesting inside it.  Many results are
-published with one distributed write, partitioned by name, followed by one
-move per name.
+A published result is one Parquet file, as it holds one row per calendar day.  It is
+written completely under a staging name and then moved into place, where it replaces
+an earlier result of that name in the same step: any reader finds the old or the new
+result, whole.  Many results are published with one distributed write, partitioned by
+name, followed by one move per name.
 """
 
 from __future__ import annotations
 
+import fnmatch
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.sinks.files import FileStore, readable_path, staging_path, swap_into_place
+from tripline.sinks.files import FileStore, staging_path
 
 
-def _write_staged(df: DataFrame, final: str) -> tuple[FileStore, str]:
-    spark = df.sparkSession
-    store = FileStore(spark, final)
-    staged = staging_path(final)
+def _part_file(store: FileStore, folder: str) -> str:
+    """The one data file that a write of one partition leaves."""
+    [part] = [name for name in store.list_names(folder) if name.startswith("part-")]
+    return f"{folder}/{part}"
+
+
+def publish_parquet(df: DataFrame, base_uri: str, name: str) -> str:
+    """Write ``df``, a result of a row per day, to the file ``<base_uri>/<name>``; returns that path.
+
+    Readers see an earlier result under the name until the new one is complete, and a
+    failed or stopped write leaves it there.
+    """
+    final = f"{base_uri.rstrip('/')}/{name}"
+    store, staged = FileStore(df.sparkSession, final), staging_path(final)
     try:
-        df.write.mode("errorifexists").parquet(staged)
-    except Exception:
+        df.repartition(1).write.parquet(staged)
+        store.replace(_part_file(store, staged), final)
+    finally:
         store.delete_own(staged)
-        raise
-    return store, staged
+    return final
 
 
-def publish_parquet(df: DataFrame, base_uri: str, name: str) -> str:
-    """Write ``df`` to ``<base_uri>/<name>`` atomically for readers; returns that path.
+def publish_batch(df: DataFrame, base_uri: str, name: str) -> str:
+    """Write ``df``, of any size, to the folder ``<base_uri>/<name>`` once; returns that path.
 
-    A failed write leaves any earlier result under the name readable.
+    For batches that a restarted stream may write again: the first complete write stays.
     """
     final = f"{base_uri.rstrip('/')}/{name}"
-    store, staged = _write_staged(df, final)
-    swap_into_place(store, staged, final)
+    store, staged = FileStore(df.sparkSession, final), staging_path(final)
+    if not store.exists(final):
+        try:
+            df.write.parquet(staged)
+            store.take(staged, final)
+        finally:
+            store.delete_own(staged)
     return final
 
 
@@ -45,50 +62,34 @@ def export_dataset(spark: SparkSession, published: str, bucket_uri: str, key: st
     """Copy a published result to ``<bucket_uri>/<key>``, replacing what is there.
 
     The key defaults to the published name.  The copy is read from the
-    published files, so it carries exactly the published row ids.
+    published file, so it carries exactly the published row ids.
     """
-    key = key or published.rstrip("/").rsplit("/", 1)[-1]
-    found = readable_path(FileStore(spark, published), published) or published
-    return publish_parquet(spark.read.parquet(found), bucket_uri, key)
+    return publish_parquet(spark.read.parquet(published), bucket_uri, key or published.rstrip("/").rsplit("/", 1)[-1])
 
 
 def publish_many(df: DataFrame, base_uri: str, name_col: str = "file_name", threads: int = 16) -> list[str]:
     """Publish each ``name_col`` group of ``df`` under its own name, in one write.
 
-    Rows are written once, partitioned by name, to a staging folder; each
-    name's folder is then moved into place (replacing an earlier result of
-    that name).  The write is distributed; only the per-name moves run on the
-    driver, a few metadata calls per name, ``threads`` names at a time.
+    Rows are written once, partitioned by name, to a staging folder; each name's file is
+    then moved into place (replacing an earlier result of that name).  The write is
+    distributed; only the per-name moves run on the driver, ``threads`` names at a time.
     """
-    spark = df.sparkSession
     base = base_uri.rstrip("/")
-    store = FileStore(spark, base)
-    staged = f"{base}/_staging/many-{uuid.uuid4().hex}"
-    try:
-        df.repartition(name_col).write.partitionBy(name_col).mode("errorifexists").parquet(staged)
-    except Exception:
-        store.delete_own(staged)
-        raise
-    prefix = f"{name_col}="
-    folders = [f for f in sorted(store.list_names(staged)) if f.startswith(prefix)]
+    store = FileStore(df.sparkSession, base)
+    staged, prefix = f"{base}/_staging/many-{uuid.uuid4().hex}", f"{name_col}="
 
     def move(folder: str) -> str:
-        name = _unescape(folder[len(prefix):])
-        swap_into_place(store, f"{staged}/{folder}", f"{base}/{name}")
-        return f"{base}/{name}"
-
-    # Moves are independent metadata calls, so they run side by side.
-    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(folders)))) as pool:
-        published = list(pool.map(move, folders))
-    store.delete_own(staged)
-    return published
-
+        final = f"{base}/{unquote(folder[len(prefix):])}"
+        store.replace(_part_file(store, f"{staged}/{folder}"), final)
+        return final
 
-def _unescape(text: str) -> str:
-    """Undo Hive-style escaping of a partition value."""
-    from urllib.parse import unquote
-
-    return unquote(text)
+    try:
+        df.repartition(name_col).write.partitionBy(name_col).parquet(staged)
+        folders = [f for f in sorted(store.list_names(staged)) if f.startswith(prefix)]
+        with ThreadPoolExecutor(max_workers=max(1, min(threads, len(folders)))) as pool:
+            return list(pool.map(move, folders))
+    finally:
+        store.delete_own(staged)
 
 
 def read_published(spark: SparkSession, base_uri: str, pattern: str = "analytics-*.parquet",
@@ -98,17 +99,10 @@ def read_published(spark: SparkSession, base_uri: str, pattern: str = "analytics
     When nothing is published yet the result is empty, with ``schema`` (a DDL
     string of the published columns) if given.
     """
-    import fnmatch
-
     base = base_uri.rstrip("/")
-    store = FileStore(spark, base)
-    names = {n for n in [*store.list_names(base), *store.list_names(f"{base}/_swap")] if fnmatch.fnmatch(n, pattern)}
-    if not names:
+    if not fnmatch.filter(FileStore(spark, base).list_names(base), pattern):
         if schema is None:
             raise ValueError(f"nothing published under {base}")
         return spark.createDataFrame([], f"{name_col} string, {schema}")
-    # A name whose swap a stopped run left half done is read where its old result waits.
-    waiting = [p for n in sorted(names) if (p := readable_path(store, f"{base}/{n}")) != f"{base}/{n}"]
-    df = spark.read.parquet(*([f"{base}/{pattern}"] if len(waiting) < len(names) else []), *waiting)
-    name = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
-    return df.select(name.alias(name_col), *df.columns)
+    df = spark.read.parquet(f"{base}/{pattern}")
+    return df.select(F.col("_metadata.file_name").alias(name_col), *df.columns)

@@ -1,16 +1,18 @@
 """The warehouse table: where it lives, how it is read, created and loaded.
 
-A ``Target`` is either a Parquet folder (``path``) or a catalog table
-(``table``, optionally qualified by a dataset/database).  Every load writes the
-complete new table first and only then switches readers to it: a folder is
-swapped into place, a catalog table is re-pointed to its new location.  A
-failed write therefore leaves the old table whole and readable, and a table is
-never overwritten while it is being read.
+A ``Target`` is either a folder of numbered versions (``path``, see
+``tripline.sinks.versions``) or a catalog table (``table``, optionally qualified by a
+dataset/database).  Every load writes the complete new table first and only then
+switches readers to it: a folder gets its next version, a catalog table is re-pointed
+to its new location.  A failed write therefore leaves the old table whole and
+readable, and a table is never overwritten while it is being read.  Several writers
+may load one folder at the same time; a catalog table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +20,8 @@ from pyspark.sql import types as T
 
 from tripline.operators.loads import upsert
 from tripline.schemas import AWS, GCP, STORED_COLUMNS, STORED_SCHEMA
-from tripline.sinks.files import FileStore, readable_path, staging_path, swap_into_place
+from tripline.sinks.files import FileStore
+from tripline.sinks.versions import commit, latest_version
 
 
 #: Ending of a catalog table's name while one of other columns takes its place.
@@ -29,7 +32,8 @@ OLD = "__replaced"
 class Target:
     """Where the daily table lives.
 
-    ``kind='path'``: a Parquet folder at ``location``.
+    ``kind='path'``: numbered versions under the folder ``location``; a plain Parquet
+    table there is read as it is until the first load.
     ``kind='table'``: a catalog table named ``location``; ``root`` is the folder
     under which new versions of its data are written.
     """
@@ -67,17 +71,25 @@ def backend_target(provider: str, table: str, dataset: str | None, root: str,
     return Target.path(f"{root.rstrip('/')}/{name.replace('.', '/')}")
 
 
+def table_folder(spark: SparkSession, location: str) -> str | None:
+    """Where any Parquet reader finds the complete table of a path target; None before the first load."""
+    store = FileStore(spark, location)
+    version = latest_version(store, location.rstrip("/"))
+    # A plain table is a file, or a folder with more in it than staging and status files.
+    plain = store.exists(location) and any(not name.startswith(("_", ".")) for name in store.list_names(location))
+    return version or (location if plain else None)
+
+
 def exists(spark: SparkSession, target: Target) -> bool:
     if target.kind == "path":
-        return readable_path(FileStore(spark, target.location), target.location) is not None
+        return table_folder(spark, target.location) is not None
     return spark.catalog.tableExists(target.location) or spark.catalog.tableExists(target.location + OLD)
 
 
 def read_table(spark: SparkSession, target: Target) -> DataFrame:
     """Read the daily table of ``target``."""
     if target.kind == "path":
-        path = readable_path(FileStore(spark, target.location), target.location)
-        return spark.read.options(**target.options).parquet(path or target.location)
+        return spark.read.options(**target.options).parquet(table_folder(spark, target.location) or target.location)
     if target.kind == "table":
         old = target.location + OLD
         return spark.table(target.location if spark.catalog.tableExists(target.location) or not spark.catalog.tableExists(old) else old)
@@ -95,18 +107,25 @@ def _new_version_path(target: Target) -> str:
     return f"{target.root.rstrip('/')}/{target.location.replace('.', '/')}/v-{uuid.uuid4().hex}"
 
 
-def replace_table(spark: SparkSession, df: DataFrame, target: Target) -> None:
-    """Write ``df`` completely, then switch the target to it."""
+def update_table(spark: SparkSession, target: Target, change: Callable[[DataFrame | None], DataFrame | None]) -> None:
+    """Write ``change(current rows)`` completely, then switch the target to it.
+
+    ``current rows`` is None before the first load, and a change of None leaves the
+    table as it is.  When another writer loads a path
+    target meanwhile, the change is made again to the rows that writer left.
+    """
     if target.kind == "path":
-        store = FileStore(spark, target.location)
-        staged = staging_path(target.location)
-        try:
-            df.write.mode("errorifexists").parquet(staged)
-        except Exception:
-            store.delete_own(staged)
-            raise
-        swap_into_place(store, staged, target.location)
-        spark.catalog.refreshByPath(target.location)
+        def build(current: str | None, staged: str) -> bool:
+            found = current or table_folder(spark, target.location)
+            df = change(spark.read.options(**target.options).parquet(found) if found else None)
+            if df is not None:
+                df.write.parquet(staged)
+            return df is not None
+
+        commit(spark, target.location, build)
+        return
+    df = change(read_table(spark, target) if exists(spark, target) else None)
+    if df is None:
         return
     version = _new_version_path(target)
     store = FileStore(spark, version)
@@ -118,6 +137,11 @@ def replace_table(spark: SparkSession, df: DataFrame, target: Target) -> None:
     _point_table(spark, target.location, df.schema, version)
 
 
+def replace_table(spark: SparkSession, df: DataFrame, target: Target) -> None:
+    """Write ``df`` completely, then switch the target to it."""
+    update_table(spark, target, lambda current: df)
+
+
 def _point_table(spark: SparkSession, table: str, schema: T.StructType, version: str) -> None:
     """Let ``table`` read the folder ``version``, with the columns of ``schema``.
 
@@ -155,7 +179,8 @@ def ensure_table(spark: SparkSession, target: Target, schema: T.StructType = STO
         return False
     if target.kind == "table" and "." in target.location:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {target.location.split('.')[0]}")
-    replace_table(spark, spark.createDataFrame([], schema), target)
+    empty = spark.createDataFrame([], schema)
+    update_table(spark, target, lambda current: empty if current is None else None)
     return True
 
 
@@ -172,10 +197,6 @@ def load_overwrite(spark: SparkSession, batch: DataFrame, target: Target) -> Non
 
 
 def load_upsert(spark: SparkSession, batch: DataFrame, target: Target, keys: list[str]) -> None:
-    """Upsert ``batch`` into the table on ``keys`` (see ``tripline.operators.loads.upsert``).
-
-    The merged table is written in full before the switch, since the current
-    table is an input of the merge.
-    """
-    current = read_table(spark, target).select(*STORED_COLUMNS)
-    replace_table(spark, upsert(current, batch.select(*STORED_COLUMNS), keys), target)
+    """Upsert ``batch`` into the table on ``keys`` (see ``tripline.operators.loads.upsert``)."""
+    batch = batch.select(*STORED_COLUMNS)
+    update_table(spark, target, lambda current: batch if current is None else upsert(current.select(*STORED_COLUMNS), batch, keys))

@@ -6,7 +6,7 @@ to a temporary name in the landing folder and renamed once complete, so no
 reader ever sees a partial file under a final name; a task that Spark reruns
 simply lands the file again.  Transport errors and server errors (5xx) are
 retried with exponential backoff; any non-200 answer is reported in the
-result, never raised.  The landing folder may be any file system pyarrow can
+result, never raised, with the number of attempts.  The landing folder may be any file system pyarrow can
 open (local, HDFS, S3, GCS), and must be shared by all executors.
 """
 
@@ -30,7 +30,7 @@ from tripline.workspace import shared_root
 # need nothing installed beyond pandas and pyarrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FETCH_SCHEMA = "url string, http_status int, fetched boolean, path string, bytes bigint"
+FETCH_SCHEMA = "url string, http_status int, fetched boolean, path string, bytes bigint, attempts int"
 
 # An opener takes a URL and returns its status and, for 200, an iterable of byte chunks.
 Opener = Callable[[str], tuple[int, Iterable[bytes] | None]]
@@ -84,37 +84,50 @@ def _land(fs, folder: str, name: str, chunks: Iterable[bytes]) -> tuple[str, int
     return final, size
 
 
-def fetch_one(url: str, landing_dir: str, opener: Opener, retries: int, delay: float) -> tuple:
-    """Fetch one URL into ``landing_dir``; returns a row of ``FETCH_SCHEMA``."""
+def try_url(url: str, landing_dir: str, opener: Opener, retries: int, delay: float) -> tuple[tuple, Exception | None]:
+    """Fetch one URL into ``landing_dir``: a row of ``FETCH_SCHEMA``, and the error that the last attempt ended in.
+
+    The status is the last attempt's, null if no connection came about; a download that
+    breaks off keeps its 200 but isn't fetched.
+    """
     from pyarrow import fs as pafs
 
     fs, folder = pafs.FileSystem.from_uri(landing_dir)
     fs.create_dir(folder, recursive=True)
     name = url.rstrip("/").rsplit("/", 1)[-1]
-    status = None
-    for attempt in range(retries + 1):
+    for attempt in range(1, retries + 2):
+        status, error = None, None
         try:
             status, chunks = opener(url)
             if status == 200 and chunks is not None:
                 path, size = _land(fs, folder, name, chunks)
                 uri = landing_dir.rstrip("/") + "/" + name
-                return url, 200, True, uri if "://" in landing_dir else path, size
+                return (url, 200, True, uri if "://" in landing_dir else path, size, attempt), None
             if status < 500:
                 break
-        except Exception:
-            if attempt == retries:
-                raise
-        if attempt < retries:
-            time.sleep(delay * (2 ** attempt))
-    return url, int(status), False, None, None
+        except Exception as failure:
+            error = failure
+        if attempt <= retries:
+            time.sleep(delay * (2 ** (attempt - 1)))
+    return (url, status, False, None, None, attempt), error
+
+
+def fetch_one(url: str, landing_dir: str, opener: Opener, retries: int, delay: float) -> tuple:
+    """Fetch one URL; returns a row of ``FETCH_SCHEMA``, and raises what ended the last attempt."""
+    row, error = try_url(url, landing_dir, opener, retries, delay)
+    if error is not None:
+        raise error
+    return row
 
 
 def fetch_files(manifest: DataFrame, landing_dir: str, opener: Opener = url_opener,
-                retries: int = 3, delay: float = 2.0, tasks: int | None = None) -> DataFrame:
+                retries: int = 3, delay: float = 2.0, tasks: int | None = None,
+                report_errors: bool = False) -> DataFrame:
     """Download every distinct ``url`` of ``manifest`` into ``landing_dir``.
 
-    Returns one row per URL: ``url, http_status, fetched, path, bytes``.  The
-    result is checkpointed, so the downloads run exactly once per call even if
+    Returns one row per URL: ``url, http_status, fetched, path, bytes, attempts``.  A URL
+    that still can't be reached, or whose download still breaks off, after all retries
+    ends the job, or with ``report_errors`` is reported as not fetched.  The result is checkpointed, so the downloads run exactly once per call even if
     the result is used several times.
     """
     spark = manifest.sparkSession
@@ -124,9 +137,10 @@ def fetch_files(manifest: DataFrame, landing_dir: str, opener: Opener = url_open
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [fetch_one(u, landing_dir, opener, retries, delay) for u in batch["url"]]
-            yield pd.DataFrame(rows, columns=["url", "http_status", "fetched", "path", "bytes"]).astype(
-                {"http_status": "int32", "bytes": "Int64"}
+            rows = [try_url(u, landing_dir, opener, retries, delay)[0] if report_errors else fetch_one(u, landing_dir, opener, retries, delay)
+                    for u in batch["url"]]
+            yield pd.DataFrame(rows, columns=["url", "http_status", "fetched", "path", "bytes", "attempts"]).astype(
+                {"http_status": "Int32", "bytes": "Int64", "attempts": "int32"}
             )
 
     return urls.mapInPandas(run, FETCH_SCHEMA).checkpoint(eager=True)

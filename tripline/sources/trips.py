@@ -5,11 +5,12 @@ passenger counts and lack ``airport_fee``.  Spark cannot read INT64 and DOUBLE
 files of one column in one scan, so files are grouped by their footer schema,
 each group is read in one scan and conformed, and the groups are unioned.  The
 plan grows with the number of distinct schemas, not with the number of files.
+Published files don't name themselves in a column, so each row takes its file's name
+from the scan.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripline.schemas import TRIP_SCHEMA
+from tripline.sources.footers import read_footers
 
 
 def conform_schema(df: DataFrame, schema: T.StructType = TRIP_SCHEMA, renames: dict[str, str] | None = None) -> DataFrame:
@@ -60,33 +62,35 @@ def read_trip_tables(spark: SparkSession, *paths: str, schema: T.StructType = TR
     return union_trips(*(spark.read.parquet(p) for p in paths), schema=schema)
 
 
-def file_schemas(spark: SparkSession, paths: list[str], threads: int = 16) -> dict[str, T.StructType]:
-    """Footer schema of every Parquet file, read concurrently from the driver.
+def _schema_groups(spark: SparkSession, paths: list[str]) -> list[list[str]]:
+    """The paths grouped by the columns and types of their files, keeping repeated ones."""
+    if len(set(paths)) == 1:
+        return [paths]
+    listed = spark.createDataFrame([(p,) for p in paths], "path string")
+    columns = F.array_sort(F.transform("columns", lambda c: F.concat_ws(" ", c["name"], c["type"])))
+    groups = read_footers(listed).groupBy(columns.alias("columns")).agg(F.sort_array(F.collect_list("path")).alias("paths"))
+    return [row["paths"] for row in groups.orderBy("columns").collect()]
 
-    Only footers are read, so this stays cheap for thousands of monthly files.
-    """
-    def one(p: str) -> tuple[str, T.StructType]:
-        return p, spark.read.parquet(p).schema
 
-    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(paths)))) as pool:
-        return dict(pool.map(one, paths))
+def _with_file_name(df: DataFrame, file_col: str) -> DataFrame:
+    """``df`` with the name of the file each row was read from, unless a column tells it."""
+    if file_col.lower() in map(str.lower, df.columns):
+        return df
+    return df.select("*", F.col("_metadata.file_name").alias(file_col))
 
 
 def scan_parquet(spark: SparkSession, paths: list[str], schema: T.StructType = TRIP_SCHEMA,
-                 renames: dict[str, str] | None = None) -> DataFrame:
+                 renames: dict[str, str] | None = None, file_col: str = "source_file") -> DataFrame:
     """Read a list of Parquet files as one table with ``schema``, keeping duplicates.
 
     Files are grouped by their own schema; each group is one scan, so filters
     and column pruning still reach every file.  ``renames`` maps file column
     names to schema names (``PUBLISHED_FILE_RENAMES`` for the public monthly
-    files).  An empty list is an error.
+    files).  ``file_col`` is the name of the row's file, without its folder, unless the
+    file itself has that column.  An empty list is an error.
     """
     paths = list(paths)
     if not paths:
         raise ValueError("no trip file paths given")
-    groups: dict[str, list[str]] = {}
-    schemas = file_schemas(spark, list(dict.fromkeys(paths)))
-    for path in paths:  # a path listed twice is read twice
-        groups.setdefault(schemas[path].json(), []).append(path)
-    scans = [spark.read.parquet(*group) for _, group in sorted(groups.items())]
+    scans = [_with_file_name(spark.read.parquet(*group), file_col) for group in _schema_groups(spark, paths)]
     return union_trips(*scans, schema=schema, renames=renames)

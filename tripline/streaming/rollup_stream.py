@@ -21,7 +21,7 @@ from tripline.functions.ids import random_row_id
 from tripline.operators.loads import upsert
 from tripline.operators.rollup import daily_partials, finish_rollup
 from tripline.schemas import ROLLUP_SCHEMA, STORED_COLUMNS
-from tripline.sinks.tables import Target, exists, read_table, replace_table
+from tripline.sinks.tables import Target, update_table
 
 
 def running_partials(trips: DataFrame) -> DataFrame:
@@ -35,11 +35,7 @@ def _upsert_days(spark: SparkSession, target: Target, days: DataFrame, with_ids:
     if with_ids:
         rows = rows.withColumn("uuid", random_row_id())
     rows = rows.select(*columns)
-    if exists(spark, target):
-        merged = upsert(read_table(spark, target).select(*columns), rows, ["date"])
-    else:
-        merged = rows
-    replace_table(spark, merged, target)
+    update_table(spark, target, lambda current: rows if current is None else upsert(current.select(*columns), rows, ["date"]))
 
 
 def start_rollup_stream(trips: DataFrame, target: Target, checkpoint: str, with_ids: bool = False,

@@ -3,8 +3,8 @@
 Each micro-batch of requests is validated; invalid ones are set aside with
 their reason, valid ones are answered against the daily table exactly as the
 batch endpoint does (one pass over all requests of the batch).  Every batch's
-answers and rejects are published under the batch id, so a batch replayed
-after a restart replaces its own earlier output instead of adding to it.
+answers and rejects are published once under the batch id, so a batch replayed
+after a restart adds nothing.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripline.operators.requests import validate_analytics_requests
 from tripline.operators.serving import page_index, serve_requests
 from tripline.sinks.files import FileStore
-from tripline.sinks.publish import publish_parquet
+from tripline.sinks.publish import publish_batch
 
 
 def start_request_stream(requests: DataFrame, daily: DataFrame, answers_dir: str, rejected_dir: str,
@@ -31,9 +31,9 @@ def start_request_stream(requests: DataFrame, daily: DataFrame, answers_dir: str
         checked = validate_analytics_requests(batch).persist()
         try:
             valid = checked.where("is_valid")
-            publish_parquet(serve_requests(valid, daily, index=index), answers_dir, f"batch={batch_id}")
+            publish_batch(serve_requests(valid, daily, index=index), answers_dir, f"batch={batch_id}")
             rejected = checked.where("NOT is_valid").select("request_id", "reason", "received_at")
-            publish_parquet(rejected, rejected_dir, f"batch={batch_id}")
+            publish_batch(rejected, rejected_dir, f"batch={batch_id}")
         finally:
             checked.unpersist()
 
