@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import random
 
 from tripline.operators import serving
@@ -107,3 +108,19 @@ def test_materialized_index_gives_the_same_answers(spark):
         map(tuple, serving.serve_requests(reqs, df).collect()))
     assert sorted(map(tuple, serving.serve_totals(reqs, df, index=index).collect())) == sorted(
         map(tuple, serving.serve_totals(reqs, df).collect()))
+
+
+def test_response_bodies_hold_the_whole_page(spark):
+    df, rows = made_up_table(spark)
+    first, last = min(r[0] for r in rows), max(r[0] for r in rows)
+    reqs = [(1, first, last, 2, 5), (2, last, first, 1, 50), (3, first, last, 99, 50), (4, first, first, 1, 1), (5, first, last, 1, 100)]
+    asked = spark.createDataFrame(reqs, "request_id long, start_date date, end_date date, page long, size long")
+    got = {r.request_id: json.loads(r.body) for r in serving.response_bodies(asked, df).collect()}
+    assert set(got) == {r[0] for r in reqs}
+    for request, start, end, page, size in reqs:
+        kept = ordered([r for r in rows if start <= r[0] <= end])
+        items = [{"uuid": r[4], "date": r[0].isoformat(), "distance": r[2], "max_trip_distance": r[3], "passengers": r[1]}
+                 for r in kept[(page - 1) * size : page * size]]
+        assert got[request] == {"items": items, "total": len(kept), "page": page, "size": size, "pages": -(-len(kept) // size)}
+    assert any(item["passengers"] is None for item in got[5]["items"])
+    assert all(json.loads(r.body)["items"] == [] for r in serving.response_bodies(asked, df.limit(0)).collect())

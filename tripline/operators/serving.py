@@ -58,14 +58,18 @@ def date_counts(daily: DataFrame) -> DataFrame:
     )
 
 
-def number_rows(daily: DataFrame) -> DataFrame:
-    """Add the 1-based ``position`` of each row in ``date, uuid`` order."""
+def number_rows(daily: DataFrame, first: int | None = None, last: int | None = None) -> DataFrame:
+    """Add the 1-based ``position`` of each row in ``date, uuid`` order.
+
+    With ``first`` and ``last`` only dates that hold some of these positions are read
+    further and ranked.
+    """
+    counts = date_counts(daily)
+    if first is not None and last is not None:
+        counts = counts.where((F.col("before") < last) & (F.col("before") + F.col("n") >= first))
     within = Window.partitionBy("date").orderBy(*[c for c in _TIEBREAK if c in daily.columns])
-    ranked = daily.withColumn("_rank", F.row_number().over(within))
-    counts = date_counts(daily).select("date", "before")
-    return ranked.join(counts, "date").select(
-        *daily.columns, (F.col("before") + F.col("_rank")).cast("bigint").alias("position")
-    )
+    ranked = daily.join(counts.select("date", "before"), "date").withColumn("_rank", F.row_number().over(within))
+    return ranked.select(*daily.columns, (F.col("before") + F.col("_rank")).cast("bigint").alias("position"))
 
 
 def page_count(total: Column, size: Column) -> Column:
@@ -81,7 +85,8 @@ def paginate(daily: DataFrame, page: int = 1, size: int = 50) -> DataFrame:
     if page < 1 or not 1 <= size <= MAX_SIZE:
         raise ValueError("page must be at least 1 and size 1 to 100")
     first = (page - 1) * size + 1
-    return number_rows(daily).where(F.col("position").between(first, first + size - 1))
+    last = first + size - 1
+    return number_rows(daily, first, last).where(F.col("position").between(first, last))
 
 
 def page_totals(daily: DataFrame, page: int = 1, size: int = 50) -> DataFrame:
@@ -215,3 +220,21 @@ def serve_totals(requests: DataFrame, daily: DataFrame, key: str = "request_id",
         F.col("size").cast("bigint").alias("size"),
         page_count(F.col("total"), F.col("size")).cast("bigint").alias("pages"),
     )
+
+
+def response_bodies(requests: DataFrame, daily: DataFrame, key: str = "request_id",
+                    index: PageIndex | None = None) -> DataFrame:
+    """The whole page of every request as one JSON object: ``items``, ``total``, ``page``, ``size``, ``pages``.
+
+    ``items`` lists the page's rows in order, null values included; a page without rows
+    has an empty list.  At most ``size`` rows meet in one object.
+    """
+    index = index or page_index(daily)
+    items = serve_requests(requests, daily, key, index).groupBy(key).agg(
+        F.sort_array(F.collect_list(F.struct("item", F.struct(*SERVED_COLUMNS).alias("row")))).alias("rows")
+    )
+    page = serve_totals(requests, daily, key, index).join(items, key, "left").withColumn(
+        "items", F.coalesce(F.transform("rows", lambda r: r["row"]), F.array())
+    )
+    body = F.to_json(F.struct("items", "total", "page", "size", "pages"), {"ignoreNullFields": "false"})
+    return page.select(key, body.alias("body"))

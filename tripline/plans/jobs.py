@@ -10,7 +10,9 @@ they read back, so they never touch the input folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier, BrokenBarrierError
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -288,6 +290,11 @@ def batch_serve_api_requests_job(spark: SparkSession, folder: str) -> DataFrame:
     return serving.serve_requests(_valid_reads(spark, folder), _daily(spark, folder))
 
 
+def api_response_bodies_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON page that answers every valid read request."""
+    return serving.response_bodies(_valid_reads(spark, folder), _daily(spark, folder))
+
+
 def batch_serve_api_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     """The page envelope of every valid read request."""
     return serving.serve_totals(_valid_reads(spark, folder), _daily(spark, folder))
@@ -390,6 +397,34 @@ def trip_etl_run_keyed_by_date_job(spark: SparkSession, folder: str) -> DataFram
     return _run(spark, folder, "aws-run-by-date", AWS, keys=["date"])
 
 
+def concurrent_aws_runs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Two Amazon runs with a month in common load one table at the same time.
+
+    Each waits before its load until the other is there too, or has failed.
+    """
+    work, target = _warehouse(spark, folder, "concurrent-runs")
+    source = CatalogedTrips(table(spark, folder, "file_catalog"), trips(spark, folder))
+    both = Barrier(2)
+
+    def meet(step: str) -> None:
+        if step == "load":
+            try:
+                both.wait()
+            except BrokenBarrierError:
+                pass
+
+    def run(dates: tuple[str, str]) -> None:
+        try:
+            run_pipeline(spark, source, *dates, AWS, TRIP_FILE_HOST, f"{work}/published", f"{work}/bucket", target, on_step=meet)
+        except BaseException:
+            both.abort()
+            raise
+
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(run, [("2023-01-01", "2023-07-01"), ("2023-06-01", "2024-01-01")]))
+    return read_table(spark, target)
+
+
 class StopRun(RuntimeError):
     """Raised from a progress hook to stop a run at a chosen step."""
 
@@ -418,14 +453,37 @@ def _per_run(spark: SparkSession, folder: str, provider: str | None = None) -> t
     return valid, per_run
 
 
+def _publish_all(spark: SparkSession, folder: str, base: str, provider: str | None = None) -> DataFrame:
+    """Publish what each name holds after all valid runs; returns the successful runs.
+
+    The last successful run of each name is found first, and only those are rolled up.
+    """
+    valid = _valid_runs(spark, folder)
+    if provider is not None:
+        valid = valid.where(F.col("cloud_provider") == provider)
+    catalog, partials = table(spark, folder, "file_catalog"), replay.file_day_partials(trips(spark, folder))
+    successes = replay.successful_runs(replay.runs_with_trips(valid, catalog, partials, TRIP_FILE_HOST), valid)
+    last = valid.join(replay.last_run_per_name(successes), "run_id", "left_semi")
+    publish_many(replay.published_rollups(replay.rollup_per_run(last, catalog, partials, TRIP_FILE_HOST), last), base)
+    return successes
+
+
 def publish_all_run_requests_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every successful valid run under its range name, later runs replacing earlier ones."""
     base = f"{run_folder(spark, 'publish-all')}/published"
-    valid, per_run = _per_run(spark, folder)
-    publish_many(replay.published_rollups(per_run, valid), base)
+    _publish_all(spark, folder, base)
     return read_published(spark, base, schema=STORED_DDL)
 
 
+def history_from_published_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the daily history from all published results and put it in place of the warehouse table."""
+    work, target = _warehouse(spark, folder, "history")
+    successes = _publish_all(spark, folder, f"{work}/published")
+    published = read_published(spark, f"{work}/published", schema=STORED_DDL)
+    replace_table(spark, replay.history_of(published, successes), target)
+    return read_table(spark, target)
+
+
 def replay_run_requests_gcp_job(spark: SparkSession, folder: str) -> DataFrame:
     """Replay every valid Google Cloud run in order; each success replaces the table.
 
@@ -435,12 +493,10 @@ def replay_run_requests_gcp_job(spark: SparkSession, folder: str) -> DataFrame:
     Without any success the table stays as it was.
     """
     work, target = _warehouse(spark, folder, "replay-gcp")
-    valid, per_run = _per_run(spark, folder, GCP)
-    published = f"{work}/published"
-    publish_many(replay.published_rollups(per_run, valid), published)
-    last = replay.last_successful_name(per_run, valid)
+    successes = _publish_all(spark, folder, f"{work}/published", GCP)
+    last = replay.last_name(successes)
     if last is not None:
-        load_overwrite(spark, spark.read.parquet(f"{published}/{last}").select(*STORED_COLUMNS), target)
+        load_overwrite(spark, spark.read.parquet(f"{work}/published/{last}").select(*STORED_COLUMNS), target)
     return read_table(spark, target)
 
 

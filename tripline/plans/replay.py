@@ -63,8 +63,14 @@ def rollup_per_run(valid_runs: DataFrame, catalog: DataFrame, partials: DataFram
     return finish_rollup(combine_partials(joined, ["run_id"]), ["run_id"])
 
 
+def runs_with_trips(valid_runs: DataFrame, catalog: DataFrame, partials: DataFrame, base_url: str) -> DataFrame:
+    """``run_id`` of the runs whose rollup has rows, told from the files they fetch without rolling them up."""
+    files = partials.select("file_name").distinct()
+    return fetched_months(valid_runs, catalog, base_url).join(files, "file_name", "left_semi").select("run_id").distinct()
+
+
 def successful_runs(per_run: DataFrame, valid_runs: DataFrame) -> DataFrame:
-    """Runs with a non-empty rollup (hence at least one fetched month), with their order."""
+    """The runs in ``per_run``, which have a non-empty rollup (hence at least one fetched month), with their order."""
     return (
         per_run.select("run_id").distinct()
         .join(valid_runs.select("run_id", "submitted_at", "start_date", "end_date", "cloud_provider"), "run_id")
@@ -80,13 +86,12 @@ def last_run_per_name(successes: DataFrame) -> DataFrame:
     )
 
 
-def last_successful_name(per_run: DataFrame, valid_runs: DataFrame) -> str | None:
+def last_name(successes: DataFrame) -> str | None:
     """The published name of the last successful run, or None when no run succeeds.
 
     One aggregate row reaches the driver.
     """
-    row = successful_runs(per_run, valid_runs).agg(F.max_by("file_name", "order").alias("name")).first()
-    return None if row is None else row["name"]
+    return successes.agg(F.max_by("file_name", "order").alias("name")).first()["name"]
 
 
 def published_rollups(per_run: DataFrame, valid_runs: DataFrame) -> DataFrame:
@@ -100,6 +105,24 @@ def published_rollups(per_run: DataFrame, valid_runs: DataFrame) -> DataFrame:
     )
 
 
+def history_of(published: DataFrame, successes: DataFrame) -> DataFrame:
+    """Every day of the published results once, each from the latest run that covers it.
+
+    ``published`` holds the stored columns and ``file_name``, and ``successes`` the runs
+    that published (see :func:`successful_runs`).  A result counts only for dates in the
+    months of its name; of several for one date, that of the last run in submission order
+    wins.  Late rows and stray years outside those months are left out.
+    """
+    latest = successes.groupBy("file_name").agg(F.max("order").alias("order"))
+    months = [F.to_date(F.regexp_extract("file_name", r"^analytics-([0-9]{6})-([0-9]{6})", i), "yyyyMM") for i in (1, 2)]
+    covered = published.where(F.col("date").between(months[0], F.last_day(months[1])))
+    row = F.struct(*[c for c in STORED_COLUMNS if c != "date"], "file_name")
+    return (
+        covered.join(latest, "file_name").groupBy("date").agg(F.max_by(row, "order").alias("row"))
+        .select("date", "row.*").select(*STORED_COLUMNS, "file_name")
+    )
+
+
 def replay_replacements(per_run: DataFrame, valid_runs: DataFrame, initial: DataFrame) -> DataFrame:
     """The table after runs that each replace it, in submission order.
 
