@@ -18,14 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.functions.ids import add_row_id, random_row_id
-from tripline.operators import forecast, loads, quality, requests, rollup, serving
+from tripline.operators import forecast, loads, quality, requests, rollup, routes, serving, trust
 from tripline.plans import incremental, replay
 from tripline.plans.pipeline import RunFailed, rollup_with_ids, run_pipeline
 from tripline.schemas import (
     ALL_VALUE_KEYS,
     AWS,
     GCP,
-    ROLLUP_SCHEMA,
     SERVED_COLUMNS,
     STORED_COLUMNS,
     STORED_DDL,
@@ -39,7 +38,6 @@ from tripline.sinks.tables import (
     load_overwrite,
     load_upsert,
     read_table,
-    read_table_or_empty,
     replace_table,
 )
 from tripline.sources.host import CatalogedTrips
@@ -128,6 +126,18 @@ def null_pickup_quarantine_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, side)
 
 
+def trusted_daily_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily rollup without faulty trip rows, which go to a side table with their reason."""
+    records, side = trips(spark, folder), Target.path(f"{run_folder(spark, 'trusted-rollup')}/set_aside")
+    replace_table(spark, trust.set_aside(records), side)
+    return trust.trusted_rollup(records, read_table(spark, side))
+
+
+def busiest_routes_by_month_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten busiest routes between taxi zones in each month."""
+    return routes.busiest_routes(trips(spark, folder))
+
+
 def add_row_id_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each rollup day with a random row id."""
     return add_row_id(rollup.daily_rollup(trips(spark, folder))).select("date", "uuid")
@@ -540,15 +550,6 @@ def _stream_of(spark: SparkSession, folder: str, name: str, files_per_batch: int
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
-def stream_daily_rollup_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep a daily rollup table current from trip records read as a stream."""
-    work = run_folder(spark, "stream-rollup")
-    target = Target.path(f"{work}/daily_rollup")
-    query = start_rollup_stream(_stream_of(spark, folder, "trip_records"), target, f"{work}/checkpoint")
-    query.awaitTermination()
-    return read_table_or_empty(spark, target, ROLLUP_SCHEMA)
-
-
 def stream_upsert_daily_table_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stream trip records into the warehouse table, upserting each touched day."""
     work, target = _warehouse(spark, folder, "stream-upsert")
