@@ -9,7 +9,7 @@ import pytest
 from corpus import documents, odd_rows, prose, row
 from pyspark.sql import functions as F
 
-from tripline.llm.merkle import PARAGRAPH, PIECE, SECTION, edited_branches, fingerprint, fingerprints, tree
+from tripline.llm.merkle import PARAGRAPH, PIECE, SECTION, edited_branches, fingerprint, fingerprints, likeness, tree
 
 
 def test_edits_and_likeness(spark):
@@ -40,7 +40,7 @@ def test_odd_rows(spark):
 
 @pytest.mark.parametrize("pattern", [SECTION, PARAGRAPH, PIECE])
 def test_branches_hold_every_character(spark, pattern):
-    texts = [" a\n\n\nb c\n \nd", "\n\n", "  ", "x" * 5000, "one\u00a0two\tthree \r\n", "é\n" * 50, prose(random.Random(1), 90)]
+    texts = [" a\n\n\nb c\n \nd", "\n\n", "  ", "x" * 5000, "one\u00a0two\tthree \r\n", "é\n" * 50, "\n" * 100_000, "a" + "\n \t" * 50_000 + "\nb", prose(random.Random(1), 90)]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     joined = df.select("t", F.array_join(F.regexp_extract_all("t", F.lit(pattern), F.lit(0)), "").alias("j")).collect()
     assert all(r.t == r.j for r in joined)
@@ -51,3 +51,32 @@ def test_differing_branches_locate_an_edit(spark):
     df = spark.createDataFrame([(old, new)], "a string, b string")
     found = df.select(edited_branches(tree(F.col("a")), tree(F.col("b"))).alias("e"), fingerprint(tree(F.col("a"))).alias("f")).first()
     assert [tuple(x) for x in found.e] == [(1, 1), (1, 2)]
+
+
+def share(a, b):
+    """The pieces, eight words each, that the larger text shares; the texts have one line and short words."""
+    a, b = ({" ".join(t[i : i + 8]) + " " * (i + 8 < len(t)) for i in range(0, len(t), 8)} for t in (a, b))
+    return len(a & b) / max(len(a), len(b), 1)
+
+
+def test_likeness_comes_from_two_fingerprints(spark):
+    rng, pairs = random.Random(8), []
+    for _ in range(80):
+        old = [f"w{rng.randint(0, 10**6)}" for _ in range(rng.choice([40, 200, 3000]))]
+        new = list(old)
+        for _ in range(rng.choice([0, 1, 5, 60, 400])):
+            new[rng.randrange(len(new))] = "edited"
+        new = new[: rng.randint(len(new) // 2, len(new))]
+        pairs.append((" ".join(old), " ".join(new), share(old, new)))
+    df = spark.createDataFrame(pairs, "a string, b string, exact double")
+    a, b = (fingerprint(tree(F.col(c))).alias(c) for c in "ab")
+    for r in df.select(a, b, "exact").select(likeness(F.col("a"), F.col("b")).alias("near"), "a", "b", "exact").collect():
+        sizes = [int(r[c].split(":")[2]) for c in "ab"]
+        assert abs(r.near - r.exact) < (1e-9 if sum(sizes) <= 64 else 0.25)
+        assert len(r.a.split(":")[3].split()) == min(sizes[0], 64)
+
+
+def test_a_hundred_thousand_blank_lines(spark):
+    docs = [row(1, "\n" * 100_000), row(2, "a\n" + " \n" * 100_000 + "b"), row(3, "c")]
+    found = {r.doc_id: r for r in fingerprints(documents(spark, docs)).collect()}
+    assert found[1].n_chars == 100_000 and len({r.fingerprint for r in found.values()}) == 3

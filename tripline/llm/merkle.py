@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from tripline.llm.rows import row_keys, saved
 
 #: A section runs to the end of its blank lines, a paragraph to its line's end, a piece over up to eight words with the spaces after.
-SECTION = r"(?s).+?(?:\n(?:[ \t\r]*\n)+|\z)"
+SECTION = r"(?s).+?(?:\n(?:[ \t\r]*+\n)++|\z)"
 PARAGRAPH = r"(?s)[^\n]*+(?:\n++|\z)"
 PIECE = r"(?s)\s*+(?:\S{1,40}+\s*+){1,8}+|\s++"
+#: How many pieces a fingerprint keeps to tell how alike two texts are.
+SKETCH = 64
 
 
 def tree(text: Column) -> Column:
@@ -39,22 +41,40 @@ def _hex(value: Column, digits: int) -> Column:
 
 
 def fingerprint(nodes: Column) -> Column:
-    """The written form of a tree: its root, then each section's hash and, in brackets, its paragraphs' hashes.
+    """The written form of a tree, in parts with colons between them.
 
-    The root is the SHA-256 of the section hashes, cut to 128 bits.
+    Its root; each section's hash and, in brackets, its paragraphs' hashes; the number of
+    different pieces; and the 64 smallest of their hashes, which stand for all of them in
+    :func:`likeness`.  The root is the SHA-256 of the section hashes, cut to 128 bits.
     """
     def section(paragraphs: Column) -> Column:
         below = F.transform(paragraphs, lambda p: F.xxhash64(p))
         return F.concat(_hex(F.xxhash64(below), 16), F.lit("("), F.array_join(F.transform(below, lambda h: _hex(h, 8)), " "), F.lit(")"))
 
     root = F.sha2(F.array_join(F.transform(nodes, lambda s: F.hex(F.xxhash64(F.transform(s, lambda p: F.xxhash64(p))))), " "), 256)
-    return F.concat(F.substring(root, 1, 32), F.lit(":"), F.array_join(F.transform(nodes, section), " "))
+    pieces = F.array_sort(F.array_distinct(F.flatten(F.flatten(nodes))))
+    kept = F.array_join(F.transform(F.slice(pieces, 1, SKETCH), lambda p: F.substring(_hex(p.bitwiseXOR(F.lit(-(1 << 63))), 16), 1, 8)), " ")
+    return F.concat_ws(":", F.substring(root, 1, 32), F.array_join(F.transform(nodes, section), " "), F.size(pieces), kept)
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of the larger set of pieces that two trees' pieces (flat arrays) have in common; 1 for two empty texts."""
-    larger = F.greatest(F.size(F.array_distinct(a)), F.size(F.array_distinct(b)))
-    return F.when(larger == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / larger)
+    """How much two texts have in common, from their fingerprints alone: 0 to 1.
+
+    It estimates the share of the larger text's pieces that the other has too, and is
+    exact while both texts together have no more than 64 different pieces.  Equal texts
+    give 1, two empty ones included.
+    """
+    def pieces(written: Column) -> Column:
+        return F.filter(F.split(F.split_part(written, F.lit(":"), F.lit(4)), " "), lambda p: p != "")
+
+    def size(written: Column) -> Column:
+        return F.split_part(written, F.lit(":"), F.lit(3)).cast("int")
+
+    # The smallest pieces of both texts are a fair sample of all their pieces.
+    sample = F.slice(F.array_sort(F.array_union(pieces(a), pieces(b))), 1, SKETCH)
+    common = F.size(F.array_intersect(sample, F.array_intersect(pieces(a), pieces(b)))) / F.greatest(F.size(sample), F.lit(1))
+    share = common / (1 + common) * (size(a) + size(b)) / F.greatest(size(a), size(b), F.lit(1))
+    return F.when(a == b, F.lit(1.0)).otherwise(F.least(share, F.lit(1.0)))
 
 
 def edited_branches(a: Column, b: Column) -> Column:
@@ -94,8 +114,8 @@ def fingerprints(docs: DataFrame) -> DataFrame:
 
     The edit replaces the last quarter of a text's characters by as many from the
     beginning of the next document (by ``doc_id``; the first after the last).
-    ``near_edited`` and ``near_next`` compare the text with its edited version
-    and with the next document.  Null texts count as empty.  Repeated rows each
+    ``near_edited`` and ``near_next`` compare the text's fingerprint with those of its
+    edited version and of the next document.  Null texts count as empty.  Repeated rows each
     give a row and have the same next document, one unlike them if there is any.
     """
     text = F.coalesce("text", F.lit(""))
@@ -106,16 +126,18 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     heads = (
         links.join(rows.select(F.col("k1").alias("n1"), F.col("k2").alias("n2"), F.col("text").alias("next_text")), ["n1", "n2"])
         .select("doc_id", "k1", "k2", "n_chars", "n1", "n2", F.substring("next_text", F.lit(1), quarter).alias("head"),
-                F.flatten(F.flatten(tree(F.col("next_text")))).alias("next_pieces"))
+                fingerprint(tree(F.col("next_text"))).alias("next_fingerprint"))
         .dropDuplicates(["k1", "k2", "n1", "n2"])
     )
     edited = F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - quarter).cast("int")), "head")
     both = rows.join(heads, ["k1", "k2"]).withColumn("edited", edited).select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), tree(F.col("text")).alias("own"),
-        tree(F.col("edited")).alias("new"), "next_pieces",
+        tree(F.col("edited")).alias("new"), "next_fingerprint",
     )
-    pieces = F.flatten(F.flatten("own"))
-    return both.select(
-        "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("new")).alias("edited_fingerprint"),
-        likeness(pieces, F.flatten(F.flatten("new"))).alias("near_edited"), likeness(pieces, F.col("next_pieces")).alias("near_next"),
+    written = both.select("doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"),
+                          fingerprint(F.col("new")).alias("edited_fingerprint"), "next_fingerprint")
+    own = F.col("fingerprint")
+    return written.select(
+        "doc_id", "n_chars", "edited_sha256", own, "edited_fingerprint",
+        likeness(own, F.col("edited_fingerprint")).alias("near_edited"), likeness(own, F.col("next_fingerprint")).alias("near_next"),
     )
