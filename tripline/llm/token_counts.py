@@ -45,7 +45,11 @@ class PrefixCounter:
             raise ValueError("this vocabulary has pieces that span words")
         if model.encode("Ａ  ½", out_type=str)[-1:] == ["2"] or model.encode("a  b ", out_type=str)[-1:] != [SPACE]:
             raise ValueError("this vocabulary rewrites texts before it encodes them")
-        self.longest = max(map(len, self.scores))
+        # Lengths of the tokens that end in given characters, longest first, so that few are tried.
+        ends: dict[str, set[int]] = {}
+        for piece in self.scores:
+            ends.setdefault(piece[-3:], set()).add(len(piece))
+        self.ends, self.lengths = ends, {}
         self.pairs: dict[tuple[str, str], bool] = {}
         self.units: dict[str, tuple[int, ...]] = {}
         self.remembered = remembered
@@ -53,19 +57,25 @@ class PrefixCounter:
 
     def _stay_apart(self, a: str, b: str) -> bool:
         """Whether the encoding of ``a + b`` is just ``a`` (if not empty) and ``b``."""
-        known = self.pairs.get((a, b))
-        if known is None:
-            parts = list(a + b)
-            while len(parts) > 1:
-                merged = [(self.scores.get(x + y, -np.inf), -i) for i, (x, y) in enumerate(zip(parts, parts[1:]))]
-                score, at = max(merged)
-                if score == -np.inf:
-                    break
-                parts[-at : 2 - at] = [parts[-at] + parts[1 - at]]
-            known = parts == ([a, b] if a else [b])
-            if len(self.pairs) >= 500_000:
-                self.pairs.clear()
-            self.pairs[a, b] = known
+        parts = list(a + b)
+        while len(parts) > 1:
+            merged = [(self.scores.get(x + y, -np.inf), -i) for i, (x, y) in enumerate(zip(parts, parts[1:]))]
+            score, at = max(merged)
+            if score == -np.inf:
+                break
+            parts[-at : 2 - at] = [parts[-at] + parts[1 - at]]
+        known = parts == ([a, b] if a else [b])
+        if len(self.pairs) >= 500_000:
+            self.pairs.clear()
+        self.pairs[a, b] = known
+        return known
+
+    def _lengths(self, tail: str) -> tuple[int, ...]:
+        """Lengths of the tokens that may end a stretch with the last three characters ``tail``."""
+        found = set().union(*(self.ends.get(tail[i:], ()) for i in range(len(tail))))
+        if len(self.lengths) >= 500_000:
+            self.lengths.clear()
+        self.lengths[tail] = known = tuple(sorted(found, reverse=True))
         return known
 
     def unit(self, unit: str) -> tuple[int, ...]:
@@ -73,14 +83,21 @@ class PrefixCounter:
         known = self.units.get(unit)
         if known is not None:
             return known
-        scores, counts, last = self.scores, [0], [""]
+        scores, pairs, lengths, counts, last = self.scores, self.pairs, self.lengths, [0], [""]
         for end in range(1, len(unit) + 1):
-            for start in range(max(0, end - self.longest), end):
+            tail = unit[end - 3 if end > 3 else 0 : end]
+            for length in lengths.get(tail) or self._lengths(tail):
+                start = end - length
+                if start < 0:
+                    continue
                 token = unit[start:end]
-                if token in scores and self._stay_apart(last[start], token):
-                    counts.append(counts[start] + 1)
-                    last.append(token)
-                    break
+                if token in scores:
+                    pair = last[start], token
+                    apart = pairs.get(pair)
+                    if self._stay_apart(*pair) if apart is None else apart:
+                        counts.append(counts[start] + 1)
+                        last.append(token)
+                        break
             else:  # a character outside the vocabulary: one token for each byte, which never merge
                 counts.append(counts[-1] + len(unit[end - 1].encode()))
                 last.append("")
