@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heapreplace
@@ -38,21 +37,35 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.remembered, self.words = remembered, {}
-
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text``, without added special tokens, as little-endian 32-bit numbers."""
-        data = text.encode()
+        # A special string never joins the text around it, so many words can be encoded as one text.
+        added = self.tokenizer.get_added_tokens_decoder().items()
+        self.mark, self.mark_id = next((t.content, i) for i, t in added if t.special and t.content.startswith("<|"))
+
+    def _learn(self, words: list[bytes], together: int = 256) -> None:
+        """Remember the ids of new words."""
+        marked = [w for w in words if b"<|" in w]  # these may hold special strings themselves
+        plain = [w for w in words if b"<|" not in w] if marked else words
+        groups = [[w] for w in marked] + [plain[i : i + together] for i in range(0, len(plain), together)]
+        texts = [self.mark.join(w.decode() for w in group) for group in groups]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            ends = [*(np.flatnonzero(ids == self.mark_id) * 4).tolist(), ids.nbytes] if len(group) > 1 else [ids.nbytes]
+            data = ids.tobytes()
+            self.words.update((w, data[a:b]) for w, a, b in zip(group, [0, *(e + 4 for e in ends)], ends))
+
+    def encode_all(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text, without added special tokens, as little-endian 32-bit numbers."""
+        data = [text.encode() for text in texts]
         # The vocabulary lower-cases, so capitals share an entry; special strings keep theirs.
-        words = (data if b"<|" in data else data.lower()).split()
+        split = [(d if b"<|" in d else d.lower()).split() for d in data]
         if len(self.words) > self.remembered:
             self.words.clear()
-        found = list(map(self.words.get, words))
-        if None in found:
-            new = list({w for w, ids in zip(words, found) if ids is None})
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.words.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, encoded))
-            found = map(self.words.__getitem__, words)
-        return b"".join(found)
+        self._learn(list(set().union(*split).difference(self.words)))
+        return (b"".join(map(self.words.__getitem__, words)) for words in split)
+
+    def encode(self, text: str) -> bytes:
+        """The ids of one text."""
+        return next(self.encode_all([text]))
 
 
 @lru_cache(maxsize=2)
@@ -113,12 +126,12 @@ def _halves(ids: np.ndarray) -> bytes:
 
 def _pieces(tokenizer_file: str, capacity: int, unit: int, end_id: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = encoder(tokenizer_file).encode, np.array([end_id], "<u4").tobytes()
+        encode_all, end = encoder(tokenizer_file).encode_all, np.array([end_id], "<u4").tobytes()
         # Few texts at a time, as their ids take more room than they do.
         for batch in (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256)):
             rows = []
-            for place, text in enumerate(batch["text"].to_pylist()):
-                ids = np.frombuffer(encode(text or "") + end, "<u4")
+            for place, found in enumerate(encode_all([text or "" for text in batch["text"].to_pylist()])):
+                ids = np.frombuffer(found + end, "<u4")
                 tokens = len(ids)
                 full = tokens - tokens % capacity
                 cuts = sorted({*range(0, full + 1, capacity), full + (tokens - full) // unit * unit, tokens})
