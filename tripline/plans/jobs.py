@@ -194,7 +194,7 @@ def _endpoint_rows(spark: SparkSession, folder: str, provider: str) -> DataFrame
 def read_backend(spark: SparkSession, backends: dict, provider: str) -> DataFrame:
     """Read the daily table of the backend ``provider`` names; unknown providers are an error."""
     if provider not in backends:
-        raise ValueError(f"Invalid cloud provider: {provider!r}")
+        raise ValueError(f"no backend for provider {provider!r}")
     return read_table(spark, backends[provider])
 
 

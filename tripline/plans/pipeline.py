@@ -103,7 +103,7 @@ def transform_files(spark: SparkSession, paths: list[str], output: str) -> str:
     from tripline.sources.trips import scan_parquet
 
     if not paths:
-        raise ValueError("No file path provided to calculate analytics")
+        raise ValueError("the list of trip files is empty")
     base, name = output.rstrip("/").rsplit("/", 1)
     trips = scan_parquet(spark, paths, renames=PUBLISHED_FILE_RENAMES)
     return publish_parquet(rollup_with_ids(trips), base, name)

@@ -65,7 +65,7 @@ def backend_target(provider: str, table: str, dataset: str | None, root: str,
     elif provider == AWS:
         name = table
     else:
-        raise ValueError(f"Invalid cloud provider: {provider!r}")
+        raise ValueError(f"no backend for provider {provider!r}")
     if kind == "table":
         return Target.table(name, root)
     return Target.path(f"{root.rstrip('/')}/{name.replace('.', '/')}")
