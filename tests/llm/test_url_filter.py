@@ -54,8 +54,19 @@ def test_branches_with_pages_of_their_own_stay_apart_in_wide_hosts(spark):
 def test_deep_branches_stay_apart(spark):
     rules = (Rule("a.com/x/y/z/v/good/", False), Rule("a.com/x/y/z/v/bad/", True))
     rows = [f"http://{host}/x/y/z/v/{kind}/{i}" for host in ("a.com", "b.a.com") for kind in ("good", "bad") for i in range(20)]
-    rows += ["http://a.com/x/y/z", "http://a.com/p/q/r/s/t"]
+    rows += ["http://a.com/x/y/z", *["http://a.com/p/q/r/s/t"] * 5]
     found = judge_urls(spark.createDataFrame(list(enumerate(rows)), "page_id long, url string"), rules).collect()
     assert len(found) == len(rows)
     assert {r.template: r.share > 0.5 for r in found if "/v/" in r.path} == {"/x/y/z/v/good/**": False, "/x/y/z/v/bad/**": True}
     assert {r.template for r in found if "/v/" not in r.path} == {"/x/y/z", "/p/q/r/**"}
+
+
+def test_more_segments_beside_a_branch_change_no_verdict(spark):
+    rows = [f"http://shop.com/{lang}/{i}" for i in range(60) for lang in ("fr", "de")]
+    rows += [f"http://news.net/de/{i}" for i in range(4)] + [f"http://news.net/fr/{i}" for i in range(40)]
+    verdicts = []
+    for others in (2, 18, 19, 60):
+        more = [f"http://news.net/{chr(97 + i % 26)}{chr(97 + i // 26)}x/1" for i in range(others)]
+        found = judge_urls(spark.createDataFrame(list(enumerate(rows + more)), "page_id long, url string")).collect()
+        verdicts.append({(r.template, r.verdict) for r in found if r.path.startswith("/de/") and r.host == "news.net"})
+    assert verdicts == [{("/de/*", "block")}] * 4

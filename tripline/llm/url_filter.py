@@ -1,7 +1,7 @@
 """Judge URLs by rules, and by a tree of path templates where no rule fits.
 
-Per host, path segments with few pages among many others become wildcards, and
-sibling branches that the labelled pages don't tell apart are merged.  A template is rejected by
+Path segments that occur on few pages of all hosts become wildcards, and a host's sibling
+branches that the labelled pages don't tell apart are merged.  A template is rejected by
 its smoothed share of blocked pages.  Labels are the pages that a rule judges.
 """
 
@@ -51,13 +51,13 @@ def apply_rules(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
     return reduce(lambda a, b: F.greatest(a, b), fitting, F.lit(None).cast("struct<length:int,rule:string,block:boolean>"))
 
 
-def _with_level(rows: DataFrame, level: int, most: int, least: int) -> DataFrame:
+def _with_level(rows: DataFrame, level: int, least: int) -> DataFrame:
     """``rows`` with the segment at ``level`` added to their templates."""
     part = F.get("parts", F.lit(level))
     rows = rows.withColumn("part", F.when(part.rlike("[0-9]"), "*").otherwise(part))
     segments = rows.where("part <> '*'").groupBy("host", "template", "part").agg(F.sum("pages").alias("support"))
-    wide = segments.groupBy("host", "template").count().where(F.col("count") > most)
-    weak = segments.where(F.col("support") < least).join(wide, ["host", "template"], "left_semi").select("host", "template", "part", F.lit(True).alias("weak"))
+    rare = segments.groupBy("template", "part").agg(F.sum("support").alias("pages")).where(F.col("pages") < least)
+    weak = segments.join(rare, ["template", "part"], "left_semi").select("host", "template", "part", F.lit(True).alias("weak"))
     return (
         rows.join(weak, ["host", "template", "part"], "left")
         .withColumn("parent", F.when(F.col("part").isNull(), F.col("parent")).otherwise(F.col("template")))
@@ -66,18 +66,18 @@ def _with_level(rows: DataFrame, level: int, most: int, least: int) -> DataFrame
     )
 
 
-def with_templates(urls: DataFrame, levels: int, most: int, least: int) -> DataFrame:
+def with_templates(urls: DataFrame, levels: int, least: int) -> DataFrame:
     """Add ``parent`` and ``template``: the path with its variable segments as ``*``.
 
     ``urls`` has ``host``, ``path`` and counts.  Level by level, a segment becomes
-    a wildcard if it holds a digit, or if it has under ``least`` pages and its
-    place in the tree over ``most`` different segments.  Below ``levels``, a branch
+    a wildcard if it holds a digit, or if all hosts together have under ``least`` pages
+    with it in that place.  So no segment changes for what stands beside it.  Below ``levels``, a branch
     is followed for as long as it has both blocked and allowed pages; what
     follows then becomes one ``**``.
     """
     rows = urls.withColumn("parts", F.split(F.regexp_replace("path", "^/", ""), "/")).withColumn("template", F.lit("")).withColumn("parent", F.lit(""))
     for level in range(levels):
-        rows = _with_level(rows, level, most, least)
+        rows = _with_level(rows, level, least)
     done = []
     while True:
         rows = saved(rows)
@@ -96,7 +96,7 @@ def with_templates(urls: DataFrame, levels: int, most: int, least: int) -> DataF
         )
         if not more:
             return reduce(DataFrame.unionByName, done)
-        rows = _with_level(rows.where("mixed").drop("mixed"), levels, most, least)
+        rows = _with_level(rows.where("mixed").drop("mixed"), levels, least)
         levels += 1
 
 
@@ -129,7 +129,7 @@ def judge_templates(pages: DataFrame, weight: float = 5.0, z: float = 1.96) -> D
     )
 
 
-def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, levels: int = 3, most: int = 20, least: int = 5, reject: float = 0.5) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, levels: int = 3, least: int = 5, reject: float = 0.5) -> DataFrame:
     """Per page its ``host``, ``path``, fitting ``rule`` and ``verdict``, with the ``template`` and its ``share``.
 
     The longest fitting rule decides; without one, a page is blocked if its
@@ -138,14 +138,14 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, levels: int =
     repeated rows each give a row.  Pages are counted per path before any
     template is built, so a host of any size is spread over many tasks.  From
     ``least`` pages on, a segment's own pages weigh as much as what its share
-    leans to, so it keeps its name however many others there are.
+    leans to, so it keeps its name.
     """
     host, path = url_parts(F.col("url"))
     parted = pages.select("page_id", host.alias("host"), path.alias("path")).withColumn("found", apply_rules(F.col("host"), F.col("path"), rules))
     paths = parted.groupBy("host", "path").agg(
         F.count("*").alias("pages"), F.count("found").alias("labelled"), F.sum(F.coalesce(F.col("found.block").cast("int"), F.lit(0))).alias("blocked")
     )
-    templates = saved(with_templates(paths, levels, most, least))
+    templates = saved(with_templates(paths, levels, least))
     shares = judge_templates(templates)
     judged = templates.select("host", "path", "template").join(shares, ["host", "template"])
     blocked = F.coalesce("found.block", F.col("share") > reject)
