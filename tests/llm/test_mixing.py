@@ -75,3 +75,16 @@ def test_mixed_documents_keep_their_columns(spark):
     words = out.select(F.sum(F.size(F.split(F.trim("text"), r"\s+")))).first()[0]
     assert words == pytest.approx(sum(len((d[1] or "").split()) for d in corpus()), rel=0.1)
     assert mixed_documents(documents(spark, [])).count() == 0 and mix(documents(spark, [])).count() == 0
+
+
+def test_mixed_documents_hold_the_words_that_the_mix_takes(spark):
+    rng = random.Random(7)
+    # One source is a single long document, of which the mix takes less than half.
+    docs = [row(i, prose(rng, 50 + i), "b") for i in range(40)] + [row(100, prose(rng, 9000), "c"), row(101, "few words", "a")]
+    df, texts = documents(spark, docs), {d[0]: d[1] for d in docs}
+    want = {r.doc_id: r.taken for r in mix(df).collect() if r.taken}
+    got = Counter()
+    for r in mixed_documents(df).collect():
+        assert texts[r.doc_id].startswith(r.text) and r.n_chars == len(r.text)
+        got[r.doc_id] += len(r.text.split())
+    assert got == want and 0 < want[100] < 4500

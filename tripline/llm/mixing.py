@@ -111,17 +111,23 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), repeats: int =
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` as the mix takes them: each document as often as ``taken`` comes to, to the nearest whole copy.
+    """``docs`` as the mix takes them: whole copies, and a last one cut to the words that remain.
 
-    Documents that the mix takes less than half of, or that have no words, go.
+    A document's copies together have as many words as ``taken`` says; a cut copy keeps
+    the text up to its last word.  ``n_chars`` is counted anew.  Documents of which
+    the mix takes nothing, or that have no words, go.
     """
     copies = (
-        mix(docs, **options).groupBy("k1", "k2")
-        .agg(F.round(F.sum("taken") / F.greatest(F.max("size"), F.lit(1))).cast("int").alias("copies")).where("copies > 0")
+        mix(docs, **options).groupBy("k1", "k2").agg(F.sum("taken").alias("taken"), F.max("size").alias("size")).where("taken > 0")
+        .select("k1", "k2", F.expr("taken div size").alias("whole"), (F.col("taken") % F.col("size")).cast("int").alias("rest"))
     )
     first = Window.partitionBy("k1", "k2").orderBy("k1")
-    return (
+    taken = (
         packed(docs).join(copies, ["k1", "k2"])
         .withColumn("same", F.row_number().over(first)).where("same = 1")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("whole") + (F.col("rest") > 0).cast("int"))))
     )
+    worded = F.regexp_extract_all(F.col("row.text"), F.lit(f"[\\x20\\x09-\\x0D]*+{WORD}"), F.lit(0))
+    text = F.when(F.col("copy") <= F.col("whole"), F.col("row.text")).otherwise(F.array_join(F.slice(worded, F.lit(1), F.col("rest")), ""))
+    new = {"text": F.col("cut"), "n_chars": F.char_length("cut").cast("long")}
+    return taken.withColumn("cut", text).select(*(new[c].alias(c) if c in new else F.col(f"row.`{c}`") for c in docs.columns))
