@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 
 import pytest
@@ -14,6 +15,7 @@ from tripline.operators.requests import valid_analytics_requests
 from tripline.plans import jobs
 from tripline.sinks.tables import Target, read_table, replace_table
 from tripline.sources.tables import table
+from tripline.streaming.late_rows import read_late_rows, start_late_rows_stream
 from tripline.streaming.rollup_stream import start_rollup_stream
 from tripline.streaming.serve_stream import read_answers, start_request_stream
 
@@ -103,3 +105,23 @@ def test_empty_stream_gives_empty_results(spark, sf001, tmp_path):
     out = read_table_or_empty(spark, target, ROLLUP_SCHEMA)
     assert out.count() == 0 and out.columns == ["date", "passengers", "distance", "max_trip_distance"]
     assert read_answers(spark, str(tmp_path / "no-answers")).count() == 0
+
+
+def test_late_rows_of_a_repeated_batch_stay_the_same(spark, tmp_path):
+    # Made-up trips: each file is a batch; the second one's checkpoint entry is lost, so it runs again.
+    schema = "source_file string, tpep_pickup_datetime timestamp_ntz"
+
+    def arrive(name, *days):
+        rows = [(name, None if d is None else dt.datetime(2024, 1, d)) for d in days]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / "in" / name))
+        files = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(str(tmp_path / "in"))
+        start_late_rows_stream(files, str(tmp_path / "late"), str(tmp_path / "checkpoint")).awaitTermination()
+
+    arrive("a", 1, 1, 2, None)
+    arrive("b", 2, 2, 3, None)
+    report = [(1, "a", 4, 0, 0), (2, "b", 4, 2, 1)]
+    assert sorted(map(tuple, read_late_rows(spark, str(tmp_path / "late")).collect())) == report
+    for entry in ("1", ".1.crc"):
+        (tmp_path / "checkpoint" / "commits" / entry).unlink()
+    arrive("c", 3, 4)
+    assert sorted(map(tuple, read_late_rows(spark, str(tmp_path / "late")).collect())) == [*report, (3, "c", 2, 1, 1)]
