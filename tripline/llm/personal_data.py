@@ -162,7 +162,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
     ``spans`` lists ``kind:start:end`` (code points, end exclusive) of plain and
     disguised identifiers, by start and then kind; ``base_sha256`` is the SHA-256
-    of the same list of the plain ones.  A null text counts as empty, with no
+    of the same list of the plain ones.  A partly disguised identifier whose plain part
+    counts by itself is listed twice, as found and whole.  A null text counts as empty, with no
     spans; repeated rows each give a row.
     """
     @F.pandas_udf("n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string")
