@@ -7,6 +7,7 @@ places and the lines' lengths rule out most pairs; the rest are checked exactly.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from fractions import Fraction
 from math import log2
 
@@ -17,6 +18,8 @@ from tripline.llm.rows import packed, row_keys, saved, stored
 
 #: Words are counted in this many hashed buckets, so the table of counts has a fixed size.
 BUCKETS = 1 << 17
+#: Lines to look up again are marked in so many words of 64 bits.
+MARKS = 1 << 16
 
 
 def _split(line: Column) -> Column:
@@ -32,16 +35,21 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def rarity(docs: DataFrame) -> bytes:
-    """A letter for each bucket of hashed words: how often they occur, in steps of a quarter."""
+def _numbers(values: Iterable[int]) -> Column:
+    """A constant array of whole numbers, which Spark builds once for each query."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
+
+
+def rarity(docs: DataFrame) -> list[int]:
+    """A level for each bucket of hashed words: how often they occur, in steps of a quarter."""
     counts = (
         docs.select(F.explode(F.split(F.lower("text"), "[\\x20\\x09-\\x0D]+")).alias("w"))
-        .groupBy(F.pmod(F.hash("w"), F.lit(BUCKETS)).alias("bucket")).count().collect()
+        .groupBy(F.xxhash64("w").bitwiseAND(BUCKETS - 1).alias("bucket")).count().collect()
     )
-    levels = bytearray(b"\x01" * BUCKETS)
+    levels = [1] * BUCKETS
     for bucket, count in counts:
         levels[bucket] = min(127, 1 + round(3 * log2(count)))
-    return bytes(levels)
+    return levels
 
 
 def _alike(least: Fraction):
@@ -61,15 +69,19 @@ def _alike(least: Fraction):
     )
 
 
-def _in_buckets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``rows`` without most of those whose ``k1`` isn't in ``wanted``, to shuffle fewer texts.
+def _marked(key: Column, wanted: DataFrame) -> Column:
+    """False for most ``key`` that aren't in ``wanted`` (of one column), and true for all that are.
 
-    It marks hashed buckets in a table of fixed size, so no wanted row goes.
+    Keys share the bits of a table of fixed size, so this only saves work: a join
+    must follow.
     """
-    marks = bytearray(b"0" * BUCKETS)
-    for (bucket,) in wanted.select(F.pmod("k1", F.lit(BUCKETS)).cast("int")).distinct().collect():
-        marks[bucket] = ord("1")
-    return rows.where(F.substring(F.lit(bytes(marks)), F.pmod("k1", F.lit(BUCKETS)).cast("int") + 1, F.lit(1)) == F.lit(b"1"))
+    bit = F.pmod(F.col(wanted.columns[0]), F.lit(64 * MARKS))
+    words = [0] * MARKS
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    for place, bits in wanted.groupBy(F.floor(bit / 64).cast("int")).agg(F.bit_or(one)).collect():
+        words[place] = bits
+    mine = F.pmod(key, F.lit(64 * MARKS))
+    return F.getbit(F.get(_numbers(words), F.shiftright(mine, 6).cast("int")), (mine % 64).cast("int")) == 1
 
 
 def repeated_lines(docs: DataFrame, least: Fraction = Fraction(4, 5)) -> DataFrame:
@@ -80,56 +92,60 @@ def repeated_lines(docs: DataFrame, least: Fraction = Fraction(4, 5)) -> DataFra
     Lines without words match nothing; repeated rows count once here.
     """
     p, q = least.numerator, least.denominator
-    levels = F.lit(rarity(docs))
+    levels = _numbers(level << 56 for level in rarity(docs))
 
-    def place(word: Column) -> Column:
+    def place(h: Column) -> Column:
         """Rarest first; equal levels go by hash, so all lines use one order."""
-        level = F.ascii(F.substring(levels, F.pmod(F.hash(word), F.lit(BUCKETS)) + 1, F.lit(1)))
-        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.xxhash64(word).bitwiseAND((1 << 56) - 1))
+        return F.get(levels, h.bitwiseAND(BUCKETS - 1).cast("int")).bitwiseOR(F.shiftrightunsigned(h, 8))
 
-    words = F.sort_array(F.array_distinct(F.transform(_split(F.col("line")), place)))
-    ordered = _lines(docs).select("doc", "n", words.alias("words")).where(F.size("words") > 0)
+    words = F.sort_array(F.array_distinct(F.transform(F.transform(_split(F.col("line")), lambda w: F.xxhash64(w)), place)))
+    # Exploding an array of one keeps Spark from ordering the words again for each of their uses.
+    ordered = _lines(docs).select("doc", "n", F.explode(F.array(words)).alias("words")).where(F.size("words") > 0)
     size = F.size("words")
-    parity = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w.bitwiseAND(63).cast("int"))))
+    # A long is shifted by the lowest six bits of the number given.
+    parity = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(w))))
     lines = stored(ordered.select(
         F.struct("doc", "n").alias("line"), F.xxhash64("words").alias("set"), size.alias("size"), parity.alias("parity"),
         F.transform(F.slice("words", F.lit(1), (size - F.ceil(size * p / q) + 1).cast("int")), lambda w: F.hash(w)).alias("prefix"),
     ), "lines")
     # Lines of the same words match without a join; the first of them stands for all.
-    sets = stored(lines.groupBy("set", "size", "parity", "prefix").agg(F.min("line").alias("line")), "lines")
-    postings = sets.select("set", "size", "parity", F.posexplode("prefix").alias("at", "word"))
+    # Their numbers, fixed once written, take less room in a shuffle than hashes.  As
+    # ``id`` comes first, both sides of the join below are equal and are shuffled once.
+    merged = lines.groupBy("set", "size", "parity", "prefix").agg(F.min("line").alias("line"))
+    sets = stored(merged.select(F.monotonically_increasing_id().alias("id"), "*"), "lines")
+    postings = sets.select("id", "size", "parity", F.posexplode("prefix").alias("at", "word"))
     a, b = postings.alias("a"), postings.alias("b")
-    possible = saved(a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.set") != F.col("b.set")) & _alike(least), "left_semi").select("set").distinct())
+    possible = saved(a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.id") != F.col("b.id")) & _alike(least), "left_semi").select("id").distinct())
     # Only lines that may have a match are looked up in the texts again.
-    wanted = saved(sets.join(possible, "set").select("set", "line", "size", "parity", "prefix"))
-    by_doc = wanted.groupBy("line.doc.k1").agg(F.collect_list(F.struct("line.n", "set")).alias("lines"))
-    full = _in_buckets(docs.select("text", row_keys(docs["doc_id"], docs["text"])[0]), by_doc)
-    found = (
-        full.join(by_doc, "k1").select(F.split("text", "\n").alias("split"), F.explode("lines").alias("l"))
-        .select("l.set", F.array_distinct(F.transform(_split(F.get("split", F.col("l.n"))), lambda w: F.xxhash64(w))).alias("words")).dropDuplicates(["set"])
-    )
-    known = saved(wanted.join(found, "set"))
+    # Numbered in their order, they need no other key from here on.
+    wanted = stored(sets.join(possible, "id").drop("id").orderBy("line").select(F.monotonically_increasing_id().alias("id"), "*"), "lines")
+    marked = _marked(F.xxhash64("doc.k1", "n"), wanted.select(F.xxhash64("line.doc.k1", "line.n").alias("key")))
+    found = _lines(docs).where(marked).select(
+        F.struct("doc", "n").alias("line"), F.array_distinct(F.transform(_split(F.col("line")), lambda w: F.xxhash64(w))).alias("words"))
+    texts = saved(found.join(wanted.select("id", "line"), "line").select("id", "words").dropDuplicates(["id"]))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        """Sets of the pairs (``set``, ``other``) that are alike indeed."""
-        both = pairs.distinct().join(known.select("set", "words"), "set").join(
-            known.select(F.col("set").alias("other"), F.col("words").alias("others")), "other")
+        """Lines ``id`` of the pairs (``id``, ``other``) that are alike indeed."""
+        both = pairs.join(texts, "id").join(texts.select(F.col("id").alias("other"), F.col("words").alias("others")), "other")
         shared = F.size(F.array_intersect("words", "others"))
-        return both.where((p + q) * shared >= p * (F.size("words") + F.size("others"))).select("set").distinct()
+        return both.where((p + q) * shared >= p * (F.size("words") + F.size("others"))).select("id").distinct()
 
-    postings = known.select("set", "line", "size", "parity", F.posexplode("prefix").alias("at", "word"))
-    # First each line against the earliest with the same rare word, which settles large groups of near-copies in few pairs.
-    earliest = postings.groupBy("word").agg(F.min(F.struct("line", "set", "size", "parity", "at")).alias("b")).select("word", "b.*")
+    postings = wanted.select("id", "size", "parity", F.posexplode("prefix").alias("at", "word"))
+    # First each line against one earlier line: of the earliest with each of its rare words, the
+    # one whose parity bits are nearest. This settles large groups of near-copies in few pairs.
+    earliest = postings.groupBy("word").agg(F.min(F.struct("id", "size", "parity", "at")).alias("b")).select("word", "b.*")
 
     def near(left: DataFrame, right: DataFrame) -> DataFrame:
-        earlier = (F.col("a.word") == F.col("b.word")) & (F.col("a.line") > F.col("b.line"))
-        return left.alias("a").join(right.alias("b"), earlier & _alike(least)).select("a.set", F.col("b.set").alias("other"))
-
-    settled = saved(confirmed(near(postings, earliest)))
-    rest = confirmed(near(postings.join(settled, "set", "left_anti"), postings))
-    later = settled.unionAll(rest).withColumn("later", F.lit(True))
-    marked = lines.select("set", "line").join(sets.select("set", F.col("line").alias("first")), "set").join(later, "set", "left")
-    return marked.where((F.col("line") != F.col("first")) | F.col("later")).select("line.doc", "line.n")
+        earlier = (F.col("a.word") == F.col("b.word")) & (F.col("a.id") > F.col("b.id"))
+        apart = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))).alias("apart")
+        return left.alias("a").join(right.alias("b"), earlier & _alike(least)).select("a.id", F.col("b.id").alias("other"), apart)
+
+    nearest = near(postings, earliest).groupBy("id").agg(F.min(F.struct("apart", "other")).alias("b")).select("id", "b.other")
+    settled = saved(confirmed(nearest))
+    rest = confirmed(near(postings.join(settled, "id", "left_anti"), postings).select("id", "other").distinct())
+    later = wanted.join(settled.unionAll(rest), "id").select("set", F.lit(True).alias("later"))
+    firsts = sets.select("set", F.col("line").alias("first"))
+    return lines.select("set", "line").join(firsts, "set").join(later, "set", "left").where((F.col("line") != F.col("first")) | F.col("later")).select("line.doc", "line.n")
 
 
 def _with_removed(rows: DataFrame, docs: DataFrame, least: Fraction) -> DataFrame:
