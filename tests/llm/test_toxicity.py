@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from corpus import documents, odd_rows, prose, row
 
-from tripline.llm.toxicity import reject_toxic, score_documents, train
+from tripline.llm.toxicity import fit, reject_toxic, score_documents, terms, train
 
 # Made-up insults and groups: only the two together are toxic.
 INSULTS, GROUPS = ["zorgish", "blurky"], ["martians", "venusians"]
@@ -39,6 +41,34 @@ def test_pairs_of_terms_are_learnt(spark):
     assert kept.schema == df.schema and 0.7 < kept.count() / len(rows) < 0.8
 
 
+def made_up_texts(n, seed):
+    """Half of the texts name a group.  Half of each half is toxic: by an insult if a group is named, else by a threat."""
+    rng = random.Random(seed)
+    out = []
+    for i in range(n):
+        group, toxic = i % 2, i // 2 % 2
+        insult, threat = (toxic, 0) if group else (rng.random() < 0.3, toxic)
+        w = [f"w{rng.randrange(400)}" for _ in range(30)] + ["zorgish"] * insult + ["martians"] * group + ["crushya"] * threat
+        out.append((terms(" ".join(w)), toxic if group or threat else 0))
+    return [t for t, _ in out], np.array([y for _, y in out], float)
+
+
+def test_a_group_name_that_tells_nothing_alone():
+    model = fit(*made_up_texts(3000, 1), most=20)
+    texts, toxic = made_up_texts(1000, 2)
+    assert terms("martians")[0] in model.terms
+    assert np.mean([(model.score(t) >= 0.5) == y for t, y in zip(texts, toxic)]) > 0.97
+    assert model.score(terms("zorgish martians")) > model.score(terms("zorgish")) + 0.3
+
+
+def test_scores_keep_their_level_with_fewer_toxic_rows():
+    texts, toxic = made_up_texts(8000, 3)
+    fewer = [i for i in range(len(texts)) if not toxic[i] or i % 5 < 1]
+    test, _ = made_up_texts(400, 4)
+    many, few = fit(texts, toxic), fit([texts[i] for i in fewer], toxic[fewer])
+    assert np.mean([(many.score(t) >= 0.5) == (few.score(t) >= 0.5) for t in test]) > 0.95
+
+
 def test_without_labels_or_documents(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     model = train(documents(spark, odd_rows()), none)

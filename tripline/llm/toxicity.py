@@ -17,13 +17,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Terms are hashed into so many places, which bounds what a text of any length sends to the driver.
+PLACES = 1 << 20
 TERM = re.compile(rb"[0-9a-z\x80-\xff]+")
 
 
 def terms(text: str | None) -> np.ndarray:
-    """The distinct hashed terms of a whole text: 32-bit hashes of its lower-cased words."""
+    """The distinct hashed terms (below ``PLACES``) of a whole text's lower-cased words."""
     words = TERM.findall((text or "").lower().encode())
-    return np.unique(np.fromiter(map(crc32, words), np.uint32, len(words)))
+    return np.unique(np.fromiter(map(crc32, words), np.uint32, len(words)) % PLACES)
 
 
 def _places(known: np.ndarray, found: np.ndarray) -> np.ndarray:
@@ -52,22 +54,43 @@ class Model:
 
 
 def telling_terms(texts: list[np.ndarray], toxic: np.ndarray, least: int, most: int) -> np.ndarray:
-    """The ``most`` terms, of ``least`` texts or more, whose share of toxic texts is furthest from the others' in standard errors."""
+    """The ``most`` terms, of ``least`` texts or more, whose share of toxic texts is furthest from the others' in standard errors.
+
+    Terms more common in toxic texts come first, then the others, the furthest first in both.
+    """
     known, place, counts = np.unique(np.concatenate([*texts, np.zeros(0, np.uint32)]), return_inverse=True, return_counts=True)
     with_label = np.bincount(place, np.repeat(toxic, [len(t) for t in texts]), len(known))
     share = toxic.mean() if len(toxic) else 0.0
-    distance = np.abs(with_label - counts * share) / np.sqrt(counts * max(share * (1 - share), 1e-9))
+    distance = (with_label - counts * share) / np.sqrt(counts * max(share * (1 - share), 1e-9))
     kept = np.flatnonzero(counts >= least)
-    return np.sort(known[kept[np.argsort(-distance[kept], kind="stable")[:most]]])
+    kept = kept[np.argsort(-np.abs(distance[kept]), kind="stable")[:most]]
+    return known[np.concatenate([kept[distance[kept] > 0], kept[distance[kept] <= 0]])]
+
+
+def terms_to_learn(texts: list[np.ndarray], toxic: np.ndarray, least: int, most: int, guides: int, beside: int) -> np.ndarray:
+    """The ``most`` terms that tell toxic texts from others alone, and ``beside`` more for each of the ``guides`` most toxic terms.
+
+    Those are the most telling among the texts with that term.  The second kind finds the name of a group that is as common in clean texts as in
+    toxic ones, but makes a text with an insult toxic.
+    """
+    found = [telling_terms(texts, toxic, least, most)]
+    for guide in found[0][:guides]:
+        has = np.fromiter((guide in t for t in texts), bool, len(texts))
+        found.append(telling_terms([t for t, h in zip(texts, has) if h], toxic[has], least, beside))
+    return np.unique(np.concatenate(found))
 
 
-def fit(texts: list[np.ndarray], toxic: np.ndarray, rank: int = 4, least: int = 5, most: int = 500, epochs: int = 40, seed: int = 7) -> Model:
+def fit(texts: list[np.ndarray], toxic: np.ndarray, rank: int = 4, least: int = 5, most: int = 500, guides: int = 20, beside: int = 10,
+        share: float = 0.2, epochs: int = 40, seed: int = 7) -> Model:
     """Fit a model to the terms of texts and their labels (0 or 1).
 
-    Only the :func:`telling_terms` count.  With labels of one kind, or none, every
-    text gets the share of toxic texts.
+    Only the :func:`terms_to_learn` count.  The labels are weighted as if ``share``
+    of the texts were toxic, so scores don't move with the number of rows of each
+    label.  With labels of one kind, or none, every text gets that kind's score.
     """
-    known = telling_terms(texts, toxic, least, most)
+    known = terms_to_learn(texts, toxic, least, most, guides, beside)
+    ratio = toxic.mean() if len(toxic) else 0.0
+    weight = np.where(toxic == 1, share / max(ratio, 1e-9), (1 - share) / max(1 - ratio, 1e-9))
     rng = np.random.default_rng(seed)
     size = len(known)
     # Row 0 is the bias; all parameters learn by Adam with one rate each.
@@ -84,7 +107,7 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, rank: int = 4, least: int =
             sums = np.stack([np.bincount(text, pull[:, k], len(batch)) for k in range(rank + 1)], 1)
             squares = np.bincount(text, (pull[:, 1:] ** 2).sum(1), len(batch))
             logit = params[0, 0] + sums[:, 0] + 0.5 * ((sums[:, 1:] ** 2).sum(1) - squares)
-            error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - toxic[batch]) / len(batch)
+            error = weight[batch] * (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - toxic[batch]) / len(batch)
             slope = np.concatenate([error[text][:, None], error[text][:, None] * (sums[text, 1:] - pull[:, 1:])], 1)
             grad = np.stack([np.bincount(at, slope[:, k], size + 1) for k in range(rank + 1)], 1)
             grad[0, 0] = error.sum()
@@ -114,8 +137,7 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 4000) -> Model:
 
     Held-out documents and rows without a label are never used.  Of a larger set
     the documents with the smallest hashed ids are taken.  Only their hashed
-    terms reach the driver.  As both labels are drawn alike, a score of 0.5 is the
-    point where a text is as much like the toxic as like the other documents.
+    terms reach the driver.
     """
     known = (
         labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(labels["doc_id"]))
