@@ -18,8 +18,8 @@ from tripline.llm.rows import packed, row_keys, saved, stored
 
 #: Words are counted in this many hashed buckets, so the table of counts has a fixed size.
 BUCKETS = 1 << 17
-#: Lines to look up again are marked in so many words of 64 bits.
-MARKS = 1 << 16
+#: Lines that a join needs are marked in so many words of 64 bits.
+MARKS = 1 << 17
 
 
 def _split(line: Column) -> Column:
@@ -75,12 +75,12 @@ def _marked(key: Column, wanted: DataFrame) -> Column:
     Keys share the bits of a table of fixed size, so this only saves work: a join
     must follow.
     """
-    bit = F.pmod(F.col(wanted.columns[0]), F.lit(64 * MARKS))
+    bit = F.pmod(F.xxhash64(F.col(wanted.columns[0])), F.lit(64 * MARKS))
     words = [0] * MARKS
     one = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
     for place, bits in wanted.groupBy(F.floor(bit / 64).cast("int")).agg(F.bit_or(one)).collect():
         words[place] = bits
-    mine = F.pmod(key, F.lit(64 * MARKS))
+    mine = F.pmod(F.xxhash64(key), F.lit(64 * MARKS))
     return F.getbit(F.get(_numbers(words), F.shiftright(mine, 6).cast("int")), (mine % 64).cast("int")) == 1
 
 
@@ -126,7 +126,9 @@ def repeated_lines(docs: DataFrame, least: Fraction = Fraction(4, 5)) -> DataFra
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Lines ``id`` of the pairs (``id``, ``other``) that are alike indeed."""
-        both = pairs.join(texts, "id").join(texts.select(F.col("id").alias("other"), F.col("words").alias("others")), "other")
+        pairs = saved(pairs)
+        mine, others = (texts.where(_marked(F.col("id"), pairs.select(side))) for side in ("id", "other"))
+        both = pairs.join(mine, "id").join(others.select(F.col("id").alias("other"), F.col("words").alias("others")), "other")
         shared = F.size(F.array_intersect("words", "others"))
         return both.where((p + q) * shared >= p * (F.size("words") + F.size("others"))).select("id").distinct()
 
