@@ -124,9 +124,20 @@ def repeated_lines(docs: DataFrame, least: Fraction = Fraction(4, 5)) -> DataFra
         F.struct("doc", "n").alias("line"), F.array_distinct(F.transform(_split(F.col("line")), lambda w: F.xxhash64(w))).alias("words"))
     texts = saved(found.join(wanted.select("id", "line"), "line").select("id", "words").dropDuplicates(["id"]))
 
+    def bits(c: int) -> Column:
+        """64 parity bits of the quarter ``c`` of all words."""
+        mine = F.filter("words", lambda w: w.bitwiseAND(3) == c)
+        return F.aggregate(mine, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(w))))
+
+    # Four times the parity bits rule out most of the pairs left, before their words are shuffled.
+    sketches = saved(texts.select("id", F.size("words").alias("n"), *(bits(c).alias(f"bits{c}") for c in range(4))))
+
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Lines ``id`` of the pairs (``id``, ``other``) that are alike indeed."""
-        pairs = saved(pairs)
+        left, right = (sketches.select(*(F.col(c).alias(f"{c}{side}") for c in sketches.columns)) for side in (1, 2))
+        apart = sum(F.bit_count(F.col(f"bits{c}1").bitwiseXOR(F.col(f"bits{c}2"))) for c in range(4))
+        close = (p + q) * apart <= (q - p) * (F.col("n1") + F.col("n2"))
+        pairs = saved(pairs.join(left, F.col("id") == F.col("id1")).join(right, F.col("other") == F.col("id2")).where(close).select("id", "other"))
         mine, others = (texts.where(_marked(F.col("id"), pairs.select(side))) for side in ("id", "other"))
         both = pairs.join(mine, "id").join(others.select(F.col("id").alias("other"), F.col("words").alias("others")), "other")
         shared = F.size(F.array_intersect("words", "others"))
