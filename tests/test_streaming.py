@@ -125,3 +125,29 @@ def test_late_rows_of_a_repeated_batch_stay_the_same(spark, tmp_path):
         (tmp_path / "checkpoint" / "commits" / entry).unlink()
     arrive("c", 3, 4)
     assert sorted(map(tuple, read_late_rows(spark, str(tmp_path / "late")).collect())) == [*report, (3, "c", 2, 1, 1)]
+
+
+def test_many_small_files_are_upserted_together(spark, sf001, tmp_path, monkeypatch):
+    from tripline.streaming import rollup_stream
+
+    folder = tmp_path / "data"
+    split_into_files(spark, table(spark, sf001, "trip_records"), str(folder / "trip_records.parquet"), 12)
+    table(spark, sf001, "daily_trip_analytics").write.parquet(str(folder / "daily_trip_analytics.parquet"))
+    upserts, upsert_days = [], rollup_stream._upsert_days
+    monkeypatch.setattr(rollup_stream, "_upsert_days", lambda *args: (upserts.append(1), upsert_days(*args)))
+    out = jobs.stream_upsert_daily_table_job(spark, str(folder))
+    assert len(upserts) == 1
+    assert values(out.toPandas()) == values(jobs.stream_upsert_daily_table_job(spark, sf001).toPandas())
+
+
+def test_batches_write_few_files_whatever_the_shuffle(spark, sf001, tmp_path):
+    src, before = table(spark, sf001, "trip_records"), spark.conf.get("spark.sql.shuffle.partitions")
+    split_into_files(spark, src, str(tmp_path / "in"), 2)
+    stream = spark.readStream.schema(src.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        start_rollup_stream(stream, Target.path(str(tmp_path / "rollup")), str(tmp_path / "ckpt")).awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert read_table(spark, Target.path(str(tmp_path / "rollup"))).rdd.getNumPartitions() <= 8
+    assert len(list((tmp_path / "rollup" / "v00000002").glob("*.parquet"))) <= 8

@@ -538,8 +538,10 @@ def incremental_load_with_recompute_job(spark: SparkSession, folder: str) -> Dat
 
 # --- streams ----------------------------------------------------------------------------------
 
-def _stream_of(spark: SparkSession, folder: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A table of the data folder read as a file stream.
+def _stream_of(spark: SparkSession, folder: str, name: str, batch_bytes: int = 256 << 20) -> DataFrame:
+    """A table of the data folder read as a file stream, in batches of about ``batch_bytes``.
+
+    Their number grows with the data, not with the number of files it is kept in.
 
     A file stream watches a folder; the one-name glob (``[t]rip_records.parquet``)
     makes the data folder the watched base while matching only this table.
@@ -547,7 +549,7 @@ def _stream_of(spark: SparkSession, folder: str, name: str, files_per_batch: int
     path = table_path(folder, name)
     schema = spark.read.parquet(path).schema
     pattern = f"{folder.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 
 def stream_upsert_daily_table_job(spark: SparkSession, folder: str) -> DataFrame:
