@@ -6,7 +6,7 @@ import random
 
 from corpus import documents, odd_rows, prose, row, words
 
-from tripline.llm.line_dedup import removed_lines, without_repeated_lines
+from tripline.llm.line_dedup import BUCKETS, _marked, rarity, removed_lines, without_repeated_lines
 
 
 def brute(docs):
@@ -62,3 +62,10 @@ def test_a_large_group_of_near_copies(spark):
     docs = [row(i, " ".join([*base[: i % 19], f"x{i}", *base[i % 19 + 1 :]])) for i in range(300)]
     found = {r.doc_id: r.removed for r in removed_lines(documents(spark, docs)).collect()}
     assert found == brute(docs)
+
+
+def test_plans_stay_short(spark):
+    # Spark keeps several descriptions of each plan on the driver.
+    docs = documents(spark, corpus())
+    assert len(docs.where(_marked(docs["doc_id"], docs.select("doc_id")))._jdf.queryExecution().toString()) < 100_000
+    assert len(rarity(docs)) == BUCKETS and isinstance(rarity(docs), bytes)

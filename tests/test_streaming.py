@@ -151,3 +151,15 @@ def test_batches_write_few_files_whatever_the_shuffle(spark, sf001, tmp_path):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert read_table(spark, Target.path(str(tmp_path / "rollup"))).rdd.getNumPartitions() <= 8
     assert len(list((tmp_path / "rollup" / "v00000002").glob("*.parquet"))) <= 8
+
+
+def test_late_rows_are_written_without_joining_aggregations_in_one_task(spark, tmp_path, monkeypatch):
+    from tripline.streaming import late_rows
+
+    plans, publish = [], late_rows.publish_batch
+    monkeypatch.setattr(late_rows, "publish_batch", lambda df, *at: (plans.append(df._jdf.queryExecution().toString()), publish(df, *at))[1])
+    schema = "source_file string, tpep_pickup_datetime timestamp_ntz"
+    spark.createDataFrame([("a", dt.datetime(2024, 1, 1))], schema).write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema(schema).parquet(str(tmp_path / "in"))
+    start_late_rows_stream(stream, str(tmp_path / "late"), str(tmp_path / "checkpoint")).awaitTermination()
+    assert len(plans) == 2 and not any("Coalesce 1" in p or "Repartition 1, false" in p for p in plans)

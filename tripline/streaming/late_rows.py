@@ -3,7 +3,8 @@
 After each batch two small results are written under its number: the report, and the
 days seen so far (one row per calendar day).  A batch compares its days with those seen
 up to the batch before it, never with its own, so a batch that is processed again after
-a stop gives the same numbers, and what it wrote already stays.
+a stop gives the same numbers, and what it wrote already stays.  Each result becomes one
+file by a last shuffle: coalescing instead would run all groups' aggregations in one task.
 """
 
 from __future__ import annotations
@@ -44,9 +45,9 @@ def start_late_rows_stream(trips: DataFrame, folder: str, checkpoint: str, file_
         try:
             before = f"{folder}/days/batch={batch_id - 1}"
             seen = spark.read.parquet(before) if batch_id else spark.createDataFrame([], "date date")
-            publish_batch(late_rows(counts, seen, file_col).coalesce(1), f"{folder}/report", f"batch={batch_id}")
+            publish_batch(late_rows(counts, seen, file_col).repartition(1), f"{folder}/report", f"batch={batch_id}")
             days = seen.union(counts.where(F.col("date").isNotNull()).select("date")).distinct()
-            publish_batch(days.coalesce(1), f"{folder}/days", f"batch={batch_id}")
+            publish_batch(days.repartition(1), f"{folder}/days", f"batch={batch_id}")
         finally:
             counts.unpersist()
 
