@@ -49,9 +49,12 @@ def replay_upserts(initial: DataFrame, batches: DataFrame, keys: list[str], seq_
         has_null = has_null | F.col(k).isNull()
     values = [c for c in cols if c not in keys and c not in (fresh or {})]
     keyed = batches.where(~has_null)
-    latest = keyed.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(c) for c in values]), F.col(seq_col)).alias("_row")
-    ).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+    if values:
+        latest = keyed.groupBy(*keys).agg(
+            F.max_by(F.struct(*[F.col(c) for c in values]), F.col(seq_col)).alias("_row")
+        ).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+    else:  # rows of one key are equal, so none has to be chosen, which would sort them all
+        latest = keyed.select(*keys).distinct()
     unkeyed = batches.where(has_null).select(*keys, *values)
     new_rows = latest.unionByName(unkeyed)
     for name, expr in (fresh or {}).items():
