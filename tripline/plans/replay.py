@@ -22,7 +22,7 @@ from tripline.functions.ids import random_row_id
 from tripline.operators.loads import replay_upserts
 from tripline.operators.requests import month_manifest, with_host_status
 from tripline.operators.rollup import combine_partials, daily_partials, finish_rollup
-from tripline.schemas import ALL_VALUE_KEYS, STORED_COLUMNS
+from tripline.schemas import ALL_VALUE_KEYS, MEASURES, STORED_COLUMNS
 from tripline.workspace import shared_root
 
 
@@ -58,9 +58,15 @@ def rollup_per_run(valid_runs: DataFrame, catalog: DataFrame, partials: DataFram
     ``partials`` are per (file, day), from ``file_day_partials``.  Each run's
     rows are the trip rows of its fetched months; the requested dates never
     filter rows.  Runs with no fetched month or no trips give no rows.
+
+    Runs that fetch the same files share one rollup, so what is added up grows with
+    the ranges asked for, not with the number of runs.
     """
-    joined = fetched_months(valid_runs, catalog, base_url).join(partials, "file_name")
-    return finish_rollup(combine_partials(joined, ["run_id"]), ["run_id"])
+    runs = fetched_months(valid_runs, catalog, base_url).groupBy("run_id").agg(F.sort_array(F.collect_list("file_name")).alias("files"))
+    fetched = runs.select("files").distinct().select("files", F.explode("files").alias("file_name"))
+    rolled = finish_rollup(combine_partials(fetched.join(partials, "file_name"), ["files"]), ["files"])
+    days = rolled.groupBy("files").agg(F.collect_list(F.struct("date", *MEASURES)).alias("days"))
+    return runs.join(days, "files").select("run_id", F.inline("days"))
 
 
 def runs_with_trips(valid_runs: DataFrame, catalog: DataFrame, partials: DataFrame, base_url: str) -> DataFrame:
