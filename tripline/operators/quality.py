@@ -67,15 +67,19 @@ def days_split_across_files(df: DataFrame, file_col: str = "source_file", ts_col
 def repeated_rows_per_file(df: DataFrame, file_col: str = "source_file") -> DataFrame:
     """Per file: all rows, distinct rows (NULLs equal) and the repeats between them.
 
-    Grouping on every column treats NULLs as equal, and map-side partial
-    aggregation collapses copies before the shuffle.
+    Rows are first counted by a hash, which takes a fraction of the room of whole rows.
+    Only those that share their hash with another row are then compared in full, so the
+    result is exact.
     """
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
-    return distinct_rows.groupBy(file_col).agg(
-        F.sum("copies").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        (F.sum("copies") - F.count(F.lit(1))).alias("repeated_rows"),
-    )
+    hashed = df.withColumn("_hash", F.xxhash64(*df.columns))
+    counts = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("n"))
+    shared = counts.where(F.col("n") > 1).select("_hash")
+    copies = hashed.join(shared, "_hash", "left_semi").groupBy(*df.columns).agg((F.count(F.lit(1)) - 1).alias("more"))
+    repeats = copies.groupBy(file_col).agg(F.sum("more").alias("rows"), F.lit(True).alias("repeat"))
+    every = df.groupBy(file_col).agg(F.count(F.lit(1)).alias("rows"), F.lit(False).alias("repeat"))
+    rows, repeated = (F.coalesce(F.sum(F.when(F.col("repeat") == side, F.col("rows"))), F.lit(0)) for side in (False, True))
+    return every.unionByName(repeats).groupBy(file_col).agg(
+        rows.alias("rows"), (rows - repeated).alias("distinct_rows"), repeated.alias("repeated_rows"))
 
 
 def stored_duplicate_days(daily: DataFrame) -> DataFrame:
