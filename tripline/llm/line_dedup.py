@@ -7,7 +7,6 @@ places and the lines' lengths rule out most pairs; the rest are checked exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from fractions import Fraction
 from math import log2
 
@@ -35,21 +34,19 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _numbers(values: Iterable[int]) -> Column:
-    """A constant array of whole numbers, which Spark builds once for each query."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
+def rarity(docs: DataFrame) -> bytes:
+    """A level for each bucket of hashed words: how often they occur, in steps of a quarter.
 
-
-def rarity(docs: DataFrame) -> list[int]:
-    """A level for each bucket of hashed words: how often they occur, in steps of a quarter."""
+    One byte for each, as Spark repeats a constant in every description of a plan that it keeps.
+    """
     counts = (
         docs.select(F.explode(F.split(F.lower("text"), "[\\x20\\x09-\\x0D]+")).alias("w"))
         .groupBy(F.xxhash64("w").bitwiseAND(BUCKETS - 1).alias("bucket")).count().collect()
     )
-    levels = [1] * BUCKETS
+    levels = bytearray([1]) * BUCKETS
     for bucket, count in counts:
         levels[bucket] = min(127, 1 + round(3 * log2(count)))
-    return levels
+    return bytes(levels)
 
 
 def _alike(least: Fraction):
@@ -76,12 +73,14 @@ def _marked(key: Column, wanted: DataFrame) -> Column:
     must follow.
     """
     bit = F.pmod(F.xxhash64(F.col(wanted.columns[0])), F.lit(64 * MARKS))
-    words = [0] * MARKS
     one = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
-    for place, bits in wanted.groupBy(F.floor(bit / 64).cast("int")).agg(F.bit_or(one)).collect():
-        words[place] = bits
+    set_bits = wanted.groupBy(F.floor(bit / 64).alias("place")).agg(F.bit_or(one).alias("bits"))
+    every = wanted.sparkSession.range(MARKS).select(F.col("id").alias("place"), F.lit(0).cast("long").alias("bits"))
+    words = set_bits.unionAll(every).groupBy("place").agg(F.bit_or("bits").alias("bits"))
+    # A subquery's value, unlike a constant, isn't part of the plan's description.
+    table = words.agg(F.sort_array(F.collect_list(F.struct("place", "bits")))["bits"].alias("bits")).scalar()
     mine = F.pmod(F.xxhash64(key), F.lit(64 * MARKS))
-    return F.getbit(F.get(_numbers(words), F.shiftright(mine, 6).cast("int")), (mine % 64).cast("int")) == 1
+    return F.getbit(F.get(table, F.shiftright(mine, 6).cast("int")), (mine % 64).cast("int")) == 1
 
 
 def repeated_lines(docs: DataFrame, least: Fraction = Fraction(4, 5)) -> DataFrame:
@@ -92,11 +91,12 @@ def repeated_lines(docs: DataFrame, least: Fraction = Fraction(4, 5)) -> DataFra
     Lines without words match nothing; repeated rows count once here.
     """
     p, q = least.numerator, least.denominator
-    levels = _numbers(level << 56 for level in rarity(docs))
+    levels = F.lit(rarity(docs))
 
     def place(h: Column) -> Column:
         """Rarest first; equal levels go by hash, so all lines use one order."""
-        return F.get(levels, h.bitwiseAND(BUCKETS - 1).cast("int")).bitwiseOR(F.shiftrightunsigned(h, 8))
+        level = F.ascii(F.substring(levels, h.bitwiseAND(BUCKETS - 1).cast("int") + 1, F.lit(1)).cast("string"))
+        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
 
     words = F.sort_array(F.array_distinct(F.transform(F.transform(_split(F.col("line")), lambda w: F.xxhash64(w)), place)))
     # Exploding an array of one keeps Spark from ordering the words again for each of their uses.
