@@ -11,7 +11,7 @@ import numpy as np
 from corpus import documents, odd_rows, prose, row
 from tokenizers import Tokenizer
 
-from tripline.llm.packing import fill_windows, ids_crc32, near_equal_windows, pack_documents
+from tripline.llm.packing import WordEncoder, fill_windows, ids_crc32, near_equal_windows, pack_documents
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -59,6 +59,15 @@ def test_sequences_can_be_read_back_without_the_texts(spark):
     assert ids == {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 2] for i, t in texts.items()}
 
 
+def test_a_word_is_encoded_once_whatever_punctuation_follows():
+    texts = ["One, one. ONE!!", "", " été, don't <|endoftext|>, end.<|endoftext|> x", "…. a≠b '' a'.s 12,3\u00a0é\u0301, \u0130."]
+    encoder, tokenizer = WordEncoder(FILE), Tokenizer.from_file(FILE)
+    assert [e.tolist() for e in encoder.encode_all(texts)] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    encoder.words.clear()
+    encoder.encode(texts[0])
+    assert set(encoder.words) - {""} == {"one", ",", ".", "!!"}
+
+
 def test_little_padding(spark):
     rng = random.Random(4)
     docs = [row(i, prose(rng, int(rng.lognormvariate(4.5, 1)) + 1)) for i in range(300)]

@@ -10,25 +10,34 @@ is over capacity, the group gets another window.
 from __future__ import annotations
 
 import os
+import re
+import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heapreplace
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tripline.llm.rows import stored
 
+#: Small letters of ASCII and Latin-1, which no normaliser changes.
+LETTERS = re.compile("[a-zß-öø-ÿ]+")
+#: Each byte as 1 if it is a small ASCII letter, 2 if it is ASCII punctuation, else 0.
+KINDS = bytes((chr(i) in string.ascii_lowercase) + 2 * (chr(i) in string.punctuation) for i in range(256))
+
 
 class WordEncoder:
     """Ids of texts under a vocabulary that never joins text across white space.
 
-    Encodings of up to ``remembered`` words are kept, as 32-bit ids.
+    Encodings of up to ``remembered`` words are kept, as 32-bit ids.  If the vocabulary
+    also keeps letters and punctuation apart and marks the last id of a word, the
+    punctuation after a word counts as a word of its own.
     """
 
     def __init__(self, tokenizer_file: str, remembered: int = 1_000_000):
@@ -40,32 +49,71 @@ class WordEncoder:
         # A special string never joins the text around it, so many words can be encoded as one text.
         added = self.tokenizer.get_added_tokens_decoder().items()
         self.mark, self.mark_id = next((t.content, i) for i, t in added if t.special and t.content.startswith("<|"))
+        split, suffix = self.tokenizer.pre_tokenizer, getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.apart = bool(suffix and split) and len(split.pre_tokenize_str("aé,!")) == 2
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        if self.apart:
+            self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
 
-    def _learn(self, words: list[bytes], together: int = 256) -> None:
+    def _learn(self, words: list[str]) -> None:
         """Remember the ids of new words."""
-        marked = [w for w in words if b"<|" in w]  # these may hold special strings themselves
-        plain = [w for w in words if b"<|" not in w] if marked else words
+        letters = [w for w in words if LETTERS.fullmatch(w)] if self.apart else []
+        self._learn_letters(letters)
+        self._learn_any([*set(words).difference(letters)])
+
+    def _learn_letters(self, words: list[str], together: int = 256) -> None:
+        """Remember the ids of words of letters: each ends in the only id that is marked as a last one."""
+        groups = [words[i : i + together] for i in range(0, len(words), together)]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast([*map(" ".join, groups)], add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            ends, data = ((np.flatnonzero(self.last[ids]) + 1) * 4).tolist(), ids.tobytes()
+            self.words.update((w, data[a:b]) for w, a, b in zip(group, [0, *ends[:-1]], ends, strict=True))
+
+    def _learn_any(self, words: list[str], together: int = 256) -> None:
+        """Remember the ids of words of any kind, set apart by a special string."""
+        marked = [w for w in words if "<|" in w]  # these may hold special strings themselves
+        plain = [w for w in words if "<|" not in w] if marked else words
         groups = [[w] for w in marked] + [plain[i : i + together] for i in range(0, len(plain), together)]
-        texts = [self.mark.join(w.decode() for w in group) for group in groups]
-        for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast([*map(self.mark.join, groups)], add_special_tokens=False)):
             ids = np.array(found.ids, "<u4")
             ends = [*(np.flatnonzero(ids == self.mark_id) * 4).tolist(), ids.nbytes] if len(group) > 1 else [ids.nbytes]
             data = ids.tobytes()
             self.words.update((w, data[a:b]) for w, a, b in zip(group, [0, *(e + 4 for e in ends)], ends))
 
-    def encode_all(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text, without added special tokens, as little-endian 32-bit numbers."""
-        data = [text.encode() for text in texts]
+    def _split(self, texts: list[str]) -> pa.ListArray:
+        """The words of each text."""
         # The vocabulary lower-cases, so capitals share an entry; special strings keep theirs.
-        split = [(d if b"<|" in d else d.lower()).split() for d in data]
+        data = [d if b"<|" in d else d.lower() for d in map(str.encode, texts)]
+        ends, joined = np.cumsum([0, *map(len, data)]), b"".join(data)
+        if self.apart:
+            kinds = np.frombuffer(joined.translate(KINDS), np.uint8)
+            cuts = np.flatnonzero((kinds[:-1] == 1) & (kinds[1:] == 2)) + 1
+            special = np.array([b"<|" in d for d in data])
+            cuts = cuts[~special[np.searchsorted(ends, cuts, "right") - 1]] if special.any() else cuts
+            joined = np.insert(np.frombuffer(joined, np.uint8), cuts, ord(" ")).tobytes()
+            ends = ends + np.searchsorted(cuts, ends)
+        parted = pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(joined)])
+        return pc.ascii_split_whitespace(parted)
+
+    def encode_all(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text, without added special tokens, as little-endian 32-bit numbers."""
+        split = self._split(texts)
+        coded = split.values.dictionary_encode()
+        words, place = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
         if len(self.words) > self.remembered:
             self.words.clear()
-        self._learn(list(set().union(*split).difference(self.words)))
-        return (b"".join(map(self.words.__getitem__, words)) for words in split)
-
-    def encode(self, text: str) -> bytes:
+        self._learn([w for w in words if w not in self.words])
+        known = [*map(self.words.__getitem__, words)]
+        ids, lengths = np.frombuffer(b"".join(known), "<u4"), np.fromiter(map(len, known), np.int64, len(known)) // 4
+        # Each word's ids are copied from where they lie in ``ids`` to the end of the word before it.
+        ends = np.concatenate([[0], np.cumsum(lengths[place])])
+        shift = (np.cumsum(lengths) - lengths)[place] - ends[:-1]
+        found = ids[np.repeat(shift, lengths[place]) + np.arange(ends[-1])]
+        return np.split(found, ends[split.offsets.to_numpy()[1:-1]])
+
+    def encode(self, text: str) -> np.ndarray:
         """The ids of one text."""
-        return next(self.encode_all([text]))
+        return self.encode_all([text])[0]
 
 
 @lru_cache(maxsize=2)
@@ -126,12 +174,12 @@ def _halves(ids: np.ndarray) -> bytes:
 
 def _pieces(tokenizer_file: str, capacity: int, unit: int, end_id: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_all, end = encoder(tokenizer_file).encode_all, np.array([end_id], "<u4").tobytes()
+        encode_all, end = encoder(tokenizer_file).encode_all, np.array([end_id], "<u4")
         # Few texts at a time, as their ids take more room than they do.
         for batch in (b.slice(i, 256) for b in batches for i in range(0, b.num_rows, 256)):
             rows = []
             for place, found in enumerate(encode_all([text or "" for text in batch["text"].to_pylist()])):
-                ids = np.frombuffer(found + end, "<u4")
+                ids = np.concatenate([found, end])
                 tokens = len(ids)
                 full = tokens - tokens % capacity
                 cuts = sorted({*range(0, full + 1, capacity), full + (tokens - full) // unit * unit, tokens})
@@ -156,12 +204,16 @@ def _pack_group(capacity: int):
         window[full] = windows + np.arange(full.sum())
         ids = [np.frombuffer(h, "<u2").reshape(2, -1).T.ravel() for h in pieces["halves"].to_pylist()]
         ends = np.concatenate([[0], np.cumsum(lengths)])
+        order = np.argsort(window, kind="stable")
+        before, sorted_window = np.cumsum(lengths[order]) - lengths[order], window[order]
+        offset = np.zeros(len(pieces), np.int64)
+        offset[order] = before - before[np.searchsorted(sorted_window, sorted_window)]
         return pa.table({
             "doc_id": pieces["doc_id"], "start": pieces["start"], "length": pieces["length"],
             "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids).view("<i4"))),
             "doc_tokens": pieces["doc_tokens"],
             "sequence_id": pa.array(pieces["pack"].to_numpy() * (1 << 32) + window),
-            "offset": pa.array(pd.Series(lengths).groupby(window).cumsum().to_numpy() - lengths),
+            "offset": pa.array(offset),
         })
 
     return pack
