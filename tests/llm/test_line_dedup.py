@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from corpus import documents, odd_rows, prose, row, words
 
-from tripline.llm.line_dedup import BUCKETS, _marked, rarity, removed_lines, without_repeated_lines
+from tripline.llm.line_dedup import BUCKETS, _marked, _split, rarity, removed_lines, without_repeated_lines
 
 
 def brute(docs):
@@ -69,3 +71,15 @@ def test_plans_stay_short(spark):
     docs = documents(spark, corpus())
     assert len(docs.where(_marked(docs["doc_id"], docs.select("doc_id")))._jdf.queryExecution().toString()) < 100_000
     assert len(rarity(docs)) == BUCKETS and isinstance(rarity(docs), bytes)
+
+
+def test_words_end_at_any_space(spark):
+    lines = ["One  two three ", "one\ttwo \x0b three\x0c", " ", "", "a\u00a0b c\r", None]
+    rows = spark.createDataFrame([(x,) for x in lines], "line string").select(_split(F.col("line")).alias("w")).collect()
+    assert [r.w for r in rows] == [["one", "two", "three"], ["one", "two", "three"], [], [], ["a\u00a0b", "c"], None]
+
+
+def test_marks_are_gathered_in_one_shuffle(spark):
+    docs = documents(spark, corpus())
+    plan = docs.where(_marked(docs["doc_id"], docs.select("doc_id")))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1

@@ -23,7 +23,10 @@ MARKS = 1 << 17
 
 def _split(line: Column) -> Column:
     """Words of a line, in lower case."""
-    return F.array_remove(F.split(F.lower(line), "[\\x20\\x09-\\x0D]+"), "")
+    line = F.lower(line)
+    # Most lines only have spaces, and cutting at one character takes less time than at a pattern.
+    cut = F.when(line.rlike("[\\x09-\\x0D]"), F.split(line, "[\\x20\\x09-\\x0D]+")).otherwise(F.split(line, " "))
+    return F.array_remove(cut, "")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -40,7 +43,7 @@ def rarity(docs: DataFrame) -> bytes:
     One byte for each, as Spark repeats a constant in every description of a plan that it keeps.
     """
     counts = (
-        docs.select(F.explode(F.split(F.lower("text"), "[\\x20\\x09-\\x0D]+")).alias("w"))
+        docs.select(F.explode(_split(F.replace(F.col("text"), F.lit("\n"), F.lit(" ")))).alias("w"))
         .groupBy(F.xxhash64("w").bitwiseAND(BUCKETS - 1).alias("bucket")).count().collect()
     )
     levels = bytearray([1]) * BUCKETS
@@ -74,9 +77,9 @@ def _marked(key: Column, wanted: DataFrame) -> Column:
     """
     bit = F.pmod(F.xxhash64(F.col(wanted.columns[0])), F.lit(64 * MARKS))
     one = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
-    set_bits = wanted.groupBy(F.floor(bit / 64).alias("place")).agg(F.bit_or(one).alias("bits"))
+    marks = wanted.select(F.floor(bit / 64).alias("place"), one.alias("bits"))
     every = wanted.sparkSession.range(MARKS).select(F.col("id").alias("place"), F.lit(0).cast("long").alias("bits"))
-    words = set_bits.unionAll(every).groupBy("place").agg(F.bit_or("bits").alias("bits"))
+    words = marks.unionAll(every).groupBy("place").agg(F.bit_or("bits").alias("bits"))
     # A subquery's value, unlike a constant, isn't part of the plan's description.
     table = words.agg(F.sort_array(F.collect_list(F.struct("place", "bits")))["bits"].alias("bits")).scalar()
     mine = F.pmod(F.xxhash64(key), F.lit(64 * MARKS))
