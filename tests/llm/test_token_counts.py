@@ -10,10 +10,10 @@ import sentencepiece
 from corpus import documents, odd_rows, prose, row
 from pyspark.sql import functions as F
 
-from tripline.llm.token_counts import chars_within, counter, prefix_counts, token_totals, tokens_of_prefix
+from tripline.llm.token_counts import PrefixCounter, chars_within, counter, prefix_counts, token_totals, tokens_of_prefix
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-TEXTS = ["", " ", "  a  b ", "the quick brown fox", "x\n\n\ty", "é½Ａ ﬁ", "▁▁a ▁", "</s><s> <0x0A>", "aaaaaaaaaaaaaaaaaaaaaaaa", "\u0000 ﷽ 日本語のテキスト", "1234567890 3.14", prose(random.Random(1), 40)]
+TEXTS = ["", " ", "  a  b ", "the quick brown fox", "x\n\n\ty", "é½Ａ ﬁ", "▁▁a ▁", "</s><s> <0x0A>", "aaaaaaaaaaaaaaaaaaaaaaaa", "\u0000 ﷽ 日本語のテキスト", "1234567890 3.14", "x²).½a 3b_c e\u0301,a \n\nb", prose(random.Random(1), 40)]
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +26,22 @@ def test_every_prefix_has_the_count_of_its_own_encoding(model, text):
     assert counter(MODEL).prefixes(text).tolist() == [len(model.encode(text[:k])) for k in range(len(text) + 1)]
 
 
+def test_a_word_is_counted_once_whatever_stands_beside_it():
+    count = PrefixCounter(MODEL)
+    count.totals("word, word. word\n(word) word", 100)
+    assert {u for u in count.units if "word" in u} == {"▁word", "word"}
+
+
+def test_units_keep_every_piece_of_the_vocabulary_whole():
+    count = PrefixCounter(MODEL)
+    assert count._splitter()("▁ab,c▁▁1▁") == ["▁ab", ",", "c", "▁▁1", "▁"]
+    count.scores = {"b,": 0.0}
+    assert count._splitter()("▁ab,c▁▁1▁") == ["▁ab,c", "▁▁1", "▁"]
+    count.scores = {"b▁c": 0.0}
+    with pytest.raises(ValueError):
+        count._splitter()
+
+
 @pytest.mark.parametrize("limit", [0, 1, 5, 17, 60])
 def test_longest_prefix_within_a_limit(model, limit):
     for text in TEXTS:

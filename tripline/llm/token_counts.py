Count the tokens of a word once, whatever punctuation stands beside it

Symptom: op3_token_counts takes over 1,000 CPU seconds for each GB of text, nearly all in Python.
Evidence: Most of the time goes into words not seen before, and "word", "word," and "word.\n" each counted as a new one.
Fix: Cut texts between letters and other characters too, if every piece of the vocabulary stays whole; otherwise only at spaces, as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1262 -> 916 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 103 -> 74 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 10272 -> 7722 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 228 -> 180 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 486 -> 417 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 41 -> 33 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -27,8 +27,9 @@ SPACE = "▁"
 class PrefixCounter:
     """Token counts of prefixes under one sentencepiece byte-pair vocabulary.
 
-    No piece of such a vocabulary has a space after other characters, so a text
-    falls into units (spaces, then other characters) that encode on their own.
+    A text falls into units that encode on their own, as no piece of the vocabulary
+    reaches from one into the next: spaces, then either letters or other characters.
+    If there are pieces with letters and other characters, only spaces part units.
     Counts of up to ``remembered`` short units are kept for the next texts.
     """
 
@@ -41,8 +42,7 @@ class PrefixCounter:
             model.id_to_piece(i): model.get_score(i)
             for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))
         }
-        if any(SPACE in p.lstrip(SPACE) for p in self.scores):
-            raise ValueError("this vocabulary has pieces that span words")
+        self.split = self._splitter()
         if model.encode("Ａ  ½", out_type=str)[-1:] == ["2"] or model.encode("a  b ", out_type=str)[-1:] != [SPACE]:
             raise ValueError("this vocabulary rewrites texts before it encodes them")
         # Lengths of the tokens that end in given characters, longest first, so that few are tried.
@@ -53,7 +53,17 @@ class PrefixCounter:
         self.pairs: dict[tuple[str, str], bool] = {}
         self.units: dict[str, tuple[int, ...]] = {}
         self.remembered = remembered
-        self.split = re.compile(f"{SPACE}+[^{SPACE}]*+|[^{SPACE}]++").findall
+
+    def _splitter(self):
+        """What cuts a text into units: the finest way that leaves every piece whole."""
+        digits = {c for p in self.scores for c in p if c.isnumeric() and not c.isalpha()}  # such as ², which isn't in \d
+        other = "\\W\\d_" + "".join(sorted(digits))
+        words_alone = f"{SPACE}*+(?:[^{other}]++|(?:[{other}](?<!{SPACE}))++)|{SPACE}++"
+        for pattern in (words_alone, f"{SPACE}+[^{SPACE}]*+|[^{SPACE}]++"):
+            split = re.compile(pattern).findall
+            if all(len(split(p)) == 1 for p in self.scores):
+                return split
+        raise ValueError("this vocabulary has pieces that span words")
 
     def _stay_apart(self, a: str, b: str) -> bool:
         """Whether the encoding of ``a + b`` is just ``a`` (if not empty) and ``b``."""
