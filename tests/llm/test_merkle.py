@@ -38,6 +38,14 @@ def test_odd_rows(spark):
     assert fingerprints(documents(spark, [])).collect() == []
 
 
+def test_each_text_is_cut_into_its_tree_once(spark):
+    def cuts(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count(PIECE)
+
+    docs = documents(spark, [row(1, "a b"), row(2, "c d")])
+    assert cuts(fingerprints(docs)) == 3 * cuts(docs.select(tree(F.col("text")).alias("tree"))) > 0  # a text, its edited version and the next text
+
+
 @pytest.mark.parametrize("pattern", [SECTION, PARAGRAPH, PIECE])
 def test_branches_hold_every_character(spark, pattern):
     texts = [" a\n\n\nb c\n \nd", "\n\n", "  ", "x" * 5000, "one\u00a0two\tthree \r\n", "é\n" * 50, "\n" * 100_000, "a" + "\n \t" * 50_000 + "\nb", prose(random.Random(1), 90)]

Cut the next document into its tree once for its fingerprint

Symptom: op9_merkle_fingerprints takes over 1,000 CPU seconds for each GB of text.
Evidence: The stage that fingerprints each next document takes 241 task seconds on 0.51 GB, nearly as much as the stage with two fingerprints a row (260), as its plan cuts the text into a tree again for each of four uses.
Fix: Make that tree a column of its own before the fingerprint reads it, as the other two trees already are.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1058 -> 885 s, shuffle 1.07 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 35 -> 31 s, peak JVM execution memory of a task 171 -> 171 MB; at 6 GB of input CPU 7724 -> 5870 s, shuffle 10.64 -> 10.64 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 0.6 GB of input CPU 524 -> 537 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 104 -> 104 MB.

@@ -126,7 +126,8 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     heads = (
         links.join(rows.select(F.col("k1").alias("n1"), F.col("k2").alias("n2"), F.col("text").alias("next_text")), ["n1", "n2"])
         .select("doc_id", "k1", "k2", "n_chars", "n1", "n2", F.substring("next_text", F.lit(1), quarter).alias("head"),
-                fingerprint(tree(F.col("next_text"))).alias("next_fingerprint"))
+                tree(F.col("next_text")).alias("next"))  # a column of its own, as a fingerprint reads its tree several times
+        .select("doc_id", "k1", "k2", "n_chars", "n1", "n2", "head", fingerprint(F.col("next")).alias("next_fingerprint"))
         .dropDuplicates(["k1", "k2", "n1", "n2"])
     )
     edited = F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - quarter).cast("int")), "head")
