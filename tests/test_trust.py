@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from tripline.operators.trust import set_aside, trusted_rollup
+from tripline.operators.trust import repeated_copies, set_aside, trusted_rollup
 from tripline.schemas import TRIP_SCHEMA
 
 FILE = "yellow_tripdata_2024-05.parquet"
@@ -38,3 +38,12 @@ def test_each_fault_has_its_reason(spark):
     }
     aside.unpersist()
     assert trusted_rollup(trips.limit(0), set_aside(trips.limit(0))).collect() == []
+
+
+def test_copies_are_told_by_all_columns_after_one_hash(spark):
+    # The first two rows differ, though nulls don't enter Spark's hash of a row.
+    rows = [(1, None), (None, 1), (2, 2), (2, 2), (2, 2), (None, None), (None, None)]
+    copies = repeated_copies(spark.createDataFrame(rows, "a int, b int"))
+    assert sorted(map(tuple, copies.collect()), key=str) == sorted([(2, 2), (2, 2), (None, None)], key=str)
+    # Once to count the hashes and once to find their rows: what is shuffled has one hash a row.
+    assert copies._jdf.queryExecution().optimizedPlan().toString().count("xxhash64(") == 2

@@ -1,10 +1,11 @@
 """The daily rollup without faulty trip records, which are set aside with a reason.
 
 Faults that one row shows are told from the row.  Repeated rows are found in two steps:
-a 128-bit hash of each row is counted first, and only rows whose hash occurs again are
-compared in all columns.  The rows set aside are written once; the rollup then adds up
-the good rows of each day and takes off the repeats that were set aside, which is exact
-because the sums are (see ``tripline.functions.measures``).
+a 64-bit hash of each row is counted first, and only rows whose hash occurs again are
+compared in all columns, so different rows with one hash do no harm.  The rows set aside
+are written once; the rollup then adds up the good rows of each day and takes off the
+repeats that were set aside, which is exact because the sums are (see
+``tripline.functions.measures``).
 """
 
 from __future__ import annotations
@@ -45,9 +46,9 @@ def fault(file_col: str = "source_file") -> Column:
 def repeated_copies(rows: DataFrame) -> DataFrame:
     """Every copy of a row but one, where rows are equal in all columns (NULL equal to NULL)."""
     names = rows.columns
-    hashed = rows.select("*", F.xxhash64(*names).alias("_h1"), F.xxhash64(F.lit("second"), *reversed(names)).alias("_h2"))
-    again = hashed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("_h1", "_h2")
-    copies = hashed.join(again, ["_h1", "_h2"], "left_semi").groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
+    hashed = rows.select("*", F.xxhash64(*names).alias("_hash"))
+    again = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("_hash")
+    copies = hashed.join(again, "_hash", "left_semi").groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
     return copies.where(F.col("_n") > 1).select(*names, F.explode(F.sequence(F.lit(2), F.col("_n")))).select(*names)
 
 
